@@ -24,7 +24,7 @@ from pubtrends.plans import reports as rep
 from pubtrends.plans.stages import Stages
 from pubtrends.session import cut_lineage, run_folder
 from pubtrends.sources import shards, tsv
-from pubtrends.sources.snapshot import table_snapshot, write_snapshot
+from pubtrends.sources.snapshot import table_snapshot as snapshot_stage, write_snapshot
 from pubtrends.sources.tables import Tables
 
 log = logging.getLogger("pubtrends")
@@ -85,7 +85,7 @@ def clean_posts(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT)
         "post_title", "post_blurb", "blog_url", "blog_name",
     )
     posts = clean.apply_time_fixes(kept, t.time_fixes, config).drop("fixed")
-    return table_snapshot(posts, os.path.join(run_folder(spark, "snapshots"), "posts"))
+    return snapshot_stage(posts, os.path.join(run_folder(spark, "snapshots"), "posts"))
 
 
 # ---- catalogue and joins ------------------------------------------------------------
@@ -93,15 +93,15 @@ def clean_posts(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT)
 def build_blog_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The blog catalogue; writes the catalogue snapshot and returns it read back."""
     s = Stages(spark, folder)
-    return table_snapshot(s.catalog, os.path.join(run_folder(spark, "snapshots"), "blogs"))
+    return snapshot_stage(s.catalog, os.path.join(run_folder(spark, "snapshots"), "blogs"))
 
 
-def table_snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def table_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the catalogue stage twice to one path and return it read back."""
     s = Stages(spark, folder)
     path = os.path.join(run_folder(spark, "snapshots"), "blogs")
     write_snapshot(s.catalog, path)
-    return table_snapshot(s.catalog, path)
+    return snapshot_stage(s.catalog, path)
 
 
 def catalog_departments(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def posts_with_blogs(spark: SparkSession, folder: str) -> DataFrame:
 def post_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Post-department pairs; writes the snapshot that the reports can reuse."""
     s = Stages(spark, folder)
-    return table_snapshot(s.pairs, os.path.join(run_folder(spark, "snapshots"), "post_departments"))
+    return snapshot_stage(s.pairs, os.path.join(run_folder(spark, "snapshots"), "post_departments"))
 
 
 def focus_blog_posts(spark: SparkSession, folder: str) -> DataFrame:

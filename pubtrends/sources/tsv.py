@@ -1,7 +1,7 @@
 """Tab-separated export of posts and of the catalogue.
 
 Format: a header line per file, tab between fields, newline after each
-line, ``NA`` for null, times as ``YYYY-MM-DDTHH:MM:SSZ`` (UTC).  A value with
+line, ``NA`` for null, ``""`` for an empty string, times as ``YYYY-MM-DDTHH:MM:SSZ`` (UTC).  A value with
 a tab, newline or double quote is quoted, inner quotes doubled.  Values are
 written as they are: no trimming of surrounding white space.
 """
@@ -14,7 +14,7 @@ WRITE_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "nullValue": "NA",
-    "emptyValue": "",
+    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "escapeQuotes": "true",
@@ -29,6 +29,7 @@ READ_OPTIONS = {
     "sep": "\t",
     "header": "true",
     "nullValue": "NA",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

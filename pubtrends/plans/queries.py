@@ -326,3 +326,107 @@ def weekly_focus_vs_other_trend(spark, folder):
 def weekly_focus_trend(spark, folder):
     s = Stages(spark, folder)
     return rep.weekly_focus_trend(s.pairs, s.posts, s.config)
+
+
+# ---- extraction and crawl over stored pages ----------------------------------------
+
+def _pages(spark, folder):
+    return Tables(spark, folder).crawl_pages
+
+
+def page_lookup(spark, folder):
+    """Stored page of every listing URL of the frontier, with a found flag."""
+    from pubtrends.plans import crawl
+
+    pages = _pages(spark, folder)
+    directory = crawl.crawl_blog_directory(pages)
+    blogs = crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory))
+    frontier = crawl.page_frontier(crawl.page_count(blogs, pages))
+    return crawl.page_lookup(frontier.select("url"), pages)
+
+
+def html_select_all(spark, folder):
+    """Every link target on every stored page, in document order."""
+    from pubtrends.operators.extract import html_select_all as select_all
+
+    return select_all(_pages(spark, folder), "a", "href")
+
+
+def html_select_first(spark, folder):
+    """The first link target of every stored page."""
+    from pubtrends.operators.extract import html_select_first as select_first
+
+    return select_first(_pages(spark, folder), "a", "href")
+
+
+def html_records(spark, folder):
+    """Title and link of every ``.hentry`` item on every stored page."""
+    from pubtrends.operators.extract import Field
+    from pubtrends.operators.extract import html_records as records
+
+    fields = [Field("title", ".entry-title"), Field("href", ".entry-title a", "href")]
+    return records(_pages(spark, folder), ".hentry", fields)
+
+
+def page_count(spark, folder):
+    from pubtrends.plans import crawl
+
+    pages = _pages(spark, folder)
+    directory = crawl.crawl_blog_directory(pages)
+    return crawl.page_count(crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory)), pages)
+
+
+def page_frontier(spark, folder):
+    return crawl_page_frontier(_pages(spark, folder))
+
+
+def crawl_page_frontier(pages):
+    from pubtrends.plans import crawl
+
+    directory = crawl.crawl_blog_directory(pages)
+    blogs = crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory))
+    return crawl.page_frontier(crawl.page_count(blogs, pages))
+
+
+def post_listing(spark, folder):
+    from pubtrends.plans import crawl
+
+    return crawl.post_listing(_pages(spark, folder))
+
+
+def crawl_discontinued_urls(spark, folder):
+    from pubtrends.plans import crawl
+
+    pages = _pages(spark, folder)
+    return crawl.crawl_discontinued_urls(pages, crawl.crawl_blog_directory(pages))
+
+
+def crawl_blog_directory(spark, folder):
+    """Raw catalogue rows from the stored directory page; writes the raw catalogue snapshot."""
+    from pubtrends.plans import crawl
+
+    rows = crawl.crawl_blog_directory(_pages(spark, folder))
+    return snapshot_stage(rows, os.path.join(run_folder(spark, "snapshots"), "blogs_raw"))
+
+
+def discontinued_blog_meta(spark, folder):
+    from pubtrends.plans import crawl
+
+    pages = _pages(spark, folder)
+    discontinued = crawl.crawl_discontinued_urls(pages, crawl.crawl_blog_directory(pages))
+    return crawl.discontinued_blog_meta(pages, discontinued)
+
+
+def crawl_post_listings(spark, folder):
+    """Crawl all listing pages into per-blog shards; flags bad pagers; returns the shards' rows."""
+    from pubtrends.plans import crawl
+
+    pages = _pages(spark, folder)
+    entries, counts = crawl.crawl_post_listings(pages)
+    run = run_folder(spark, "crawl")
+    flagged = counts.where(F.col("bad_pager"))
+    write_snapshot(flagged, os.path.join(run, "bad_pagers"))
+    root = os.path.join(run, "shards")
+    shards.write_shards(entries, root)
+    cols = ["blog_key", "page_no", "post_url", "post_datetime", "post_title", "post_blurb"]
+    return shards.shard_scan(spark, root).select(*cols)

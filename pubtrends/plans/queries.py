@@ -430,3 +430,40 @@ def crawl_post_listings(spark, folder):
     shards.write_shards(entries, root)
     cols = ["blog_key", "page_no", "post_url", "post_datetime", "post_title", "post_blurb"]
     return shards.shard_scan(spark, root).select(*cols)
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+def stream_clean_posts(spark, folder):
+    """Clean post entries as a stream into a table, restart once, and read the table."""
+    from pubtrends.sources.tables import table_path
+    from pubtrends.streaming import posts as stream
+
+    run = run_folder(spark, "stream-clean")
+    source = stream.table_glob(table_path(folder, "post_entries"))
+    fixes = Tables(spark, folder).time_fixes
+    sink, ckpt = os.path.join(run, "posts"), os.path.join(run, "checkpoint")
+    for _ in range(2):
+        stream.start_clean_posts(spark, source, fixes, sink, ckpt).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def stream_monthly_posts(spark, folder):
+    """Keep monthly post counts from the entry stream, restart once, and read the table."""
+    from pubtrends.sources.tables import table_path
+    from pubtrends.streaming import posts as stream
+
+    run = run_folder(spark, "stream-months")
+    source = stream.table_glob(table_path(folder, "post_entries"))
+    fixes = Tables(spark, folder).time_fixes
+    sink, ckpt = os.path.join(run, "months"), os.path.join(run, "checkpoint")
+    for _ in range(2):
+        stream.start_monthly_posts(spark, source, fixes, sink, ckpt).awaitTermination()
+    return stream.read_monthly_posts(spark, sink)
+
+
+def full_refresh(spark, folder):
+    """Run the whole job into a fresh run folder; one summary row per output written."""
+    from pubtrends.plans.refresh import full_refresh as run
+
+    return run(spark, folder, run_folder(spark, "full-refresh"))

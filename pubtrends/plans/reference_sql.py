@@ -367,7 +367,15 @@ MONTHLY_ACTIVE_FOCUS_BLOGS = _only(
 POSTS_PER_ACTIVE_FOCUS_BLOG = _activity(
     _FOCUS_POSTS, "blog_url", "n_posts", "n_blogs", "n_posts_per_active_blog", _ALL)
 
+STREAM_CLEAN_POSTS = CLEAN_POSTS
+
+STREAM_MONTHLY_POSTS = _POSTS + """
+SELECT date_trunc('month', post_datetime) AS month, count(*)::BIGINT AS n
+FROM posts WHERE post_datetime IS NOT NULL GROUP BY 1"""
+
 REFERENCE_SQL = {
+    "stream_clean_posts": STREAM_CLEAN_POSTS,
+    "stream_monthly_posts": STREAM_MONTHLY_POSTS,
     "dedup_listing_entries": DEDUP_LISTING_ENTRIES,
     "reject_bad_urls": REJECT_BAD_URLS,
     "post_blog_keys": POST_BLOG_KEYS,

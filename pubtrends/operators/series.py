@@ -40,12 +40,14 @@ def calendar_column(posts: DataFrame, unit: str, time: str = "post_datetime",
     """An array column holding every period from the first to the last post.
 
     Flooring is monotonic, so the floor of the minimum is the minimum of the
-    floors; the bounds are two scalar subqueries over ``posts``.
+    floors.  Both bounds come from one scalar subquery over ``posts``, which
+    Spark evaluates once and reuses for both references.
     """
-    bounds = posts.agg(F.min(time).alias("lo"), F.max(time).alias("hi"))
-    lo = bounds.select(period_of(unit, F.col("lo"), config)).scalar()
-    hi = bounds.select(period_of(unit, F.col("hi"), config)).scalar()
-    return F.sequence(lo, hi, F.expr(STEPS[unit]))
+    bounds = posts.agg(F.min(time).alias("lo"), F.max(time).alias("hi")).select(
+        F.struct(period_of(unit, F.col("lo"), config).alias("lo"),
+                 period_of(unit, F.col("hi"), config).alias("hi")).alias("b")
+    ).scalar()
+    return F.sequence(bounds.getField("lo"), bounds.getField("hi"), F.expr(STEPS[unit]))
 
 
 def calendar(posts: DataFrame, unit: str, name: str, time: str = "post_datetime",

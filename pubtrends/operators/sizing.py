@@ -2,16 +2,72 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, functions as F
 
+# Outcome of earlier checks, keyed by the side's plan and the exact files it reads.
+_CHECKED: OrderedDict = OrderedDict()
+_CHECKED_MAX = 4096
+
+
+def _check_key(df: DataFrame, max_rows: int):
+    """The side's plan and input files; None when they cannot be told (then no reuse).
+
+    Spark writes new file names on every overwrite or append, so a changed
+    input gives a new key and is counted again.
+    """
+    try:
+        files = tuple(sorted(df.inputFiles()))
+        plan = df.semanticHash()
+        app = df.sparkSession.sparkContext.applicationId
+    except Exception:
+        return None
+    return (app, plan, files, max_rows)
+
+
+# Sides the optimizer estimates above this many bytes are not counted at all.
+ESTIMATE_LIMIT_BYTES = 8 * 1024**3
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs), or None."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, counted exactly.
+
+    A side the optimizer already estimates as large is ruled out without a
+    job; only then is a side counted, which is a distributed count with one
+    partial result per partition (never a gather of rows into one task).  A
+    result is remembered for the same plan over the same input files, so the
+    reports of one run count each small side once.
+    """
+    key = _check_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        _CHECKED.move_to_end(key)
+        return _CHECKED[key]
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate > ESTIMATE_LIMIT_BYTES:
+        small = False
+    else:
+        small = df.count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+        if len(_CHECKED) > _CHECKED_MAX:
+            _CHECKED.popitem(last=False)
+    return small
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap when the
-    side really is small.  Beyond the bound the side is left to a shuffle
-    join, which adaptive execution can still turn into a broadcast or split
-    when skewed, from runtime statistics.
+    Beyond the bound the side is left to a shuffle join, which adaptive
+    execution can still turn into a broadcast from runtime statistics, or
+    split when one key is skewed.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -68,6 +68,15 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
     }
 
 
+def _written_rows(spark: SparkSession, stage: str, name: str, path: str) -> int:
+    """Rows in a written output; Parquet answers from file footers."""
+    if stage == "exports":
+        return tsv.read_tsv(spark, path, spark.read.options(**tsv.READ_OPTIONS).csv(path).schema).count()
+    if name == "shards":
+        return shards.shard_scan(spark, path).count()
+    return spark.read.parquet(path).count()
+
+
 def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig = DEFAULT) -> DataFrame:
     """Run every stage over the tables in ``folder``, writing under ``out``.
 
@@ -77,11 +86,14 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
     t = Tables(spark, folder)
     written: list[tuple[str, str, str]] = []
 
+    def counted(df: DataFrame, stage: str, name: str, path: str) -> DataFrame:
+        written.append((stage, name, path))
+        return df
+
     def put(stage: str, name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(out, stage, name)
-        back = table_snapshot(df, path)
-        written.append((stage, name, path))
-        return back
+        table_snapshot(counted(df, stage, name, path), path)
+        return spark.read.schema(df.schema).parquet(path)
 
     # Extraction from the stored crawl.
     pages = t.crawl_pages
@@ -91,8 +103,7 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
     entries, counts = crawl.crawl_post_listings(pages, config)
     put("crawl", "bad_pagers", counts.where(F.col("bad_pager")))
     shard_root = os.path.join(out, "crawl", "shards")
-    shards.write_shards(entries, shard_root)
-    written.append(("crawl", "shards", shard_root))
+    shards.write_shards(counted(entries, "crawl", "shards", shard_root), shard_root)
 
     # Reconciliation of the live directory with the archive index.
     archived = cat.archive_blog_urls(t.archive_links, config)
@@ -114,24 +125,16 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
     # Exports.
     for name, df in (("posts_tsv", posts), ("blogs_tsv", tsv.blogs_export_rows(catalog))):
         path = os.path.join(out, "exports", name)
-        tsv.write_tsv(df, path)
-        written.append(("exports", name, path))
+        tsv.write_tsv(counted(df, "exports", name, path), path)
 
     # Reports.
     for name, df in _reports(posts, catalog, pairs, config).items():
         path = os.path.join(out, "reports", name)
-        write_snapshot(df, path)
-        written.append(("reports", name, path))
+        write_snapshot(counted(df, "reports", name, path), path)
 
     rows = []
     for stage, name, path in written:
-        if stage == "exports":
-            n = spark.read.option("header", "true").option("multiLine", "true").options(
-                **{k: v for k, v in tsv.READ_OPTIONS.items() if k != "timestampFormat"}).csv(path).count()
-        elif name == "shards":
-            n = shards.shard_scan(spark, path).count()
-        else:
-            n = spark.read.parquet(path).count()
+        n = _written_rows(spark, stage, name, path)
         rows.append((stage, name, path, n))
         log.info("full_refresh wrote %s/%s: %d rows", stage, name, n)
     return spark.createDataFrame(rows, "stage string, name string, path string, rows long")

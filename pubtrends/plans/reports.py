@@ -81,17 +81,24 @@ def posts_by_blog(posts: DataFrame) -> DataFrame:
 
 # ---- timelines --------------------------------------------------------------
 
-def _timeline(pairs: DataFrame, order: str, extra: str | None, config: SiteConfig) -> DataFrame:
+def department_keys(pairs: DataFrame) -> DataFrame:
+    """Per department (null a group) of dated pairs: first and last post, and
+    the four axis positions (null for the null department)."""
     rows = _dated(pairs)
-    stats = department_stats(rows)
-    orders = department_orders(pairs).select("department", F.col(order).alias("position"))
-    keyed = stats.join(orders, "department", "left").select(
-        F.col("department").alias("_k_department"), "position", "first_post", "last_post"
+    orders = department_orders(pairs).select("department", "by_name", "by_volume", "by_first", "by_last")
+    return department_stats(rows).join(orders, "department", "left").select(
+        F.col("department").alias("_k_department"), "first_post", "last_post",
+        "by_name", "by_volume", "by_first", "by_last",
     )
-    keyed = broadcast_if_small(keyed, config.broadcast_rows)
+
+
+def _timeline(pairs: DataFrame, order: str, extra: str | None, config: SiteConfig) -> DataFrame:
+    """Dated pairs with their department's position (one table shared by all four orders)."""
+    rows = _dated(pairs)
+    keyed = broadcast_if_small(department_keys(pairs), config.broadcast_rows)
     joined = rows.join(keyed, rows["department"].eqNullSafe(keyed["_k_department"]), "left")
     cols = ["post_url", T, "department"] + ([extra] if extra else [])
-    return joined.select(*cols, "position")
+    return joined.select(*cols, F.col(order).alias("position"))
 
 
 def timeline_by_name(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:

@@ -467,3 +467,98 @@ def full_refresh(spark, folder):
     from pubtrends.plans.refresh import full_refresh as run
 
     return run(spark, folder, run_folder(spark, "full-refresh"))
+
+
+# ---- further reports ---------------------------------------------------------------
+
+def blog_activity(spark, folder):
+    """Posts, dates and active months per blog, with a catalogue flag."""
+    s = Stages(spark, folder)
+    return rep.blog_activity(s.posts, s.catalog, s.config)
+
+
+def posts_by_department_slug(spark, folder):
+    return rep.posts_by_department_slug(Stages(spark, folder).pairs)
+
+
+def blogs_by_department_slug(spark, folder):
+    return rep.blogs_by_department_slug(Stages(spark, folder).catalog)
+
+
+def monthly_posts_trend(spark, folder):
+    return rep.monthly_posts_trend(Stages(spark, folder).posts)
+
+
+# ---- building blocks, each shown over the tables ------------------------------------
+
+def top_blog_posts(spark, folder):
+    s = Stages(spark, folder)
+    return rep.top_blog_posts(s.linked, s.config)
+
+
+def top_department_posts(spark, folder):
+    s = Stages(spark, folder)
+    return rep.top_department_posts(s.pairs, s.config)
+
+
+def calendar_grid(spark, folder):
+    s = Stages(spark, folder)
+    return rep.calendar_grid(s.pairs, s.posts, s.config)
+
+
+def group_first_seen(spark, folder):
+    return rep.group_first_seen(Stages(spark, folder).pairs)
+
+
+def group_last_seen(spark, folder):
+    return rep.group_last_seen(Stages(spark, folder).pairs)
+
+
+def count_sorted(spark, folder):
+    return rep.count_sorted(Stages(spark, folder).linked)
+
+
+def union_series(spark, folder):
+    s = Stages(spark, folder)
+    return rep.union_series(s.pairs, s.posts, s.config)
+
+
+def focus_flag(spark, folder):
+    return rep.focus_flag(Stages(spark, folder).pairs)
+
+
+def year_cutoff(spark, folder):
+    return rep.year_cutoff(Stages(spark, folder).pairs)
+
+
+def timestamp_fallback(spark, folder):
+    """Distinct kept entries with the parsed time, or the URL's date when none was given."""
+    t = Tables(spark, folder)
+    kept = clean.dedup_listing_entries(t.post_entries).where(clean.reject_reason("post_url").isNull())
+    return kept.select("post_url", F.col("post_datetime").alias("raw"), clean.post_time().alias("post_datetime"))
+
+
+def regex_keep(spark, folder):
+    """Archive links whose target mentions the blog host suffix."""
+    from pubtrends.config import DEFAULT as cfg
+
+    return Tables(spark, folder).archive_links.where(F.col("href").rlike(cfg.host_suffix_regex))
+
+
+def nest_departments(spark, folder):
+    """Live directory rows with their department string as URL and slug arrays."""
+    from pubtrends.functions import department_labels, split_departments
+
+    d = Tables(spark, folder).directory_entries
+    return d.select("blog_url", "blog_name", "blog_topic",
+                    split_departments("blog_department").alias("blog_departments")).withColumn(
+        "department_names", department_labels("blog_departments"))
+
+
+def group_count(spark, folder):
+    """Cleaned posts per (month, blog slug), undated posts in a null month."""
+    from pubtrends.functions import floor_month
+
+    posts = Stages(spark, folder).posts
+    return posts.groupBy(floor_month("post_datetime").alias("month"), "blog_name").agg(
+        F.count(F.lit(1)).alias("n"))

@@ -37,7 +37,8 @@ unfixed AS (
     END AS post_datetime,
     post_title, post_blurb,
     nullif(regexp_extract(post_url, '^(.*{HOST})', 1, 's'), '') AS blog_url,
-    nullif(regexp_extract(post_url, '/([-a-zA-Z0-9]+)', 1), '') AS blog_name
+    nullif(regexp_extract(post_url, '/([-a-zA-Z0-9]+)', 1), '') AS blog_name,
+    kept.post_datetime AS raw
   FROM kept
 ),
 fixed AS (
@@ -373,7 +374,101 @@ STREAM_MONTHLY_POSTS = _POSTS + """
 SELECT date_trunc('month', post_datetime) AS month, count(*)::BIGINT AS n
 FROM posts WHERE post_datetime IS NOT NULL GROUP BY 1"""
 
+BLOG_ACTIVITY = _with(CLEAN_POSTS_CTES, CATALOG_CTES) + """
+SELECT p.blog_url, count(*)::BIGINT AS n_posts, count(p.post_datetime)::BIGINT AS n_dated,
+  min(p.post_datetime) AS first_post, max(p.post_datetime) AS last_post,
+  count(DISTINCT date_trunc('month', p.post_datetime))::BIGINT AS active_months,
+  coalesce(bool_or(c.blog_url IS NOT NULL), false) AS in_catalogue
+FROM posts p LEFT JOIN (SELECT DISTINCT blog_url FROM catalog) c ON p.blog_url = c.blog_url
+GROUP BY p.blog_url"""
+
+POSTS_BY_DEPARTMENT_SLUG = _ALL + """
+SELECT department, count(*)::BIGINT AS n FROM pairs GROUP BY department"""
+
+BLOGS_BY_DEPARTMENT_SLUG = _CATALOG + """
+SELECT department, count(*)::BIGINT AS n FROM cat_depts GROUP BY department"""
+
+TOP_BLOG_POSTS = _with(CLEAN_POSTS_CTES, CATALOG_CTES) + f""",
+linked AS (
+  SELECT p.post_url, p.post_datetime, p.blog_url, p.blog_name,
+    coalesce(list_bool_or(list_transform(c.blog_departments,
+      lambda d: nullif(regexp_extract(d, '/([^/]+)$', 1), '') = '{FOCUS}')), false) AS is_focus
+  FROM posts p LEFT JOIN catalog c ON p.blog_url = c.blog_url
+  WHERE p.post_datetime IS NOT NULL
+),
+ranked AS (
+  SELECT blog_url, blog_name, is_focus, rank() OVER (ORDER BY count(*) DESC) AS r
+  FROM linked GROUP BY ALL
+)
+SELECT l.* FROM linked l WHERE EXISTS (
+  SELECT 1 FROM ranked t WHERE t.r <= {TOP_N} AND t.blog_url IS NOT DISTINCT FROM l.blog_url
+    AND t.blog_name IS NOT DISTINCT FROM l.blog_name AND t.is_focus = l.is_focus)"""
+
+TOP_DEPARTMENT_POSTS = _ALL + _SELECTED + """
+SELECT * FROM dated_pairs d WHERE d.department IN (SELECT department FROM selected)"""
+
+CALENDAR_GRID = _ALL + """
+SELECT month, department FROM months,
+  (SELECT DISTINCT department FROM dated_pairs WHERE department IS NOT NULL)"""
+
+GROUP_FIRST_SEEN = _ALL + """
+SELECT post_url, post_datetime, department,
+  min(post_datetime) OVER (PARTITION BY department) AS first_post FROM dated_pairs"""
+
+GROUP_LAST_SEEN = _ALL + """
+SELECT post_url, post_datetime, department,
+  max(post_datetime) OVER (PARTITION BY department) AS last_post FROM dated_pairs"""
+
+COUNT_SORTED = _with(CLEAN_POSTS_CTES, CATALOG_CTES) + """
+SELECT department_name, n, row_number() OVER (ORDER BY n DESC, department_name NULLS FIRST)::BIGINT AS position
+FROM (SELECT department_name, count(*)::BIGINT AS n
+      FROM (SELECT unnest(c.department_names) AS department_name
+            FROM posts p JOIN catalog c ON p.blog_url = c.blog_url)
+      GROUP BY department_name)"""
+
+UNION_SERIES = _ALL + f"""
+SELECT m.month, 'focus' AS series, c.n FROM months m LEFT JOIN (
+  SELECT date_trunc('month', post_datetime) AS month, count(*)::BIGINT AS n
+  FROM dated_pairs WHERE department = '{FOCUS}' GROUP BY 1) c USING (month)
+UNION ALL
+SELECT m.month, 'other' AS series, c.n FROM months m LEFT JOIN (
+  SELECT date_trunc('month', post_datetime) AS month, count(*)::BIGINT AS n
+  FROM dated_pairs WHERE department <> '{FOCUS}' GROUP BY 1) c USING (month)"""
+
+FOCUS_FLAG = _ALL + f"\nSELECT *, department = '{FOCUS}' AS is_focus FROM pairs"
+
+YEAR_CUTOFF = _ALL + f"\nSELECT * FROM pairs WHERE year(post_datetime) <= {LAST_YEAR}"
+
+TIMESTAMP_FALLBACK = _POSTS + "\nSELECT post_url, raw, post_datetime FROM unfixed"
+
+REGEX_KEEP = rf"""SELECT * FROM archive_links WHERE regexp_matches(href, '{HOST}')"""
+
+NEST_DEPARTMENTS = _CATALOG + """
+SELECT blog_url, blog_name, blog_topic, blog_departments,
+  list_transform(blog_departments, lambda x: nullif(regexp_extract(x, '([-a-zA-Z]+)$', 1), ''))
+    AS department_names
+FROM live"""
+
+GROUP_COUNT = _POSTS + """
+SELECT date_trunc('month', post_datetime) AS month, blog_name, count(*)::BIGINT AS n FROM posts GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
+    "top_blog_posts": TOP_BLOG_POSTS,
+    "top_department_posts": TOP_DEPARTMENT_POSTS,
+    "calendar_grid": CALENDAR_GRID,
+    "group_first_seen": GROUP_FIRST_SEEN,
+    "group_last_seen": GROUP_LAST_SEEN,
+    "count_sorted": COUNT_SORTED,
+    "union_series": UNION_SERIES,
+    "focus_flag": FOCUS_FLAG,
+    "year_cutoff": YEAR_CUTOFF,
+    "regex_keep": REGEX_KEEP,
+    "timestamp_fallback": TIMESTAMP_FALLBACK,
+    "nest_departments": NEST_DEPARTMENTS,
+    "group_count": GROUP_COUNT,
+    "blog_activity": BLOG_ACTIVITY,
+    "posts_by_department_slug": POSTS_BY_DEPARTMENT_SLUG,
+    "blogs_by_department_slug": BLOGS_BY_DEPARTMENT_SLUG,
     "stream_clean_posts": STREAM_CLEAN_POSTS,
     "stream_monthly_posts": STREAM_MONTHLY_POSTS,
     "dedup_listing_entries": DEDUP_LISTING_ENTRIES,

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
+from pubtrends.functions import floor_month
 from pubtrends.operators.catalog import is_focus_blog
 from pubtrends.operators.ranking import department_orders, department_stats, top_n_with_ties
 from pubtrends.operators.series import (
@@ -307,3 +308,135 @@ def weekly_focus_trend(pairs: DataFrame, posts: DataFrame, config: SiteConfig =
         F.lit("focus").alias("series"), F.col("week").alias("period"), "n"
     )
     return loess_trend(weekly, config.loess_span)
+
+
+# ---- further reports ---------------------------------------------------------------
+
+def blog_activity(posts: DataFrame, catalog: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Per blog URL of the cleaned posts (null a group): posts, dated posts, first
+    and last post, months with a post, and whether the catalogue lists the blog.
+
+    Aggregated in two steps, first per (blog, month), so a blog holding a large
+    share of all posts is reduced map-side before it is shuffled.
+    """
+    per_month = posts.groupBy("blog_url", floor_month(F.col(T)).alias("_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(T).alias("_first"), F.max(T).alias("_last")
+    )
+    per_blog = per_month.groupBy("blog_url").agg(
+        F.sum("_n").cast("long").alias("n_posts"),
+        F.sum(F.when(F.col("_month").isNotNull(), F.col("_n")).otherwise(0)).cast("long").alias("n_dated"),
+        F.min("_first").alias("first_post"),
+        F.max("_last").alias("last_post"),
+        F.count("_month").cast("long").alias("active_months"),
+    )
+    listed = broadcast_if_small(
+        catalog.select(F.col("blog_url").alias("_cat_url")).where(F.col("_cat_url").isNotNull()).distinct()
+        .withColumn("_listed", F.lit(True)),
+        config.broadcast_rows,
+    )
+    joined = per_blog.join(listed, per_blog["blog_url"] == listed["_cat_url"], "left")
+    return joined.select("blog_url", "n_posts", "n_dated", "first_post", "last_post", "active_months",
+                         F.coalesce(F.col("_listed"), F.lit(False)).alias("in_catalogue"))
+
+
+def posts_by_department_slug(pairs: DataFrame) -> DataFrame:
+    """Post-department pairs per department slug (null a group)."""
+    return count_by(pairs, ["department"])
+
+
+def blogs_by_department_slug(catalog: DataFrame) -> DataFrame:
+    """Catalogue rows per department slug (null a group); a shared blog counts for each."""
+    from pubtrends.functions import last_path_segment
+
+    slugs = catalog.select(F.explode("blog_departments").alias("_d")).select(
+        last_path_segment("_d").alias("department")
+    )
+    return count_by(slugs, ["department"])
+
+
+def monthly_posts_trend(posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """LOESS trend of monthly posts, as the series 'all'."""
+    from pubtrends.operators.trend import loess_trend
+
+    monthly = monthly_posts(posts, config).select(F.lit("all").alias("series"), F.col("month").alias("period"), "n")
+    return loess_trend(monthly, config.loess_span)
+
+
+# ---- building blocks of the reports, each over the real stages ----------------------
+
+def top_blog_posts(linked: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Dated posts of the top-n blogs (ties kept), with the blog's focus flag."""
+    rows = _dated(linked).select(
+        "post_url", T, "blog_url", "blog_name",
+        is_focus_blog("blog_departments", config.focus).alias("is_focus"),
+    )
+    keys = ["blog_url", "blog_name", "is_focus"]
+    totals = count_by(rows, keys)
+    top = top_n_with_ties(totals, "n", config.top_n).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys]
+    )
+    top = broadcast_if_small(top, config.broadcast_rows)
+    cond = [rows[k].eqNullSafe(top[f"_t_{k}"]) for k in keys]
+    return rows.join(top, cond, "left_semi")
+
+
+def top_department_posts(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Dated pairs of the selected departments (top-n with ties, plus the focus)."""
+    rows = _dated(pairs)
+    selected = _top_departments(_monthly_department_counts(pairs, config), config).select(
+        F.col("department").alias("_s_department")
+    )
+    selected = broadcast_if_small(selected, config.broadcast_rows)
+    return rows.join(selected, rows["department"] == selected["_s_department"], "left_semi")
+
+
+def calendar_grid(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Every (month, department) pair of the calendar and the non-null departments."""
+    keys = _dated(pairs).where(F.col("department").isNotNull()).select("department").distinct()
+    return keys.select(F.explode(calendar_column(posts, "month", T, config)).alias("month"), "department")
+
+
+def _group_seen(pairs: DataFrame, how: str, config: SiteConfig) -> DataFrame:
+    rows = _dated(pairs)
+    agg = F.min(T) if how == "first" else F.max(T)
+    name = f"{how}_post"
+    per_dept = rows.groupBy(F.col("department").alias("_g_department")).agg(agg.alias(name))
+    per_dept = broadcast_if_small(per_dept, config.broadcast_rows)
+    joined = rows.join(per_dept, rows["department"].eqNullSafe(per_dept["_g_department"]), "left")
+    return joined.select("post_url", T, "department", name)
+
+
+def group_first_seen(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Dated pairs with their department's earliest post (aggregated, joined back)."""
+    return _group_seen(pairs, "first", config)
+
+
+def group_last_seen(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Dated pairs with their department's latest post (aggregated, joined back)."""
+    return _group_seen(pairs, "last", config)
+
+
+def count_sorted(linked: DataFrame) -> DataFrame:
+    """Posts per department label with its place when sorted by count, largest first."""
+    from pubtrends.operators.ranking import positions
+
+    counts = posts_by_department(linked)
+    return positions(counts, [F.col("n").desc(), F.col("department_name").asc_nulls_first()], "position")
+
+
+def union_series(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The monthly focus series stacked on the monthly series of all other departments."""
+    focus = monthly_focus(pairs, posts, config).select("month", F.lit("focus").alias("series"), "n")
+    others = pairs.where(F.col("department").isNotNull() & (F.col("department") != F.lit(config.focus)))
+    other = _period_counts(others, posts, "month", config).select("month", F.lit("other").alias("series"), "n")
+    return focus.unionByName(other)
+
+
+def focus_flag(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Pairs labelled with whether the department is the focus (null department: null)."""
+    return pairs.withColumn("is_focus", F.col("department") == F.lit(config.focus))
+
+
+def year_cutoff(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Pairs dated in or before the last full year."""
+    return pairs.where(F.year(T) <= F.lit(config.last_year))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 # Outcome of earlier checks, keyed by the side's plan and the exact files it reads.
 _CHECKED: OrderedDict = OrderedDict()
 _CHECKED_MAX = 4096
+_LOCK = threading.Lock()
 
 
 def _check_key(df: DataFrame, max_rows: int):
@@ -48,18 +50,21 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
     reports of one run count each small side once.
     """
     key = _check_key(df, max_rows)
-    if key is not None and key in _CHECKED:
-        _CHECKED.move_to_end(key)
-        return _CHECKED[key]
+    with _LOCK:
+        known = _CHECKED.get(key) if key is not None else None
+    if known is not None:
+        return known
     estimate = estimated_bytes(df)
     if estimate is not None and estimate > ESTIMATE_LIMIT_BYTES:
         small = False
     else:
         small = df.count() <= max_rows
     if key is not None:
-        _CHECKED[key] = small
-        if len(_CHECKED) > _CHECKED_MAX:
-            _CHECKED.popitem(last=False)
+        with _LOCK:
+            _CHECKED[key] = small
+            _CHECKED.move_to_end(key)
+            if len(_CHECKED) > _CHECKED_MAX:
+                _CHECKED.popitem(last=False)
     return small
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -34,37 +35,38 @@ log = logging.getLogger("pubtrends")
 
 
 def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: SiteConfig) -> dict:
+    """Builders of every report, each a function of no arguments."""
     linked = cat.posts_with_blogs(posts, catalog, config)
     focused = cat.focus_blog_posts(posts, catalog, config)
     return {
-        "post_date_range": rep.post_date_range(posts),
-        "blogs_by_department": rep.blogs_by_department(catalog),
-        "posts_by_department": rep.posts_by_department(linked),
-        "posts_by_blog": rep.posts_by_blog(posts),
-        "unmatched_post_blogs": cat.unmatched_post_blogs(posts, catalog, config),
-        "department_orders": rep.department_axis_orders(pairs),
-        "timeline_by_name": rep.timeline_by_name(pairs, config),
-        "timeline_by_volume": rep.timeline_by_volume(pairs, config),
-        "timeline_by_first_post": rep.timeline_by_first_post(pairs, config),
-        "timeline_by_last_post": rep.timeline_by_last_post(pairs, config),
-        "weekly_posts": rep.weekly_posts(posts, config),
-        "weekly_focus_vs_other": rep.weekly_focus_vs_other(pairs, posts, config),
-        "weekly_focus": rep.weekly_focus(pairs, posts, config),
-        "monthly_posts": rep.monthly_posts(posts, config),
-        "monthly_focus": rep.monthly_focus(pairs, posts, config),
-        "monthly_department_panel": rep.monthly_department_panel(pairs, posts, config),
-        "monthly_top_blogs": rep.monthly_top_blogs(linked, posts, config),
-        "monthly_top_departments": rep.monthly_top_departments(pairs, posts, config),
-        "annual_top_departments": rep.annual_top_departments(pairs, config),
-        "monthly_active_departments": rep.monthly_active_departments(pairs, posts, config),
-        "monthly_active_blogs": rep.monthly_active_blogs(posts, config),
-        "posts_per_active_department": rep.posts_per_active_department(pairs, posts, config),
-        "posts_per_active_blog": rep.posts_per_active_blog(posts, config),
-        "monthly_active_focus_blogs": rep.monthly_active_focus_blogs(focused, posts, config),
-        "posts_per_active_focus_blog": rep.posts_per_active_focus_blog(focused, posts, config),
-        "weekly_posts_trend": rep.weekly_posts_trend(posts, config),
-        "weekly_focus_vs_other_trend": rep.weekly_focus_vs_other_trend(pairs, posts, config),
-        "weekly_focus_trend": rep.weekly_focus_trend(pairs, posts, config),
+        "post_date_range": lambda: rep.post_date_range(posts),
+        "blogs_by_department": lambda: rep.blogs_by_department(catalog),
+        "posts_by_department": lambda: rep.posts_by_department(linked),
+        "posts_by_blog": lambda: rep.posts_by_blog(posts),
+        "unmatched_post_blogs": lambda: cat.unmatched_post_blogs(posts, catalog, config),
+        "department_orders": lambda: rep.department_axis_orders(pairs),
+        "timeline_by_name": lambda: rep.timeline_by_name(pairs, config),
+        "timeline_by_volume": lambda: rep.timeline_by_volume(pairs, config),
+        "timeline_by_first_post": lambda: rep.timeline_by_first_post(pairs, config),
+        "timeline_by_last_post": lambda: rep.timeline_by_last_post(pairs, config),
+        "weekly_posts": lambda: rep.weekly_posts(posts, config),
+        "weekly_focus_vs_other": lambda: rep.weekly_focus_vs_other(pairs, posts, config),
+        "weekly_focus": lambda: rep.weekly_focus(pairs, posts, config),
+        "monthly_posts": lambda: rep.monthly_posts(posts, config),
+        "monthly_focus": lambda: rep.monthly_focus(pairs, posts, config),
+        "monthly_department_panel": lambda: rep.monthly_department_panel(pairs, posts, config),
+        "monthly_top_blogs": lambda: rep.monthly_top_blogs(linked, posts, config),
+        "monthly_top_departments": lambda: rep.monthly_top_departments(pairs, posts, config),
+        "annual_top_departments": lambda: rep.annual_top_departments(pairs, config),
+        "monthly_active_departments": lambda: rep.monthly_active_departments(pairs, posts, config),
+        "monthly_active_blogs": lambda: rep.monthly_active_blogs(posts, config),
+        "posts_per_active_department": lambda: rep.posts_per_active_department(pairs, posts, config),
+        "posts_per_active_blog": lambda: rep.posts_per_active_blog(posts, config),
+        "monthly_active_focus_blogs": lambda: rep.monthly_active_focus_blogs(focused, posts, config),
+        "posts_per_active_focus_blog": lambda: rep.posts_per_active_focus_blog(focused, posts, config),
+        "weekly_posts_trend": lambda: rep.weekly_posts_trend(posts, config),
+        "weekly_focus_vs_other_trend": lambda: rep.weekly_focus_vs_other_trend(pairs, posts, config),
+        "weekly_focus_trend": lambda: rep.weekly_focus_trend(pairs, posts, config),
     }
 
 
@@ -77,9 +79,12 @@ def _written_rows(spark: SparkSession, stage: str, name: str, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig = DEFAULT) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig = DEFAULT,
+                 concurrency: int = 4) -> DataFrame:
     """Run every stage over the tables in ``folder``, writing under ``out``.
 
+    ``concurrency`` is the number of reports written at the same time.
+
     Returns one row per written output: ``(stage, name, path, rows)``.
     """
     prepare(spark)
@@ -127,14 +132,21 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
         path = os.path.join(out, "exports", name)
         tsv.write_tsv(counted(df, "exports", name, path), path)
 
-    # Reports.
-    for name, df in _reports(posts, catalog, pairs, config).items():
+    # Reports: independent once the snapshots exist, so several are written
+    # at a time; each is small next to the cluster, and concurrent jobs
+    # share its cores.
+    def write_report(item):
+        name, build = item
         path = os.path.join(out, "reports", name)
-        write_snapshot(counted(df, "reports", name, path), path)
+        write_snapshot(build(), path)
+        return ("reports", name, path)
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        written.extend(pool.map(write_report, _reports(posts, catalog, pairs, config).items()))
+        counts = list(pool.map(lambda w: _written_rows(spark, *w), written))
 
     rows = []
-    for stage, name, path in written:
-        n = _written_rows(spark, stage, name, path)
+    for (stage, name, path), n in zip(written, counts):
         rows.append((stage, name, path, n))
         log.info("full_refresh wrote %s/%s: %d rows", stage, name, n)
     return spark.createDataFrame(rows, "stage string, name string, path string, rows long")

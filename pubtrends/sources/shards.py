@@ -25,18 +25,13 @@ def write_shards(batch: DataFrame, root: str) -> None:
     written by few tasks; adaptive execution splits a hot key's partition
     into several files instead of sending it all to one task.
     """
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            batch.hint("rebalance", SHARD_KEY)
-            .write.mode("overwrite")
-            .partitionBy(SHARD_KEY)
-            .parquet(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        batch.hint("rebalance", SHARD_KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SHARD_KEY)
+        .parquet(root)
+    )
 
 
 def shard_scan(spark: SparkSession, root: str, schema: T.StructType = POST_ENTRIES) -> DataFrame:

@@ -60,16 +60,13 @@ def start_clean_posts(spark: SparkSession, source: str, fixes: DataFrame, sink:
 
 def _upsert_months(sink: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (
-                batch.withColumn("month_key", F.date_format("month", "yyyy-MM"))
-                .write.mode("overwrite").partitionBy("month_key").parquet(sink)
-            )
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            batch.withColumn("month_key", F.date_format("month", "yyyy-MM"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_key")
+            .parquet(sink)
+        )
 
     return upsert
 

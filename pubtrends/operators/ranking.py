@@ -19,13 +19,42 @@ def top_n_with_ties(counts: DataFrame, n: str, k: int) -> DataFrame:
     return counts.where(F.col(n) >= kth)
 
 
-def positions(keys: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def positions(keys: DataFrame, order: Sequence[Column], name: str,
+              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Adds a 1-based position without gaps, in the given total order.
 
-    ``keys`` is an aggregated table with one row per category (department),
-    so its size is the number of categories, not the number of posts.
+    ``keys`` is an aggregated table with one row per category, so it is
+    usually small: up to ``single_task_rows`` rows (checked) it is numbered
+    by one window in one task.  Beyond that it is numbered in parallel:
+    range-partitioned by the order, numbered within each partition, and
+    shifted by the row counts of the partitions before it.  The partition
+    numbers are written to the checkpoint folder first, so a recomputed task
+    sees the same partitions.
     """
-    return keys.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    from pubtrends.operators.sizing import is_small
+
+    if is_small(keys, single_task_rows):
+        return keys.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return _positions_in_parallel(keys, order, name)
+
+
+def _positions_in_parallel(keys: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    from pubtrends.session import cut_lineage
+
+    spark = keys.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(keys.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # One row per partition: a bounded table, so one window and a broadcast are safe.
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset")
 
 
 def department_stats(pairs: DataFrame, key: str = "department", time: str = "post_datetime") -> DataFrame:

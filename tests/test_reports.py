@@ -213,3 +213,16 @@ def test_loess_recovers_a_quadratic_and_skips_short_series(spark):
         assert r.trend == pytest.approx(values[r.i + 1], abs=1e-7)
     short = loess_trend(_series(spark, "t", T(2016, 1, 3), [1, 2, 3, 4]), 0.2).collect()
     assert all(r.trend is None for r in short)
+
+
+def test_positions_in_parallel_equal_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pubtrends.operators.ranking import positions
+
+    keys = spark.createDataFrame([(f"d{i % 977:04d}-{i}", (i * 37) % 101) for i in range(3000)], "department string, n long")
+    order = [F.col("n").desc(), F.col("department").asc()]
+    want = {r.department: r.p for r in keys.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
+    got = {r.department: r.p for r in positions(keys.repartition(7), order, "p", single_task_rows=10).collect()}
+    assert got == want

@@ -7,9 +7,11 @@ folders, and both process what is available and stop (``availableNow``), so
 they can run on a schedule or continuously.
 
 * :func:`start_clean_posts` deduplicates raw entries across all batches with
-  streaming state keyed by the four raw text columns (no watermark: a repeat
-  can come at any time), cleans them as the batch job does, joins the static
-  corrections table, and appends new posts to a Parquet table.
+  streaming state keyed by a SHA-256 of the four raw text columns (no
+  watermark: a repeat can come at any time, so the state keeps one small
+  key per distinct entry, spread over the executors), cleans them as the
+  batch job does, joins the static corrections table, and appends new posts
+  to a Parquet table.
 * :func:`start_monthly_posts` counts dated cleaned posts per month and upserts
   the changed months into a table partitioned by month: each micro-batch
   rewrites only the months whose counts changed, so a late entry updates its
@@ -34,9 +36,20 @@ def read_entries_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
+def entry_key(columns=RAW_POST_COLUMNS):
+    """SHA-256 of an entry's four raw columns in JSON form (nulls and '' kept apart).
+
+    The streaming deduplication keeps this 32-byte key per entry in its
+    state instead of the full texts; the chance that two different entries
+    share a key is negligible (about 2^-128 per pair).
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def cleaned_stream(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Distinct (across the whole stream), cleaned and corrected posts."""
-    distinct = entries.select(*RAW_POST_COLUMNS).dropDuplicates(RAW_POST_COLUMNS)
+    keyed = entries.select(*RAW_POST_COLUMNS).withColumn("_entry_key", entry_key())
+    distinct = keyed.dropDuplicates(["_entry_key"]).drop("_entry_key")
     kept = clean.with_blog_keys(distinct.where(clean.reject_reason("post_url", config).isNull()), config)
     unfixed = kept.select(
         "post_url", clean.post_time(config=config).alias("post_datetime"),

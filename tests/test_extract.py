@@ -135,3 +135,41 @@ def test_selector_combinators():
     assert [value_of(e, None) for e in select(root, ".blog + a")] == ["next"]
     assert [value_of(e, None) for e in select(root, "ul > li > a")] == ["in"]
     assert [value_of(e, None) for e in select(root, "li a")] == ["in"]
+
+
+def test_crawl_round_trip_from_rendered_site(spark):
+    """Render a small made-up network into stored pages and crawl it back."""
+    import random
+
+    rng = random.Random(3)
+    blogs = {"alpha": 12, "beta": 1, "gamma": 7, "gone": 4}
+    live = ["alpha", "beta", "gamma"]
+    pages = []
+    directory = "".join(
+        f'<li data-blog-item data-blog-departments="{D.format("dept")}"><a href="{H.format(b)}">{b}</a><p>t</p></li>'
+        for b in live)
+    pages.append(("https://www.blog.example.org/all-blogs/?p=0", FETCHED, 200, f"<ul>{directory}</ul>"))
+    archive = "".join(f'<li><a href="https://web.archive.example.net/web/2018*/{H.format(b)}/">{b}</a></li>'
+                      for b in ["alpha", "gone", "gone"])
+    pages.append(("https://web.archive.example.net/web/2018/x", FETCHED, 200,
+                  f'<div class="entry-content"><ul>{archive}</ul></div>'))
+    expected = []
+    for blog, n in blogs.items():
+        n_pages = (n + 4) // 5
+        label = f"Page {n_pages}" if n_pages > 1 else None
+        pages.append((H.format(blog), FETCHED, 200, home(blog.title(), [(D.format("dept"), "Dept")], label)))
+        for page in range(1, n_pages + 1):
+            posts = []
+            for i in range((page - 1) * 5, min(n, page * 5)):
+                day = rng.randint(1, 28)
+                posts.append((f"{H.format(blog)}/2017/03/{day:02d}/p{i}/", f"2017-03-{day:02d}T10:00:00Z",
+                              f"{blog} post {i}", f"blurb {i}"))
+                expected.append((blog, page) + posts[-1])
+            pages.append((f"{H.format(blog)}/page/{page}", FETCHED, 200, listing(posts)))
+    pages.append((H.format("stray") + "/page/1", FETCHED, 200, listing([("u", "d", "t", "b")])))
+    df = spark.createDataFrame(pages, SCHEMA)
+    entries, counts = crawl.crawl_post_listings(df)
+    got = sorted(tuple(r) for r in entries.collect())
+    assert got == sorted(expected)
+    assert {r.blog_url: r.n_pages for r in counts.collect()} == {
+        H.format(b): (n + 4) // 5 for b, n in blogs.items()}

@@ -226,3 +226,25 @@ def test_positions_in_parallel_equal_single_window(spark):
     want = {r.department: r.p for r in keys.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
     got = {r.department: r.p for r in positions(keys.repartition(7), order, "p", single_task_rows=10).collect()}
     assert got == want
+
+
+def test_weekly_trend_on_real_tables_matches_brute_force(spark):
+    from pubtrends.plans.stages import Stages
+    from tests.conftest import data_dir
+
+    posts = Stages(spark, data_dir("sf0.01")).posts
+    weekly = sorted((r.week, r.n) for r in rep.weekly_posts(posts).collect())
+    epoch = T(1970, 1, 1)
+    xs = [(w - epoch).days for w, n in weekly if n is not None]
+    ys = [n for w, n in weekly if n is not None]
+    first = min(w for w, n in weekly if n is not None)
+    last = max(w for w, n in weekly if n is not None)
+    grid = [w for w, _ in weekly if first <= w <= last]
+    want = brute_force_loess(xs, ys, [(w - epoch).days for w in grid], 0.2)
+    got = {r.period: r.trend for r in rep.weekly_posts_trend(posts).collect()}
+    assert set(got) == set(grid)
+    for w, expected in zip(grid, want):
+        if expected is None:
+            assert got[w] is None
+        else:
+            assert got[w] == pytest.approx(expected, rel=1e-8, abs=1e-8)

@@ -19,7 +19,6 @@ class SiteConfig:
     archive_prefix    URL prefix of the stored archive index pages
     loess_span        fraction of points in each local regression
     broadcast_rows    largest row count of a side that may be broadcast
-    max_pages         largest listing-page count trusted from a pager
     """
 
     host_suffix: str = ".blog.example.org"
@@ -32,7 +31,6 @@ class SiteConfig:
     archive_prefix: str = "https://web.archive.example.net/"
     loess_span: float = 0.2
     broadcast_rows: int = 2_000_000
-    max_pages: int = 100_000
 
     @property
     def host_suffix_regex(self) -> str:

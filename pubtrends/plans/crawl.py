@@ -51,12 +51,13 @@ def page_lookup(urls: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT,
 
     The wanted URLs filter the pages first (a semi-join against the
     size-checked URL list), so only wanted pages take part in the final
-    join; the page bodies are never broadcast.
+    join.  That join is pinned to a sort-merge join: page bodies can be
+    large, so they are never broadcast, whatever the size estimate says.
     """
     wanted = urls.select(F.col(url).alias("url"))
     keys = broadcast_if_small(wanted.where(F.col("url").isNotNull()).distinct(), config.broadcast_rows)
     hits = pages.select("url", "status", "html").join(keys, "url", "left_semi")
-    joined = wanted.join(hits, "url", "left")
+    joined = wanted.join(hits.hint("merge"), "url", "left")
     found = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
     return joined.select("url", found.alias("found"), "status", "html")
 

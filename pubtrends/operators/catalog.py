@@ -61,11 +61,19 @@ def catalog_departments(catalog: DataFrame) -> DataFrame:
     )
 
 
-def is_focus_blog(departments: str, focus: str):
-    """True if any department URL's last segment equals ``focus``; never null."""
-    return F.coalesce(
-        F.exists(F.col(departments), lambda d: last_path_segment(d) == F.lit(focus)), F.lit(False)
-    )
+def is_focus_blog(departments: str, focus: str, membership: str = "any"):
+    """Whether a blog belongs to ``focus``; never null.
+
+    ``membership="any"``: some department URL's last segment equals ``focus``.
+    ``membership="sole"``: the focus is the blog's only department, so a
+    blog shared with other departments is not counted as a focus blog.
+    """
+    hit = F.exists(F.col(departments), lambda d: last_path_segment(d) == F.lit(focus))
+    if membership == "sole":
+        hit = (F.size(departments) == 1) & hit
+    elif membership != "any":
+        raise ValueError(f"membership must be 'any' or 'sole', not {membership!r}")
+    return F.coalesce(hit, F.lit(False))
 
 
 def focus_blogs(catalog: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:

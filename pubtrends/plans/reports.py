@@ -169,17 +169,19 @@ def monthly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteCon
     return fill_panel(counts, keys, calendar_column(posts, "month", T, config), "month", ["department"])
 
 
-def monthly_top_blogs(linked: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def monthly_top_blogs(linked: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT,
+                      membership: str = "any") -> DataFrame:
     """Monthly posts of the all-time top-n blogs (ties kept), filled over the calendar.
 
     A blog is a (blog_url, blog_name, is_focus) group; is_focus is true when
-    any of its departments is the focus.  Monthly counts are aggregated once;
-    totals, the ranking and the panel all come from that small table.
+    any of its departments is the focus (``membership="sole"``: when the focus
+    is its only department).  Monthly counts are aggregated once; totals,
+    the ranking and the panel all come from that small table.
     """
     rows = _dated(linked).select(
         period_of("month", F.col(T), config).alias("month"),
         "blog_url", "blog_name",
-        is_focus_blog("blog_departments", config.focus).alias("is_focus"),
+        is_focus_blog("blog_departments", config.focus, membership).alias("is_focus"),
     )
     keys = ["blog_url", "blog_name", "is_focus"]
     monthly = count_by(rows, ["month", *keys])

@@ -248,3 +248,8 @@ def test_weekly_trend_on_real_tables_matches_brute_force(spark):
             assert got[w] is None
         else:
             assert got[w] == pytest.approx(expected, rel=1e-8, abs=1e-8)
+
+
+def test_top_blogs_sole_membership_flags_only_single_department_blogs(stages):
+    panel = rep.monthly_top_blogs(stages["linked"], stages["posts"], CFG, membership="sole").collect()
+    assert {(r.blog_name, r.is_focus) for r in panel} == {("alpha", True), ("beta", False)}

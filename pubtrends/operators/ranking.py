@@ -34,11 +34,27 @@ def positions(keys: DataFrame, order: Sequence[Column], name: str,
     numbers are written to the checkpoint folder first, so a recomputed task
     sees the same partitions.
     """
+    return positions_by(keys, {name: order}, single_task_rows)
+
+
+def positions_by(keys: DataFrame, orders: dict[str, Sequence[Column]],
+                 single_task_rows: int = SINGLE_TASK_ROWS, small: bool | None = None) -> DataFrame:
+    """Adds one position column per named order, after a single size check.
+
+    ``small`` may carry the result of a check already made on a table that
+    has at least as many rows as ``keys``.
+    """
     from pubtrends.operators.sizing import is_small
 
-    if is_small(keys, single_task_rows):
-        return keys.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return _positions_in_parallel(keys, order, name)
+    if small is None:
+        small = is_small(keys, single_task_rows)
+    out = keys
+    for name, order in orders.items():
+        if small:
+            out = out.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        else:
+            out = _positions_in_parallel(out, order, name)
+    return out
 
 
 def _positions_in_parallel(keys: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -64,13 +80,24 @@ def department_stats(pairs: DataFrame, key: str = "department", time: str = "pos
     )
 
 
-def department_orders(pairs: DataFrame, key: str = "department", time: str = "post_datetime") -> DataFrame:
-    """Four axis orders of the non-null departments, ties in binary string order."""
-    stats = department_stats(pairs.where(F.col(time).isNotNull()), key, time).where(F.col(key).isNotNull())
+def department_orders(pairs: DataFrame, key: str = "department", time: str = "post_datetime",
+                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Four axis orders of the non-null departments, ties in binary string order.
+
+    The size check is made on the per-department table with the null group
+    included, the same table the timelines join back, so one check serves both.
+    """
+    from pubtrends.operators.sizing import is_small
+
+    all_stats = department_stats(pairs.where(F.col(time).isNotNull()), key, time)
+    small = is_small(all_stats, single_task_rows)
+    stats = all_stats.where(F.col(key).isNotNull())
     k = F.col(key)
-    out = positions(stats, [k.asc()], "by_name")
-    out = positions(out, [F.col("n").desc(), k.asc()], "by_volume")
-    out = positions(out, [F.col("first_post").asc(), k.asc()], "by_first")
-    out = positions(out, [F.col("last_post").asc(), k.asc()], "by_last")
+    out = positions_by(stats, {
+        "by_name": [k.asc()],
+        "by_volume": [F.col("n").desc(), k.asc()],
+        "by_first": [F.col("first_post").asc(), k.asc()],
+        "by_last": [F.col("last_post").asc(), k.asc()],
+    }, single_task_rows, small)
     return out.select(key, F.col("n").cast("long").alias("n"), "first_post", "last_post",
                       "by_name", "by_volume", "by_first", "by_last")

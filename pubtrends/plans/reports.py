@@ -94,9 +94,18 @@ def department_keys(pairs: DataFrame) -> DataFrame:
 
 
 def _timeline(pairs: DataFrame, order: str, extra: str | None, config: SiteConfig) -> DataFrame:
-    """Dated pairs with their department's position (one table shared by all four orders)."""
+    """Dated pairs with their department's position (one table shared by all four orders).
+
+    The keyed table has one row per department, as many as the department
+    statistics, so the check made on those statistics bounds it too.
+    """
+    from pubtrends.operators.ranking import SINGLE_TASK_ROWS
+    from pubtrends.operators.sizing import is_small
+
     rows = _dated(pairs)
-    keyed = broadcast_if_small(department_keys(pairs), config.broadcast_rows)
+    small = is_small(department_stats(rows), min(config.broadcast_rows, SINGLE_TASK_ROWS))
+    keyed = department_keys(pairs)
+    keyed = F.broadcast(keyed) if small else keyed
     joined = rows.join(keyed, rows["department"].eqNullSafe(keyed["_k_department"]), "left")
     cols = ["post_url", T, "department"] + ([extra] if extra else [])
     return joined.select(*cols, F.col(order).alias("position"))

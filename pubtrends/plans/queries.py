@@ -339,9 +339,7 @@ def page_lookup(spark, folder):
     from pubtrends.plans import crawl
 
     pages = _pages(spark, folder)
-    directory = crawl.crawl_blog_directory(pages)
-    blogs = crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory))
-    frontier = crawl.page_frontier(crawl.page_count(blogs, pages))
+    frontier = crawl.page_frontier(crawl.blog_page_counts(pages))
     return crawl.page_lookup(frontier.select("url"), pages)
 
 
@@ -371,21 +369,13 @@ def html_records(spark, folder):
 def page_count(spark, folder):
     from pubtrends.plans import crawl
 
-    pages = _pages(spark, folder)
-    directory = crawl.crawl_blog_directory(pages)
-    return crawl.page_count(crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory)), pages)
+    return crawl.blog_page_counts(_pages(spark, folder))
 
 
 def page_frontier(spark, folder):
-    return crawl_page_frontier(_pages(spark, folder))
-
-
-def crawl_page_frontier(pages):
     from pubtrends.plans import crawl
 
-    directory = crawl.crawl_blog_directory(pages)
-    blogs = crawl.crawl_blogs(directory, crawl.crawl_discontinued_urls(pages, directory))
-    return crawl.page_frontier(crawl.page_count(blogs, pages))
+    return crawl.page_frontier(crawl.blog_page_counts(_pages(spark, folder)))
 
 
 def post_listing(spark, folder):

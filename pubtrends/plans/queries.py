@@ -195,116 +195,142 @@ def shard_scan(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------------
 
 def post_date_range(spark, folder):
+    """Earliest and latest post time over the cleaned posts."""
     return rep.post_date_range(Stages(spark, folder).posts)
 
 
 def week_spine(spark, folder):
+    """Every week start (Sunday, UTC) from the first to the last post."""
     return rep.week_spine(Stages(spark, folder).posts)
 
 
 def month_spine(spark, folder):
+    """Every month start from the first to the last post."""
     return rep.month_spine(Stages(spark, folder).posts)
 
 
 def blogs_by_department(spark, folder):
+    """Catalogue blogs per department label; a shared blog counts for each label."""
     return rep.blogs_by_department(Stages(spark, folder).catalog)
 
 
 def posts_by_department(spark, folder):
+    """Posts per department label, over posts whose blog is in the catalogue."""
     return rep.posts_by_department(Stages(spark, folder).linked)
 
 
 def posts_by_blog(spark, folder):
+    """Cleaned posts per blog host slug."""
     return rep.posts_by_blog(Stages(spark, folder).posts)
 
 
 def timeline_by_name(spark, folder):
+    """Dated post-department rows with departments placed alphabetically."""
     return rep.timeline_by_name(Stages(spark, folder).pairs)
 
 
 def timeline_by_volume(spark, folder):
+    """Dated post-department rows with departments placed by their number of posts."""
     return rep.timeline_by_volume(Stages(spark, folder).pairs)
 
 
 def timeline_by_first_post(spark, folder):
+    """Dated post-department rows with departments placed by their earliest post."""
     return rep.timeline_by_first_post(Stages(spark, folder).pairs)
 
 
 def timeline_by_last_post(spark, folder):
+    """Dated post-department rows with departments placed by their latest post."""
     return rep.timeline_by_last_post(Stages(spark, folder).pairs)
 
 
 def department_orders(spark, folder):
+    """The four axis orders of the departments, with their counts and first and last posts."""
     return rep.department_axis_orders(Stages(spark, folder).pairs)
 
 
 def weekly_posts(spark, folder):
+    """Dated posts per week over the calendar; empty weeks null."""
     return rep.weekly_posts(Stages(spark, folder).posts)
 
 
 def monthly_posts(spark, folder):
+    """Dated posts per month over the calendar; empty months null."""
     return rep.monthly_posts(Stages(spark, folder).posts)
 
 
 def weekly_focus_vs_other(spark, folder):
+    """Weekly post-department pairs of the focus department against all others."""
     s = Stages(spark, folder)
     return rep.weekly_focus_vs_other(s.pairs, s.posts, s.config)
 
 
 def weekly_focus(spark, folder):
+    """Weekly post-department pairs of the focus department."""
     s = Stages(spark, folder)
     return rep.weekly_focus(s.pairs, s.posts, s.config)
 
 
 def monthly_focus(spark, folder):
+    """Monthly post-department pairs of the focus department."""
     s = Stages(spark, folder)
     return rep.monthly_focus(s.pairs, s.posts, s.config)
 
 
 def monthly_department_panel(spark, folder):
+    """Monthly post-department pairs of every department, filled over the calendar."""
     s = Stages(spark, folder)
     return rep.monthly_department_panel(s.pairs, s.posts, s.config)
 
 
 def monthly_top_blogs(spark, folder):
+    """Monthly posts of the all-time top ten blogs (ties kept), filled."""
     s = Stages(spark, folder)
     return rep.monthly_top_blogs(s.linked, s.posts, s.config)
 
 
 def monthly_top_departments(spark, folder):
+    """Monthly pairs of the top ten departments plus the focus, filled."""
     s = Stages(spark, folder)
     return rep.monthly_top_departments(s.pairs, s.posts, s.config)
 
 
 def annual_top_departments(spark, folder):
+    """Yearly pairs of the top ten departments plus the focus, up to the last full year."""
     s = Stages(spark, folder)
     return rep.annual_top_departments(s.pairs, s.config)
 
 
 def monthly_active_departments(spark, folder):
+    """Departments with at least one dated pair, per month."""
     s = Stages(spark, folder)
     return rep.monthly_active_departments(s.pairs, s.posts, s.config)
 
 
 def monthly_active_blogs(spark, folder):
+    """Blogs with at least one dated post, per month."""
     return rep.monthly_active_blogs(Stages(spark, folder).posts)
 
 
 def posts_per_active_department(spark, folder):
+    """Monthly pairs, active departments and pairs per active department."""
     s = Stages(spark, folder)
     return rep.posts_per_active_department(s.pairs, s.posts, s.config)
 
 
 def posts_per_active_blog(spark, folder):
+    """Monthly posts, active blogs and posts per active blog."""
     return rep.posts_per_active_blog(Stages(spark, folder).posts)
 
 
 def monthly_active_focus_blogs(spark, folder):
+    """Focus blogs with at least one dated post, per month."""
     s = Stages(spark, folder)
     return rep.monthly_active_focus_blogs(s.focused, s.posts, s.config)
 
 
 def posts_per_active_focus_blog(spark, folder):
+    """Monthly focus-blog posts, active focus blogs and their ratio."""
     s = Stages(spark, folder)
     return rep.posts_per_active_focus_blog(s.focused, s.posts, s.config)
 
@@ -315,15 +341,18 @@ def loess_trend(spark, folder):
 
 
 def weekly_posts_trend(spark, folder):
+    """LOESS trend of weekly posts."""
     return rep.weekly_posts_trend(Stages(spark, folder).posts)
 
 
 def weekly_focus_vs_other_trend(spark, folder):
+    """LOESS trends of weekly focus and other pairs, fitted apart."""
     s = Stages(spark, folder)
     return rep.weekly_focus_vs_other_trend(s.pairs, s.posts, s.config)
 
 
 def weekly_focus_trend(spark, folder):
+    """LOESS trend of weekly focus pairs."""
     s = Stages(spark, folder)
     return rep.weekly_focus_trend(s.pairs, s.posts, s.config)
 
@@ -367,24 +396,28 @@ def html_records(spark, folder):
 
 
 def page_count(spark, folder):
+    """Each crawled blog's number of listing pages read from its home page pager."""
     from pubtrends.plans import crawl
 
     return crawl.blog_page_counts(_pages(spark, folder))
 
 
 def page_frontier(spark, folder):
+    """Every listing page URL of every crawled blog."""
     from pubtrends.plans import crawl
 
     return crawl.page_frontier(crawl.blog_page_counts(_pages(spark, folder)))
 
 
 def post_listing(spark, folder):
+    """Raw post rows from every stored listing page."""
     from pubtrends.plans import crawl
 
     return crawl.post_listing(_pages(spark, folder))
 
 
 def crawl_discontinued_urls(spark, folder):
+    """Blogs linked from the stored archive index but missing from the stored directory."""
     from pubtrends.plans import crawl
 
     pages = _pages(spark, folder)
@@ -400,6 +433,7 @@ def crawl_blog_directory(spark, folder):
 
 
 def discontinued_blog_meta(spark, folder):
+    """Name and department links read from each discontinued blog's home page."""
     from pubtrends.plans import crawl
 
     pages = _pages(spark, folder)
@@ -468,56 +502,68 @@ def blog_activity(spark, folder):
 
 
 def posts_by_department_slug(spark, folder):
+    """Post-department pairs per department slug."""
     return rep.posts_by_department_slug(Stages(spark, folder).pairs)
 
 
 def blogs_by_department_slug(spark, folder):
+    """Catalogue blogs per department slug."""
     return rep.blogs_by_department_slug(Stages(spark, folder).catalog)
 
 
 def monthly_posts_trend(spark, folder):
+    """LOESS trend of monthly posts."""
     return rep.monthly_posts_trend(Stages(spark, folder).posts)
 
 
 # ---- building blocks, each shown over the tables ------------------------------------
 
 def top_blog_posts(spark, folder):
+    """Dated posts of the top ten blogs, with their focus flag."""
     s = Stages(spark, folder)
     return rep.top_blog_posts(s.linked, s.config)
 
 
 def top_department_posts(spark, folder):
+    """Dated pairs of the top ten departments plus the focus."""
     s = Stages(spark, folder)
     return rep.top_department_posts(s.pairs, s.config)
 
 
 def calendar_grid(spark, folder):
+    """Every month paired with every department."""
     s = Stages(spark, folder)
     return rep.calendar_grid(s.pairs, s.posts, s.config)
 
 
 def group_first_seen(spark, folder):
+    """Dated pairs with their department's earliest post."""
     return rep.group_first_seen(Stages(spark, folder).pairs)
 
 
 def group_last_seen(spark, folder):
+    """Dated pairs with their department's latest post."""
     return rep.group_last_seen(Stages(spark, folder).pairs)
 
 
 def count_sorted(spark, folder):
+    """Posts per department label with their place in descending count order."""
     return rep.count_sorted(Stages(spark, folder).linked)
 
 
 def union_series(spark, folder):
+    """Monthly focus series stacked on the series of all other departments."""
     s = Stages(spark, folder)
     return rep.union_series(s.pairs, s.posts, s.config)
 
 
 def focus_flag(spark, folder):
+    """Post-department pairs labelled for the focus department."""
     return rep.focus_flag(Stages(spark, folder).pairs)
 
 
 def year_cutoff(spark, folder):
+    """Post-department pairs up to the last full year."""
     return rep.year_cutoff(Stages(spark, folder).pairs)
 
 

@@ -90,6 +90,15 @@ def _blog_departments(catalog: DataFrame) -> DataFrame:
     ).select("blog_url", last_path_segment("_department_url").alias("department"))
 
 
+def catalog_department_slugs(catalog: DataFrame) -> DataFrame:
+    """Distinct department slugs of the catalogue, null included.
+
+    Every department of a post-department pair is one of these, so this
+    small table bounds the size of any per-department aggregate of posts.
+    """
+    return _blog_departments(catalog).select("department").distinct()
+
+
 def posts_with_blogs(posts: DataFrame, catalog: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Left join of posts to the catalogue on the exact blog URL, with ``matched``."""
     right = catalog.select(

@@ -81,16 +81,18 @@ def department_stats(pairs: DataFrame, key: str = "department", time: str = "pos
 
 
 def department_orders(pairs: DataFrame, key: str = "department", time: str = "post_datetime",
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      single_task_rows: int = SINGLE_TASK_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Four axis orders of the non-null departments, ties in binary string order.
 
-    The size check is made on the per-department table with the null group
-    included, the same table the timelines join back, so one check serves both.
+    The size check is made on ``bound`` when given (the catalogue's
+    department slugs, which bound the per-department table without a pass
+    over the posts), else on the per-department table with the null group
+    included, the same table the timelines join back.
     """
     from pubtrends.operators.sizing import is_small
 
     all_stats = department_stats(pairs.where(F.col(time).isNotNull()), key, time)
-    small = is_small(all_stats, single_task_rows)
+    small = is_small(bound if bound is not None else all_stats, single_task_rows)
     stats = all_stats.where(F.col(key).isNotNull())
     k = F.col(key)
     out = positions_by(stats, {

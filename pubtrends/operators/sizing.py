@@ -76,3 +76,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     split when one key is skewed.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame | None, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when ``bound``, a table with at least as many rows, is small.
+
+    Used where ``df`` is an aggregate of the large table whose keys all come
+    from a small one: checking the small one proves the bound without a
+    pass over the large table.  Without ``bound``, ``df`` itself is checked.
+    """
+    return F.broadcast(df) if is_small(bound if bound is not None else df, max_rows) else df

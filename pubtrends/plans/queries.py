@@ -226,27 +226,32 @@ def posts_by_blog(spark, folder):
 
 def timeline_by_name(spark, folder):
     """Dated post-department rows with departments placed alphabetically."""
-    return rep.timeline_by_name(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.timeline_by_name(s.pairs, s.config, s.departments)
 
 
 def timeline_by_volume(spark, folder):
     """Dated post-department rows with departments placed by their number of posts."""
-    return rep.timeline_by_volume(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.timeline_by_volume(s.pairs, s.config, s.departments)
 
 
 def timeline_by_first_post(spark, folder):
     """Dated post-department rows with departments placed by their earliest post."""
-    return rep.timeline_by_first_post(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.timeline_by_first_post(s.pairs, s.config, s.departments)
 
 
 def timeline_by_last_post(spark, folder):
     """Dated post-department rows with departments placed by their latest post."""
-    return rep.timeline_by_last_post(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.timeline_by_last_post(s.pairs, s.config, s.departments)
 
 
 def department_orders(spark, folder):
     """The four axis orders of the departments, with their counts and first and last posts."""
-    return rep.department_axis_orders(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.department_axis_orders(s.pairs, s.departments)
 
 
 def weekly_posts(spark, folder):
@@ -298,7 +303,7 @@ def monthly_top_departments(spark, folder):
 def annual_top_departments(spark, folder):
     """Yearly pairs of the top ten departments plus the focus, up to the last full year."""
     s = Stages(spark, folder)
-    return rep.annual_top_departments(s.pairs, s.config)
+    return rep.annual_top_departments(s.pairs, s.config, s.departments)
 
 
 def monthly_active_departments(spark, folder):
@@ -527,7 +532,7 @@ def top_blog_posts(spark, folder):
 def top_department_posts(spark, folder):
     """Dated pairs of the top ten departments plus the focus."""
     s = Stages(spark, folder)
-    return rep.top_department_posts(s.pairs, s.config)
+    return rep.top_department_posts(s.pairs, s.config, s.departments)
 
 
 def calendar_grid(spark, folder):
@@ -538,12 +543,14 @@ def calendar_grid(spark, folder):
 
 def group_first_seen(spark, folder):
     """Dated pairs with their department's earliest post."""
-    return rep.group_first_seen(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.group_first_seen(s.pairs, s.config, s.departments)
 
 
 def group_last_seen(spark, folder):
     """Dated pairs with their department's latest post."""
-    return rep.group_last_seen(Stages(spark, folder).pairs)
+    s = Stages(spark, folder)
+    return rep.group_last_seen(s.pairs, s.config, s.departments)
 
 
 def count_sorted(spark, folder):

@@ -38,17 +38,18 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
     """Builders of every report, each a function of no arguments."""
     linked = cat.posts_with_blogs(posts, catalog, config)
     focused = cat.focus_blog_posts(posts, catalog, config)
+    depts = cat.catalog_department_slugs(catalog)
     return {
         "post_date_range": lambda: rep.post_date_range(posts),
         "blogs_by_department": lambda: rep.blogs_by_department(catalog),
         "posts_by_department": lambda: rep.posts_by_department(linked),
         "posts_by_blog": lambda: rep.posts_by_blog(posts),
         "unmatched_post_blogs": lambda: cat.unmatched_post_blogs(posts, catalog, config),
-        "department_orders": lambda: rep.department_axis_orders(pairs),
-        "timeline_by_name": lambda: rep.timeline_by_name(pairs, config),
-        "timeline_by_volume": lambda: rep.timeline_by_volume(pairs, config),
-        "timeline_by_first_post": lambda: rep.timeline_by_first_post(pairs, config),
-        "timeline_by_last_post": lambda: rep.timeline_by_last_post(pairs, config),
+        "department_orders": lambda: rep.department_axis_orders(pairs, depts),
+        "timeline_by_name": lambda: rep.timeline_by_name(pairs, config, depts),
+        "timeline_by_volume": lambda: rep.timeline_by_volume(pairs, config, depts),
+        "timeline_by_first_post": lambda: rep.timeline_by_first_post(pairs, config, depts),
+        "timeline_by_last_post": lambda: rep.timeline_by_last_post(pairs, config, depts),
         "weekly_posts": lambda: rep.weekly_posts(posts, config),
         "weekly_focus_vs_other": lambda: rep.weekly_focus_vs_other(pairs, posts, config),
         "weekly_focus": lambda: rep.weekly_focus(pairs, posts, config),
@@ -57,7 +58,7 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
         "monthly_department_panel": lambda: rep.monthly_department_panel(pairs, posts, config),
         "monthly_top_blogs": lambda: rep.monthly_top_blogs(linked, posts, config),
         "monthly_top_departments": lambda: rep.monthly_top_departments(pairs, posts, config),
-        "annual_top_departments": lambda: rep.annual_top_departments(pairs, config),
+        "annual_top_departments": lambda: rep.annual_top_departments(pairs, config, depts),
         "monthly_active_departments": lambda: rep.monthly_active_departments(pairs, posts, config),
         "monthly_active_blogs": lambda: rep.monthly_active_blogs(posts, config),
         "posts_per_active_department": lambda: rep.posts_per_active_department(pairs, posts, config),

@@ -1,6 +1,9 @@
 """The trend reports, as functions of the cleaned posts and the catalogue.
 
-Inputs are the stages built in :mod:`pubtrends.operators`:
+Inputs are the stages built in :mod:`pubtrends.operators`, and optionally
+``departments``, the catalogue's department slugs: every per-department
+aggregate of the pairs has at most that many rows, so checking this small
+table proves a broadcast safe without another pass over the posts.
 
 ``posts``   cleaned posts (``clean_posts``)
 ``pairs``   post-department pairs (``post_departments``)
@@ -29,7 +32,7 @@ from pubtrends.operators.series import (
     fill_series,
     period_of,
 )
-from pubtrends.operators.sizing import broadcast_if_small
+from pubtrends.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
 T = "post_datetime"
 
@@ -82,53 +85,61 @@ def posts_by_blog(posts: DataFrame) -> DataFrame:
 
 # ---- timelines --------------------------------------------------------------
 
-def department_keys(pairs: DataFrame) -> DataFrame:
+def department_keys(pairs: DataFrame, departments: DataFrame | None = None) -> DataFrame:
     """Per department (null a group) of dated pairs: first and last post, and
     the four axis positions (null for the null department)."""
     rows = _dated(pairs)
-    orders = department_orders(pairs).select("department", "by_name", "by_volume", "by_first", "by_last")
+    orders = department_orders(pairs, bound=departments).select(
+        "department", "by_name", "by_volume", "by_first", "by_last")
     return department_stats(rows).join(orders, "department", "left").select(
         F.col("department").alias("_k_department"), "first_post", "last_post",
         "by_name", "by_volume", "by_first", "by_last",
     )
 
 
-def _timeline(pairs: DataFrame, order: str, extra: str | None, config: SiteConfig) -> DataFrame:
+def _timeline(pairs: DataFrame, order: str, extra: str | None, config: SiteConfig,
+              departments: DataFrame | None = None) -> DataFrame:
     """Dated pairs with their department's position (one table shared by all four orders).
 
-    The keyed table has one row per department, as many as the department
-    statistics, so the check made on those statistics bounds it too.
+    The keyed table has one row per department.  Its size is proven on
+    ``departments`` (the catalogue's department slugs) when given, else on
+    the department statistics themselves.
     """
     from pubtrends.operators.ranking import SINGLE_TASK_ROWS
     from pubtrends.operators.sizing import is_small
 
     rows = _dated(pairs)
-    small = is_small(department_stats(rows), min(config.broadcast_rows, SINGLE_TASK_ROWS))
-    keyed = department_keys(pairs)
+    proof = departments if departments is not None else department_stats(rows)
+    small = is_small(proof, min(config.broadcast_rows, SINGLE_TASK_ROWS))
+    keyed = department_keys(pairs, departments)
     keyed = F.broadcast(keyed) if small else keyed
     joined = rows.join(keyed, rows["department"].eqNullSafe(keyed["_k_department"]), "left")
     cols = ["post_url", T, "department"] + ([extra] if extra else [])
     return joined.select(*cols, F.col(order).alias("position"))
 
 
-def timeline_by_name(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def timeline_by_name(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                     departments: DataFrame | None = None) -> DataFrame:
     """Dated post-department rows with the department's alphabetical position."""
-    return _timeline(pairs, "by_name", None, config)
+    return _timeline(pairs, "by_name", None, config, departments)
 
 
-def timeline_by_volume(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def timeline_by_volume(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                       departments: DataFrame | None = None) -> DataFrame:
     """Dated post-department rows, departments placed by their number of rows."""
-    return _timeline(pairs, "by_volume", None, config)
+    return _timeline(pairs, "by_volume", None, config, departments)
 
 
-def timeline_by_first_post(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def timeline_by_first_post(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                           departments: DataFrame | None = None) -> DataFrame:
     """Dated post-department rows, departments placed by their earliest post."""
-    return _timeline(pairs, "by_first", "first_post", config)
+    return _timeline(pairs, "by_first", "first_post", config, departments)
 
 
-def timeline_by_last_post(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def timeline_by_last_post(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                          departments: DataFrame | None = None) -> DataFrame:
     """Dated post-department rows, departments placed by their latest post."""
-    return _timeline(pairs, "by_last", "last_post", config)
+    return _timeline(pairs, "by_last", "last_post", config, departments)
 
 
 # ---- weekly and monthly series -------------------------------------------------
@@ -224,7 +235,8 @@ def monthly_top_departments(pairs: DataFrame, posts: DataFrame, config: SiteConf
                         (F.col("department") == F.lit(config.focus)).alias("is_focus"), "n")
 
 
-def annual_top_departments(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def annual_top_departments(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                           departments: DataFrame | None = None) -> DataFrame:
     """Yearly pairs of the same departments, up to ``last_year``; empty years absent."""
     monthly = _monthly_department_counts(pairs, config)
     selected = _top_departments(monthly, config)
@@ -233,7 +245,8 @@ def annual_top_departments(pairs: DataFrame, config: SiteConfig = DEFAULT) -> Da
         .groupBy(period_of("year", F.col("month"), config).alias("year"), "department")
         .agg(F.sum("n").cast("long").alias("n"))
     )
-    chosen = broadcast_if_small(selected, config.broadcast_rows)
+    # The focus is added even when no catalogue entry has it: one row more than the bound.
+    chosen = broadcast_if_bounded(selected, departments, config.broadcast_rows - 1)
     return yearly.join(chosen, "department", "inner").select("year", "department", "is_focus", "n")
 
 
@@ -284,9 +297,9 @@ def posts_per_active_focus_blog(focused: DataFrame, posts: DataFrame, config: Si
     return _with_ratio(out, "n_posts", "n_blogs", "n_posts_per_active_blog")
 
 
-def department_axis_orders(pairs: DataFrame) -> DataFrame:
+def department_axis_orders(pairs: DataFrame, departments: DataFrame | None = None) -> DataFrame:
     """The four department orders used by the timelines."""
-    return department_orders(pairs)
+    return department_orders(pairs, bound=departments)
 
 
 
@@ -391,13 +404,15 @@ def top_blog_posts(linked: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame
     return rows.join(top, cond, "left_semi")
 
 
-def top_department_posts(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def top_department_posts(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                         departments: DataFrame | None = None) -> DataFrame:
     """Dated pairs of the selected departments (top-n with ties, plus the focus)."""
     rows = _dated(pairs)
     selected = _top_departments(_monthly_department_counts(pairs, config), config).select(
         F.col("department").alias("_s_department")
     )
-    selected = broadcast_if_small(selected, config.broadcast_rows)
+    # The focus is added even when no catalogue entry has it: one row more than the bound.
+    selected = broadcast_if_bounded(selected, departments, config.broadcast_rows - 1)
     return rows.join(selected, rows["department"] == selected["_s_department"], "left_semi")
 
 
@@ -407,24 +422,26 @@ def calendar_grid(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAU
     return keys.select(F.explode(calendar_column(posts, "month", T, config)).alias("month"), "department")
 
 
-def _group_seen(pairs: DataFrame, how: str, config: SiteConfig) -> DataFrame:
+def _group_seen(pairs: DataFrame, how: str, config: SiteConfig, departments: DataFrame | None) -> DataFrame:
     rows = _dated(pairs)
     agg = F.min(T) if how == "first" else F.max(T)
     name = f"{how}_post"
     per_dept = rows.groupBy(F.col("department").alias("_g_department")).agg(agg.alias(name))
-    per_dept = broadcast_if_small(per_dept, config.broadcast_rows)
+    per_dept = broadcast_if_bounded(per_dept, departments, config.broadcast_rows)
     joined = rows.join(per_dept, rows["department"].eqNullSafe(per_dept["_g_department"]), "left")
     return joined.select("post_url", T, "department", name)
 
 
-def group_first_seen(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def group_first_seen(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                     departments: DataFrame | None = None) -> DataFrame:
     """Dated pairs with their department's earliest post (aggregated, joined back)."""
-    return _group_seen(pairs, "first", config)
+    return _group_seen(pairs, "first", config, departments)
 
 
-def group_last_seen(pairs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def group_last_seen(pairs: DataFrame, config: SiteConfig = DEFAULT,
+                    departments: DataFrame | None = None) -> DataFrame:
     """Dated pairs with their department's latest post (aggregated, joined back)."""
-    return _group_seen(pairs, "last", config)
+    return _group_seen(pairs, "last", config, departments)
 
 
 def count_sorted(linked: DataFrame) -> DataFrame:

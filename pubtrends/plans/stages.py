@@ -38,6 +38,11 @@ class Stages:
         """Post-department pairs."""
         return cat.post_departments(self.posts, self.catalog, self.config)
 
+    @cached_property
+    def departments(self) -> DataFrame:
+        """Distinct department slugs of the catalogue (bounds per-department tables)."""
+        return cat.catalog_department_slugs(self.catalog)
+
     @cached_property
     def linked(self) -> DataFrame:
         """Posts with catalogue attributes."""

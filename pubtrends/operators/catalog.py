@@ -99,6 +99,11 @@ def catalog_department_slugs(catalog: DataFrame) -> DataFrame:
     return _blog_departments(catalog).select("department").distinct()
 
 
+def catalog_department_labels(catalog: DataFrame) -> DataFrame:
+    """Distinct department labels of the catalogue, null included."""
+    return catalog.select(F.explode("department_names").alias("department_name")).distinct()
+
+
 def posts_with_blogs(posts: DataFrame, catalog: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Left join of posts to the catalogue on the exact blog URL, with ``matched``."""
     right = catalog.select(

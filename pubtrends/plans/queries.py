@@ -555,7 +555,8 @@ def group_last_seen(spark, folder):
 
 def count_sorted(spark, folder):
     """Posts per department label with their place in descending count order."""
-    return rep.count_sorted(Stages(spark, folder).linked)
+    s = Stages(spark, folder)
+    return rep.count_sorted(s.linked, s.labels)
 
 
 def union_series(spark, folder):

@@ -394,8 +394,12 @@ def top_blog_posts(linked: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame
         "post_url", T, "blog_url", "blog_name",
         is_focus_blog("blog_departments", config.focus).alias("is_focus"),
     )
+    from pubtrends.session import cut_lineage
+
     keys = ["blog_url", "blog_name", "is_focus"]
-    totals = count_by(rows, keys)
+    # One row per blog group, stored once: the ranking and the size check read
+    # it, so the posts are aggregated once and then filtered once.
+    totals = cut_lineage(count_by(rows, keys))
     top = top_n_with_ties(totals, "n", config.top_n).select(
         *[F.col(k).alias(f"_t_{k}") for k in keys]
     )
@@ -444,12 +448,19 @@ def group_last_seen(pairs: DataFrame, config: SiteConfig = DEFAULT,
     return _group_seen(pairs, "last", config, departments)
 
 
-def count_sorted(linked: DataFrame) -> DataFrame:
-    """Posts per department label with its place when sorted by count, largest first."""
-    from pubtrends.operators.ranking import positions
+def count_sorted(linked: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Posts per department label with its place when sorted by count, largest first.
+
+    ``labels``, the catalogue's distinct labels, bounds the number of label
+    counts; checking it avoids another pass over the posts.
+    """
+    from pubtrends.operators.ranking import SINGLE_TASK_ROWS, positions_by
+    from pubtrends.operators.sizing import is_small
 
     counts = posts_by_department(linked)
-    return positions(counts, [F.col("n").desc(), F.col("department_name").asc_nulls_first()], "position")
+    small = is_small(labels if labels is not None else counts, SINGLE_TASK_ROWS)
+    order = [F.col("n").desc(), F.col("department_name").asc_nulls_first()]
+    return positions_by(counts, {"position": order}, SINGLE_TASK_ROWS, small)
 
 
 def union_series(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:

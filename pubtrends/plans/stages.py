@@ -43,6 +43,11 @@ class Stages:
         """Distinct department slugs of the catalogue (bounds per-department tables)."""
         return cat.catalog_department_slugs(self.catalog)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Distinct department labels of the catalogue (bounds per-label tables)."""
+        return cat.catalog_department_labels(self.catalog)
+
     @cached_property
     def linked(self) -> DataFrame:
         """Posts with catalogue attributes."""

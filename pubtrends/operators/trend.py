@@ -37,8 +37,13 @@ def loess_trend(series: DataFrame, span: float = 0.2, key: str = "series", perio
     Returns ``(series, i, period, trend)``; ``i`` is the 0-based position of
     the period in the series' calendar counted from its first point.
     """
-    cal = series.select(F.col(key).alias("series"), F.col(period).alias("period"),
-                        F.col(value).cast("double").alias("y"))
+    from pubtrends.session import cut_lineage
+
+    # The series (periods x series rows) is read three times below; storing it
+    # once in the checkpoint folder keeps the posts behind it from being
+    # aggregated three times.
+    cal = cut_lineage(series.select(F.col(key).alias("series"), F.col(period).alias("period"),
+                                    F.col(value).cast("double").alias("y")))
     pts = cal.where(F.col("y").isNotNull())
     by_series = Window.partitionBy("series").orderBy("period")
     pts = pts.select("series", "period", "y", _days(F.col("period")).alias("x"),

@@ -143,21 +143,24 @@ def post_listing(pages: DataFrame) -> DataFrame:
     return rows.select("url", "position", "post_url", "post_datetime", "post_title", "post_blurb")
 
 
-def blog_page_counts(pages: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+def blog_page_counts(pages: DataFrame, config: SiteConfig = DEFAULT,
+                     directory: DataFrame | None = None) -> DataFrame:
     """Page counts of every blog to crawl, materialised in the checkpoint folder.
 
     The blog list and the counts (one row per blog) feed several joins and
     size checks, which then read them instead of parsing the directory,
-    archive and home pages again.
+    archive and home pages again.  ``directory`` may pass rows already
+    extracted from the directory pages.
     """
     from pubtrends.session import cut_lineage
 
-    directory = crawl_blog_directory(pages, config)
+    if directory is None:
+        directory = crawl_blog_directory(pages, config)
     blogs = cut_lineage(crawl_blogs(directory, crawl_discontinued_urls(pages, directory, config)))
     return cut_lineage(page_count(blogs, pages, config))
 
 
-def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT):
+def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, directory: DataFrame | None = None):
     """Raw post entries of every live or discontinued blog, and the page counts.
 
     Returns ``(entries, counts)``: entries carry ``blog_key`` (the home
@@ -165,7 +168,7 @@ def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT):
 
     The blog list and page counts come from :func:`blog_page_counts`.
     """
-    counts = blog_page_counts(pages, config)
+    counts = blog_page_counts(pages, config, directory)
     frontier = broadcast_if_small(page_frontier(counts).withColumnRenamed("url", "_page_url"),
                                   config.broadcast_rows)
     listed = post_listing(pages)

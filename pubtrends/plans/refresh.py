@@ -106,7 +106,7 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
     directory = put("crawl", "blogs_raw", crawl.crawl_blog_directory(pages, config))
     gone = crawl.crawl_discontinued_urls(pages, directory, config)
     put("crawl", "discontinued_blogs", crawl.discontinued_blog_meta(pages, gone, config))
-    entries, counts = crawl.crawl_post_listings(pages, config)
+    entries, counts = crawl.crawl_post_listings(pages, config, directory)
     put("crawl", "bad_pagers", counts.where(F.col("bad_pager")))
     shard_root = os.path.join(out, "crawl", "shards")
     shards.write_shards(counted(entries, "crawl", "shards", shard_root), shard_root)

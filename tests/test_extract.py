@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import html as htmllib
+import re
+
+import pytest
 
 from pubtrends.operators.extract import html_select_all, html_select_first
 from pubtrends.operators.htmldom import parse, select, value_of
@@ -173,3 +176,21 @@ def test_crawl_round_trip_from_rendered_site(spark):
     assert got == sorted(expected)
     assert {r.blog_url: r.n_pages for r in counts.collect()} == {
         H.format(b): (n + 4) // 5 for b, n in blogs.items()}
+
+
+def _without_scripts(html: str) -> str:
+    return re.sub(r"(?is)<script\b.*?</script>", "", html)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extraction_counts_match_a_regex_count_on_stored_pages(spark, folder):
+    from tests.conftest import data_dir
+
+    pages = spark.read.parquet(f"{data_dir(folder)}/crawl_pages.parquet")
+    rows = pages.where("status = 200 and html is not null").select("url", "html").collect()
+    listing = [r for r in rows if re.search(r"/page/[0-9]+\Z", r.url)]
+    want_entries = sum(len(re.findall(r"""class="[^"]*\bhentry\b""", _without_scripts(r.html))) for r in listing)
+    assert crawl.post_listing(pages).count() == want_entries
+    directory = [r for r in rows if r.url.startswith("https://www.blog.example.org/all-blogs/")]
+    want_items = sum(len(re.findall(r"<[a-z]+[^>]*\sdata-blog-item[\s>=]", _without_scripts(r.html))) for r in directory)
+    assert crawl.crawl_blog_directory(pages).count() == want_items

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections import OrderedDict
 
@@ -14,14 +15,19 @@ _LOCK = threading.Lock()
 
 
 def _check_key(df: DataFrame, max_rows: int):
-    """The side's plan and input files; None when they cannot be told (then no reuse).
+    """The side's canonical plan (as a SHA-256) and input files; None when they
+    cannot be told (then no reuse).
 
     Spark writes new file names on every overwrite or append, so a changed
     input gives a new key and is counted again.
     """
     try:
         files = tuple(sorted(df.inputFiles()))
-        plan = df.semanticHash()
+        text = df._jdf.queryExecution().analyzed().canonicalized().toString()
+        shape = hashlib.sha256(text.encode("utf-8")).hexdigest()
+        # The text omits in-memory rows and checkpoint identity; the semantic
+        # hash covers those, the text guards the 32-bit hash against collisions.
+        plan = (shape, df.semanticHash())
         app = df.sparkSession.sparkContext.applicationId
     except Exception:
         return None

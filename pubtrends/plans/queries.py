@@ -173,15 +173,28 @@ def export_blogs_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_blog_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write post entries as per-blog shards, rerun the write, and scan the shards.
+    """Write post entries as per-blog shards in batches, rerun one, and scan the shards.
 
-    The second write stands for a rerun after a stop: it replaces the same
-    shards, so the scan still holds every entry exactly once.
+    Batch one holds every entry of the blogs listed in the live directory,
+    batch two every entry of all other blogs; batch one is then written
+    again, as after a stop.  Each write replaces exactly its blogs' shards,
+    so the scan still holds every entry exactly once.
     """
-    entries = Tables(spark, folder).post_entries
+    from pubtrends.functions import site_slug
+    from pubtrends.operators.sizing import broadcast_if_small
+
+    t = Tables(spark, folder)
+    entries = t.post_entries
+    live_keys = (
+        t.directory_entries.select(site_slug("blog_url").alias("blog_key"))
+        .where(F.col("blog_key").isNotNull()).distinct()
+    )
+    live_keys = broadcast_if_small(live_keys, DEFAULT.broadcast_rows)
+    live = entries.join(live_keys, "blog_key", "left_semi")
+    others = entries.join(live_keys, "blog_key", "left_anti")
     root = os.path.join(run_folder(spark, "shards"), "posts")
-    shards.write_shards(entries, root)
-    shards.write_shards(entries, root)
+    for batch in (live, others, live):
+        shards.write_shards(batch, root)
     return shards.shard_scan(spark, root)
 
 

@@ -301,6 +301,12 @@ def monthly_department_panel(spark, folder):
     return rep.monthly_department_panel(s.pairs, s.posts, s.config)
 
 
+def weekly_department_panel(spark, folder):
+    """Weekly post-department pairs of every department, filled over the calendar."""
+    s = Stages(spark, folder)
+    return rep.weekly_department_panel(s.pairs, s.posts, s.config)
+
+
 def monthly_top_blogs(spark, folder):
     """Monthly posts of the all-time top ten blogs (ties kept), filled."""
     s = Stages(spark, folder)

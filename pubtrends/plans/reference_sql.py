@@ -289,6 +289,16 @@ LEFT JOIN (
   FROM dated_pairs WHERE department IS NOT NULL GROUP BY 1, 2
 ) c ON g.month = c.month AND g.department = c.department"""
 
+WEEKLY_DEPARTMENT_PANEL = _ALL + """
+SELECT g.week, g.department, c.n
+FROM (SELECT week, department FROM weeks,
+      (SELECT DISTINCT department FROM dated_pairs WHERE department IS NOT NULL) d) g
+LEFT JOIN (
+  SELECT date_trunc('week', post_datetime + INTERVAL 1 DAY) - INTERVAL 1 DAY AS week,
+    department, count(*)::BIGINT AS n
+  FROM dated_pairs WHERE department IS NOT NULL GROUP BY 1, 2
+) c ON g.week = c.week AND g.department = c.department"""
+
 MONTHLY_TOP_BLOGS = _with(CLEAN_POSTS_CTES, CATALOG_CTES, CALENDAR_CTES) + f""",
 linked AS (
   SELECT p.post_datetime, p.blog_url, p.blog_name,
@@ -510,6 +520,7 @@ REFERENCE_SQL = {
     "weekly_focus": WEEKLY_FOCUS,
     "monthly_focus": MONTHLY_FOCUS,
     "monthly_department_panel": MONTHLY_DEPARTMENT_PANEL,
+    "weekly_department_panel": WEEKLY_DEPARTMENT_PANEL,
     "monthly_top_blogs": MONTHLY_TOP_BLOGS,
     "monthly_top_departments": MONTHLY_TOP_DEPARTMENTS,
     "annual_top_departments": ANNUAL_TOP_DEPARTMENTS,

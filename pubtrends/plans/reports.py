@@ -179,14 +179,30 @@ def monthly_focus(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAU
     return _period_counts(_focus_pairs(pairs, config), posts, "month", config)
 
 
-def monthly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Monthly pairs for every non-null department, filled over the calendar."""
+def department_panel(pairs: DataFrame, posts: DataFrame, unit: str,
+                     config: SiteConfig = DEFAULT) -> DataFrame:
+    """Pairs per period for every non-null department, filled over the calendar.
+
+    The pairs are counted to (period, department) first; the grid is the
+    distinct departments of that small table times the calendar, so its
+    size is periods x departments whatever the number of posts.
+    """
     rows = _dated(pairs).where(F.col("department").isNotNull()).select(
-        period_of("month", F.col(T), config).alias("month"), "department"
+        period_of(unit, F.col(T), config).alias(unit), "department"
     )
-    counts = count_by(rows, ["month", "department"])
+    counts = count_by(rows, [unit, "department"])
     keys = counts.select("department").distinct()
-    return fill_panel(counts, keys, calendar_column(posts, "month", T, config), "month", ["department"])
+    return fill_panel(counts, keys, calendar_column(posts, unit, T, config), unit, ["department"])
+
+
+def monthly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Monthly pairs for every non-null department, filled over the calendar."""
+    return department_panel(pairs, posts, "month", config)
+
+
+def weekly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Weekly pairs for every non-null department, filled over the calendar."""
+    return department_panel(pairs, posts, "week", config)
 
 
 def monthly_top_blogs(linked: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT,

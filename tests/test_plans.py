@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 REPORTS = [
     "weekly_posts", "weekly_focus_vs_other", "monthly_focus", "monthly_department_panel",
+    "weekly_department_panel",
     "monthly_top_blogs", "monthly_top_departments", "annual_top_departments",
     "monthly_active_departments", "posts_per_active_department", "posts_per_active_focus_blog",
     "timeline_by_name", "department_orders", "unmatched_post_blogs", "weekly_focus_vs_other_trend",

@@ -465,6 +465,13 @@ def discontinued_blog_meta(spark, folder):
     return crawl.discontinued_blog_meta(pages, discontinued)
 
 
+def crawl_reconcile(spark, folder):
+    """Listing pages whose entry count in the stored crawl differs from post_entries."""
+    from pubtrends.plans import crawl
+
+    return crawl.crawl_reconcile(_pages(spark, folder), Tables(spark, folder).post_entries)
+
+
 def crawl_post_listings(spark, folder):
     """Crawl all listing pages into per-blog shards; flags bad pagers; returns the shards' rows."""
     from pubtrends.plans import crawl

@@ -194,3 +194,30 @@ def test_extraction_counts_match_a_regex_count_on_stored_pages(spark, folder):
     directory = [r for r in rows if r.url.startswith("https://www.blog.example.org/all-blogs/")]
     want_items = sum(len(re.findall(r"<[a-z]+[^>]*\sdata-blog-item[\s>=]", _without_scripts(r.html))) for r in directory)
     assert crawl.crawl_blog_directory(pages).count() == want_items
+
+
+def test_crawl_reconcile_reports_pages_whose_counts_differ(spark):
+    """A made-up crawl of two blogs against made-up stored entries."""
+    directory = "".join(
+        f'<li data-blog-item data-blog-departments="{D.format("dept")}"><a href="{H.format(b)}">{b}</a></li>'
+        for b in ["alpha", "beta"])
+    post = ("u", "2017-03-01T10:00:00Z", "t", "b")
+    pages = [
+        ("https://www.blog.example.org/all-blogs/?p=0", FETCHED, 200, f"<ul>{directory}</ul>"),
+        (H.format("alpha"), FETCHED, 200, home("Alpha", [], "Page 4")),
+        (H.format("alpha") + "/page/1", FETCHED, 200, listing([post, post])),
+        (H.format("alpha") + "/page/2", FETCHED, 404, None),
+        (H.format("alpha") + "/page/3", FETCHED, 200, listing([])),
+        (H.format("beta"), FETCHED, 200, home("Beta", [], None)),
+        (H.format("beta") + "/page/1", FETCHED, 200, listing([post])),
+    ]
+    cols = "blog_key string, page_no int, post_url string, post_datetime string, post_title string, post_blurb string"
+    entries = spark.createDataFrame(
+        [("alpha", 1) + post] * 2          # agrees with the stored page
+        + [("alpha", 2) + post]            # page not stored
+        + [("alpha", 3) + post] * 3        # stored page is empty
+        + [("alpha", 5) + post]            # beyond the stored frontier
+        + [("gamma", 1) + post],           # blog not in the stored crawl
+        cols)
+    got = sorted(tuple(r) for r in crawl.crawl_reconcile(spark.createDataFrame(pages, SCHEMA), entries).collect())
+    assert got == [("alpha", 2, True, None, 1), ("alpha", 3, True, 0, 3), ("alpha", 5, False, None, 1)]

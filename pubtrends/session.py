@@ -28,7 +28,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only if unset."""
+    """The shared checkpoint folder; a fresh local one only when unset in local mode."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -39,6 +39,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {_CHECKPOINT_KEY} to a folder every executor can reach; "
+                "a folder on one machine would not survive a lost executor"
+            )
         configured = tempfile.mkdtemp(prefix="pubtrends-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -28,6 +28,25 @@ from pubtrends.operators import clean
 from pubtrends.schemas import POST_ENTRIES, RAW_POST_COLUMNS
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk unless the session chose a store.
+
+    The deduplication state holds one key per distinct entry ever seen;
+    the default store keeps all of it in executor memory, RocksDB keeps it
+    on local disk with only hot blocks cached, and with changelog
+    checkpointing each micro-batch uploads only the changed keys.  The
+    store of an existing checkpoint is fixed when it is created, so this
+    applies to new checkpoint folders.
+    """
+    if spark.conf.get(_STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def read_entries_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The crawl folder as a stream of raw post entries with the declared schema."""
     reader = spark.readStream.schema(POST_ENTRIES)
@@ -61,6 +80,7 @@ def cleaned_stream(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DE
 def start_clean_posts(spark: SparkSession, source: str, fixes: DataFrame, sink: str, checkpoint: str,
                       config: SiteConfig = DEFAULT, files_per_batch: int | None = None):
     """Start the cleaning stream; it appends new posts to ``sink`` and stops when caught up."""
+    use_disk_state(spark)
     posts = cleaned_stream(read_entries_stream(spark, source, files_per_batch), fixes, config)
     return (
         posts.writeStream.format("parquet")
@@ -87,6 +107,7 @@ def _upsert_months(sink: str):
 def start_monthly_posts(spark: SparkSession, source: str, fixes: DataFrame, sink: str, checkpoint: str,
                         config: SiteConfig = DEFAULT, files_per_batch: int | None = None):
     """Start the monthly-count stream; it upserts changed months into ``sink``."""
+    use_disk_state(spark)
     posts = cleaned_stream(read_entries_stream(spark, source, files_per_batch), fixes, config)
     counts = (
         posts.where(F.col("post_datetime").isNotNull())

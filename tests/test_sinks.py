@@ -104,3 +104,4 @@ def test_stream_restart_equals_batch(spark, scratch):
     assert bag(spark.read.parquet(sink)) == bag(want)
     months = want.groupBy(F.date_trunc("month", "post_datetime").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     assert bag(stream.read_monthly_posts(spark, msink)) == bag(months)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")

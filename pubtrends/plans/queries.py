@@ -526,6 +526,18 @@ def full_refresh(spark, folder):
 
 # ---- further reports ---------------------------------------------------------------
 
+def department_turnover(spark, folder):
+    """Departments whose first, and whose latest, post falls in each month."""
+    s = Stages(spark, folder)
+    return rep.department_turnover(s.pairs, s.posts, s.config)
+
+
+def blog_turnover(spark, folder):
+    """Blogs whose first, and whose latest, post falls in each month."""
+    s = Stages(spark, folder)
+    return rep.blog_turnover(s.posts, s.config)
+
+
 def blog_activity(spark, folder):
     """Posts, dates and active months per blog, with a catalogue flag."""
     s = Stages(spark, folder)

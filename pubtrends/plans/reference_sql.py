@@ -392,6 +392,20 @@ SELECT p.blog_url, count(*)::BIGINT AS n_posts, count(p.post_datetime)::BIGINT A
 FROM posts p LEFT JOIN (SELECT DISTINCT blog_url FROM catalog) c ON p.blog_url = c.blog_url
 GROUP BY p.blog_url"""
 
+_TURNOVER = """,
+spans AS (
+  SELECT {key}, min(post_datetime) AS first_post, max(post_datetime) AS last_post
+  FROM {rows} WHERE post_datetime IS NOT NULL AND {key} IS NOT NULL GROUP BY {key}
+),
+firsts AS (SELECT date_trunc('month', first_post) AS month, count(*)::BIGINT AS n FROM spans GROUP BY 1),
+lasts AS (SELECT date_trunc('month', last_post) AS month, count(*)::BIGINT AS n FROM spans GROUP BY 1)
+SELECT m.month, f.n AS n_first, l.n AS n_last
+FROM months m LEFT JOIN firsts f ON f.month = m.month LEFT JOIN lasts l ON l.month = m.month"""
+
+DEPARTMENT_TURNOVER = _ALL + _TURNOVER.format(key="department", rows="pairs")
+
+BLOG_TURNOVER = _POSTS_CAL + _TURNOVER.format(key="blog_url", rows="posts")
+
 POSTS_BY_DEPARTMENT_SLUG = _ALL + """
 SELECT department, count(*)::BIGINT AS n FROM pairs GROUP BY department"""
 
@@ -477,6 +491,8 @@ REFERENCE_SQL = {
     "nest_departments": NEST_DEPARTMENTS,
     "group_count": GROUP_COUNT,
     "blog_activity": BLOG_ACTIVITY,
+    "department_turnover": DEPARTMENT_TURNOVER,
+    "blog_turnover": BLOG_TURNOVER,
     "posts_by_department_slug": POSTS_BY_DEPARTMENT_SLUG,
     "blogs_by_department_slug": BLOGS_BY_DEPARTMENT_SLUG,
     "stream_clean_posts": STREAM_CLEAN_POSTS,

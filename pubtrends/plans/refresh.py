@@ -57,6 +57,8 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
         "monthly_focus": lambda: rep.monthly_focus(pairs, posts, config),
         "monthly_department_panel": lambda: rep.monthly_department_panel(pairs, posts, config),
         "weekly_department_panel": lambda: rep.weekly_department_panel(pairs, posts, config),
+        "department_turnover": lambda: rep.department_turnover(pairs, posts, config),
+        "blog_turnover": lambda: rep.blog_turnover(posts, config),
         "monthly_top_blogs": lambda: rep.monthly_top_blogs(linked, posts, config),
         "monthly_top_departments": lambda: rep.monthly_top_departments(pairs, posts, config),
         "annual_top_departments": lambda: rep.annual_top_departments(pairs, config, depts),

@@ -379,6 +379,40 @@ def blog_activity(posts: DataFrame, catalog: DataFrame, config: SiteConfig = DEF
                          F.coalesce(F.col("_listed"), F.lit(False)).alias("in_catalogue"))
 
 
+def _turnover(rows: DataFrame, key: str, posts: DataFrame, config: SiteConfig) -> DataFrame:
+    """Per calendar month: keys whose first dated row falls in it and keys whose last does.
+
+    Rows are reduced to one (first, last) per non-null key with map-side
+    partial aggregation, so a key holding a large share of the rows costs
+    one partial result per task; the monthly counts come from that table.
+    A month without any first or last is null in that measure.
+    """
+    spans = _dated(rows).where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(T).alias("_first"), F.max(T).alias("_last")
+    )
+    events = spans.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("is_first"), floor_month(F.col("_first")).alias("month")),
+        F.struct(F.lit(False).alias("is_first"), floor_month(F.col("_last")).alias("month")),
+    )).alias("_e")).select("_e.month", "_e.is_first")
+    counts = events.groupBy("month").agg(
+        F.nullif(F.count_if(F.col("is_first")), F.lit(0)).cast("long").alias("n_first"),
+        F.nullif(F.count_if(~F.col("is_first")), F.lit(0)).cast("long").alias("n_last"),
+    )
+    return fill_series(counts, calendar(posts, "month", "month", T, config), "month")
+
+
+def department_turnover(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Per month: departments whose first post falls in it (``n_first``) and
+    departments whose latest post does (``n_last``), over the calendar."""
+    return _turnover(pairs, "department", posts, config)
+
+
+def blog_turnover(posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Per month: blog URLs whose first post falls in it (``n_first``) and blog
+    URLs whose latest post does (``n_last``), over the calendar."""
+    return _turnover(posts, "blog_url", posts, config)
+
+
 def posts_by_department_slug(pairs: DataFrame) -> DataFrame:
     """Post-department pairs per department slug (null a group)."""
     return count_by(pairs, ["department"])

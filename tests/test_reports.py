@@ -104,6 +104,16 @@ def test_monthly_series(stages):
     assert [ppfb[m] for m in months] == [(3, 2, 1.5), (None, None, None), (1, 1, 1.0)]
 
 
+def test_turnover_counts_first_and_last_months(stages):
+    posts, pairs = stages["posts"], stages["pairs"]
+    months = [T(2018, 1, 1), T(2018, 2, 1), T(2018, 3, 1)]
+    depts = by_period(rep.department_turnover(pairs, posts, CFG))
+    # digital and cabinet both start in January and end on 31 March; the null department is left out.
+    assert [depts[m] for m in months] == [(2, None), (None, None), (None, 2)]
+    blogs = by_period(rep.blog_turnover(posts, CFG))
+    assert [blogs[m] for m in months] == [(3, 2), (None, None), (3, 4)]
+
+
 def test_focus_vs_other_counts_shared_posts_on_both_sides(stages):
     got = rep.weekly_focus_vs_other(stages["pairs"], stages["posts"], CFG).collect()
     assert len(got) == 26

@@ -192,39 +192,36 @@ def discontinued_blog_meta(pages: DataFrame, discontinued: DataFrame, config: Si
                        split.alias("blog_departments"), "department_names")
 
 
-def _rows_per_page(rows: DataFrame) -> DataFrame:
-    """Entry rows per (blog_key, page_no), repeats included (partial aggregation first)."""
-    return rows.groupBy("blog_key", "page_no").agg(F.count(F.lit(1)).alias("n"))
-
-
 def crawl_reconcile(pages: DataFrame, entries: DataFrame, config: SiteConfig = DEFAULT,
                     directory: DataFrame | None = None) -> DataFrame:
     """Listing pages whose entry count differs between the stored crawl and ``entries``.
 
-    Both sides are counted per (blog_key, page_no) before anything is
-    joined, so the join is of two page-grain tables.  Only blogs present on
-    both sides are compared.  ``in_frontier`` tells whether the stored crawl
-    lists the page; ``n_crawl`` is the number of entries on the stored page,
-    null when the page is not stored; ``n_entries`` is the number of rows of
-    ``entries``, repeats included, 0 when none.  A page is reported when a
-    stored count differs from ``n_entries``, or when it is not stored but
-    ``entries`` has rows for it.
+    The stored side is one parse of each frontier listing page that counts
+    its entries (a stored page without entries counts 0, a page not stored
+    has no count); ``entries`` is counted per (blog_key, page_no) with
+    map-side partial aggregation.  Only these page-grain tables are joined,
+    and only blogs present on both sides are compared.  ``in_frontier``
+    tells whether the stored crawl lists the page; ``n_crawl`` is null when
+    the page is not stored; ``n_entries`` counts rows of ``entries``,
+    repeats included, 0 when none.  A page is reported when a stored count
+    differs from ``n_entries``, or when it is not stored but ``entries`` has
+    rows for it.
     """
-    crawled, counts = crawl_post_listings(pages, config, directory)
+    counts = blog_page_counts(pages, config, directory)
     frontier = page_frontier(counts).select(
         site_slug("blog_url").alias("blog_key"), F.col("page_no").cast("int").alias("page_no"), "url"
     )
     frontier = broadcast_if_small(frontier, config.broadcast_rows)
-    stored = ok_pages(pages).select(F.col("url").alias("_stored")).join(
-        frontier.select(F.col("url").alias("_stored")), "_stored", "left_semi"
-    ).distinct()
-    listed = frontier.join(stored, frontier["url"] == stored["_stored"], "left").groupBy(
-        "blog_key", "page_no"
-    ).agg(F.max(F.col("_stored").isNotNull()).alias("_found"))
-    crawl_side = listed.join(_rows_per_page(crawled), ["blog_key", "page_no"], "left").select(
-        "blog_key", "page_no", F.when(F.col("_found"), F.coalesce(F.col("n"), F.lit(0))).alias("n_crawl")
+    listings = ok_pages(pages).where(F.col("url").rlike(LISTING_URL)).select("url", "html").join(
+        frontier.select("url"), "url", "left_semi"
+    )
+    items = page_fields(listings, [Field("_items", ".hentry", "class", many=True)]).select(
+        F.col("url").alias("_stored"), F.size("_items").cast("long").alias("_n")
     )
-    entry_side = _rows_per_page(entries.select("blog_key", "page_no")).withColumnRenamed("n", "n_entries")
+    crawl_side = frontier.join(items, frontier["url"] == items["_stored"], "left").groupBy(
+        "blog_key", "page_no"
+    ).agg(F.sum("_n").alias("n_crawl"))
+    entry_side = entries.groupBy("blog_key", "page_no").agg(F.count(F.lit(1)).alias("n_entries"))
     crawl_keys = broadcast_if_small(frontier.select("blog_key").distinct(), config.broadcast_rows)
     entry_side = entry_side.join(crawl_keys, "blog_key", "left_semi")
     entry_keys = entry_side.select("blog_key").distinct()

@@ -34,6 +34,7 @@ CASES = {
     "group_first_seen": lambda s: rep.group_first_seen(s.pairs, s.config),
     "top_blog_posts": lambda s: rep.top_blog_posts(s.linked, s.config),
     "blog_activity": lambda s: rep.blog_activity(s.posts, s.catalog, s.config),
+    "department_turnover": lambda s: rep.department_turnover(s.pairs, s.posts, s.config),
 }
 
 

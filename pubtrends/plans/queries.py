@@ -295,6 +295,12 @@ def monthly_focus(spark, folder):
     return rep.monthly_focus(s.pairs, s.posts, s.config)
 
 
+def monthly_focus_share(spark, folder):
+    """Monthly focus pairs, all pairs with a department, and the focus share."""
+    s = Stages(spark, folder)
+    return rep.monthly_focus_share(s.pairs, s.posts, s.config)
+
+
 def monthly_department_panel(spark, folder):
     """Monthly post-department pairs of every department, filled over the calendar."""
     s = Stages(spark, folder)

@@ -289,6 +289,15 @@ LEFT JOIN (
   FROM dated_pairs WHERE department IS NOT NULL GROUP BY 1, 2
 ) c ON g.month = c.month AND g.department = c.department"""
 
+MONTHLY_FOCUS_SHARE = _ALL + f"""
+SELECT m.month, nullif(c.n_focus, 0)::BIGINT AS n_focus, c.n_all::BIGINT AS n_all,
+  c.n_focus / c.n_all AS focus_share
+FROM months m LEFT JOIN (
+  SELECT date_trunc('month', post_datetime) AS month,
+    count(*) FILTER (WHERE department = '{FOCUS}') AS n_focus, count(*) AS n_all
+  FROM dated_pairs WHERE department IS NOT NULL GROUP BY 1
+) c ON c.month = m.month"""
+
 WEEKLY_DEPARTMENT_PANEL = _ALL + """
 SELECT g.week, g.department, c.n
 FROM (SELECT week, department FROM weeks,
@@ -537,6 +546,7 @@ REFERENCE_SQL = {
     "monthly_focus": MONTHLY_FOCUS,
     "monthly_department_panel": MONTHLY_DEPARTMENT_PANEL,
     "weekly_department_panel": WEEKLY_DEPARTMENT_PANEL,
+    "monthly_focus_share": MONTHLY_FOCUS_SHARE,
     "monthly_top_blogs": MONTHLY_TOP_BLOGS,
     "monthly_top_departments": MONTHLY_TOP_DEPARTMENTS,
     "annual_top_departments": ANNUAL_TOP_DEPARTMENTS,

@@ -55,6 +55,7 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
         "weekly_focus": lambda: rep.weekly_focus(pairs, posts, config),
         "monthly_posts": lambda: rep.monthly_posts(posts, config),
         "monthly_focus": lambda: rep.monthly_focus(pairs, posts, config),
+        "monthly_focus_share": lambda: rep.monthly_focus_share(pairs, posts, config),
         "monthly_department_panel": lambda: rep.monthly_department_panel(pairs, posts, config),
         "weekly_department_panel": lambda: rep.weekly_department_panel(pairs, posts, config),
         "department_turnover": lambda: rep.department_turnover(pairs, posts, config),

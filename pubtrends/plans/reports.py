@@ -165,6 +165,28 @@ def weekly_focus_vs_other(pairs: DataFrame, posts: DataFrame, config: SiteConfig
     return fill_panel(counts, flags, calendar_column(posts, "week", T, config), "week", ["is_focus"])
 
 
+def monthly_focus_share(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Per calendar month: focus pairs, all pairs with a department, and the focus share.
+
+    One aggregation of the pairs to months (map-side partial counts), then
+    the calendar fill.  Months without pairs are null in all three columns;
+    a month with pairs but none of the focus has ``n_focus`` null and share 0.
+    """
+    rows = _dated(pairs).where(F.col("department").isNotNull()).select(
+        period_of("month", F.col(T), config).alias("month"),
+        (F.col("department") == F.lit(config.focus)).alias("_is_focus"),
+    )
+    counts = rows.groupBy("month").agg(
+        F.count_if(F.col("_is_focus")).alias("_focus"), F.count(F.lit(1)).alias("n_all")
+    ).select(
+        "month",
+        F.nullif(F.col("_focus"), F.lit(0)).cast("long").alias("n_focus"),
+        F.col("n_all").cast("long").alias("n_all"),
+        (F.col("_focus") / F.col("n_all")).alias("focus_share"),
+    )
+    return fill_series(counts, calendar(posts, "month", "month", T, config), "month")
+
+
 def _focus_pairs(pairs: DataFrame, config: SiteConfig) -> DataFrame:
     return pairs.where(F.col("department") == F.lit(config.focus))
 

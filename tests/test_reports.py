@@ -104,6 +104,12 @@ def test_monthly_series(stages):
     assert [ppfb[m] for m in months] == [(3, 2, 1.5), (None, None, None), (1, 1, 1.0)]
 
 
+def test_focus_share_leaves_out_the_null_department(stages):
+    months = [T(2018, 1, 1), T(2018, 2, 1), T(2018, 3, 1)]
+    got = by_period(rep.monthly_focus_share(stages["pairs"], stages["posts"], CFG))
+    assert [got[m] for m in months] == [(3, 5, 0.6), (None, None, None), (1, 2, 0.5)]
+
+
 def test_turnover_counts_first_and_last_months(stages):
     posts, pairs = stages["posts"], stages["pairs"]
     months = [T(2018, 1, 1), T(2018, 2, 1), T(2018, 3, 1)]

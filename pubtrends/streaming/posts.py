@@ -9,9 +9,10 @@ they can run on a schedule or continuously.
 * :func:`start_clean_posts` deduplicates raw entries across all batches with
   streaming state keyed by a SHA-256 of the four raw text columns (no
   watermark: a repeat can come at any time, so the state keeps one small
-  key per distinct entry, spread over the executors), cleans them as the
-  batch job does, joins the static corrections table, and appends new posts
-  to a Parquet table.
+  key per distinct entry, spread over the executors), after dropping
+  repeats inside each input partition so that many copies of one entry do
+  not all reach one task; it cleans them as the batch job does, joins the
+  static corrections table, and appends new posts to a Parquet table.
 * :func:`start_monthly_posts` counts dated cleaned posts per month and upserts
   the changed months into a table partitioned by month: each micro-batch
   rewrites only the months whose counts changed, so a late entry updates its
@@ -65,9 +66,37 @@ def entry_key(columns=RAW_POST_COLUMNS):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
+def _first_copies(batches):
+    """Keep the first row of each entry key within one input partition."""
+    import pyarrow as pa
+
+    seen = set()
+    for batch in batches:
+        keep = []
+        for key in batch.column("_entry_key").to_pylist():
+            keep.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
+def drop_local_copies(keyed: DataFrame) -> DataFrame:
+    """Drop repeats of an entry key inside each input partition, before any shuffle.
+
+    The stateful deduplication of a stream shuffles every row to the task
+    that owns its key and has no partial step, so copies of one entry would
+    all land on one task.  This stateless step keeps at most one copy per
+    input partition, as the partial aggregate of a batch ``distinct`` does;
+    its memory is one key per distinct entry of the partition.
+    """
+    from pubtrends.session import ship_package
+
+    ship_package(keyed.sparkSession)
+    return keyed.mapInArrow(_first_copies, keyed.schema)
+
+
 def cleaned_stream(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Distinct (across the whole stream), cleaned and corrected posts."""
-    keyed = entries.select(*RAW_POST_COLUMNS).withColumn("_entry_key", entry_key())
+    keyed = drop_local_copies(entries.select(*RAW_POST_COLUMNS).withColumn("_entry_key", entry_key()))
     distinct = keyed.dropDuplicates(["_entry_key"]).drop("_entry_key")
     kept = clean.with_blog_keys(distinct.where(clean.reject_reason("post_url", config).isNull()), config)
     unfixed = kept.select(

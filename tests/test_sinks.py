@@ -105,3 +105,15 @@ def test_stream_restart_equals_batch(spark, scratch):
     months = want.groupBy(F.date_trunc("month", "post_datetime").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     assert bag(stream.read_monthly_posts(spark, msink)) == bag(months)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
+def test_local_copy_dropping_keeps_one_row_per_key_and_partition(spark):
+    # Made-up entries: one entry repeated many times, as after a crawler loop.
+    rows = [("k-hot", i % 3) for i in range(3000)] + [("k-a", 0), ("k-b", 1), ("k-a", 2)]
+    keyed = spark.createDataFrame(rows, "_entry_key string, part int").repartition(4, "part")
+    got = stream.drop_local_copies(keyed).collect()
+    per_key = {}
+    for r in got:
+        per_key[r["_entry_key"]] = per_key.get(r["_entry_key"], 0) + 1
+    assert per_key["k-hot"] <= 3 and per_key["k-a"] in (1, 2) and per_key["k-b"] == 1
+    assert {r["_entry_key"] for r in got} == {"k-hot", "k-a", "k-b"}

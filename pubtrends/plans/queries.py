@@ -22,7 +22,7 @@ from pubtrends.operators import clean
 
 from pubtrends.plans import reports as rep
 from pubtrends.plans.stages import Stages
-from pubtrends.session import cut_lineage, run_folder
+from pubtrends.session import run_folder
 from pubtrends.sources import shards, tsv
 from pubtrends.sources.snapshot import table_snapshot as snapshot_stage, write_snapshot
 from pubtrends.sources.tables import Tables
@@ -38,9 +38,13 @@ def dedup_listing_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_bad_urls(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Distinct raw entries with a reject reason; rejected rows go to a quarantine folder."""
+    """Distinct raw entries with a reject reason; rejected rows go to a quarantine folder.
+
+    The reason depends on the URL alone, a key of the deduplication, so the
+    quarantine write filters before the distinct and shuffles only rejected
+    rows; the full deduplication runs once, in the caller's action.
+    """
     flagged = clean.flag_bad_urls(clean.dedup_listing_entries(Tables(spark, folder).post_entries), config)
-    flagged = cut_lineage(flagged)
     quarantine = os.path.join(run_folder(spark, "quarantine"), "rejected_entries")
     write_snapshot(flagged.where(F.col("reason").isNotNull()), quarantine)
     return flagged
@@ -75,9 +79,14 @@ def apply_time_fixes(spark: SparkSession, folder: str, config: SiteConfig = DEFA
 
 
 def clean_posts(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Cleaned posts; writes the snapshot and logs how many entries were rejected."""
+    """Cleaned posts; writes the snapshot and logs how many entries were rejected.
+
+    Counting the rejects filters before the distinct (the reason depends on
+    the URL alone), so it shuffles only rejected rows; the deduplication of
+    all entries runs once, in the snapshot write.
+    """
     t = Tables(spark, folder)
-    flagged = cut_lineage(clean.flag_bad_urls(clean.dedup_listing_entries(t.post_entries), config))
+    flagged = clean.flag_bad_urls(clean.dedup_listing_entries(t.post_entries), config)
     rejected = flagged.where(F.col("reason").isNotNull()).count()
     log.info("clean_posts: %d distinct entries rejected for their URL", rejected)
     kept = clean.with_blog_keys(flagged.where(F.col("reason").isNull()), config).select(

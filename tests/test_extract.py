@@ -221,3 +221,31 @@ def test_crawl_reconcile_reports_pages_whose_counts_differ(spark):
         cols)
     got = sorted(tuple(r) for r in crawl.crawl_reconcile(spark.createDataFrame(pages, SCHEMA), entries).collect())
     assert got == [("alpha", 2, True, None, 1), ("alpha", 3, True, 0, 3), ("alpha", 5, False, None, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_reconcile_matches_a_brute_force_count(spark, folder):
+    from collections import Counter
+
+    from tests.conftest import data_dir
+
+    pages = spark.read.parquet(f"{data_dir(folder)}/crawl_pages.parquet")
+    entries = spark.read.parquet(f"{data_dir(folder)}/post_entries.parquet")
+    frontier = crawl.page_frontier(crawl.blog_page_counts(pages)).collect()
+    stored = {r.url: r.html for r in pages.where("status = 200 and html is not null").select("url", "html").collect()}
+    crawl_counts, in_frontier = {}, set()
+    for r in frontier:
+        key = (re.match(r"https?://([-a-zA-Z0-9]+)", r.blog_url).group(1), int(r.page_no))
+        in_frontier.add(key)
+        if r.url in stored:
+            n = len(re.findall(r"""class="[^"]*\bhentry\b""", _without_scripts(stored[r.url])))
+            crawl_counts[key] = crawl_counts.get(key, 0) + n
+    entry_counts = Counter((r.blog_key, r.page_no) for r in entries.select("blog_key", "page_no").collect())
+    both_blogs = {k for k, _ in in_frontier} & {k for k, _ in entry_counts}
+    want = set()
+    for key in {k for k in in_frontier | set(entry_counts) if k[0] in both_blogs}:
+        n_crawl, n_entries = crawl_counts.get(key), entry_counts.get(key, 0)
+        if (n_crawl is None and n_entries > 0) or (n_crawl is not None and n_crawl != n_entries):
+            want.add(key + (key in in_frontier, n_crawl, n_entries))
+    got = {tuple(r) for r in crawl.crawl_reconcile(pages, entries).collect()}
+    assert want and got == want

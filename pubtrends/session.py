@@ -9,6 +9,7 @@ has none, as in local runs and tests.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -73,20 +74,29 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
-    The extraction jobs run library code inside tasks; the package is zipped
-    and added with ``addPyFile``, which is what ``--py-files`` does at submit.
+    The extraction jobs run library code inside tasks.  The package is
+    zipped in memory, written to the shared checkpoint folder through
+    Hadoop's file system API and added with ``addPyFile``, which is what
+    ``--py-files`` does at submit.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="pubtrends-pyfiles-"), "pubtrends.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = os.path.join(run_folder(spark, "pyfiles"), "pubtrends.zip")
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)

@@ -117,3 +117,18 @@ def test_local_copy_dropping_keeps_one_row_per_key_and_partition(spark):
         per_key[r["_entry_key"]] = per_key.get(r["_entry_key"], 0) + 1
     assert per_key["k-hot"] <= 3 and per_key["k-a"] in (1, 2) and per_key["k-b"] == 1
     assert {r["_entry_key"] for r in got} == {"k-hot", "k-a", "k-b"}
+
+
+def test_worker_package_is_written_under_the_checkpoint_folder(spark):
+    import glob
+    import zipfile
+
+    from pubtrends.session import checkpoint_dir, ship_package
+
+    ship_package(spark)
+    root = checkpoint_dir(spark)
+    root = root[len("file:"):] if root.startswith("file:") else root
+    zips = glob.glob(os.path.join(root, "pubtrends-runs", "pyfiles-*", "pubtrends.zip"))
+    assert zips
+    with zipfile.ZipFile(zips[0]) as zf:
+        assert "pubtrends/__init__.py" in zf.namelist()

@@ -304,6 +304,18 @@ def monthly_focus(spark, folder):
     return rep.monthly_focus(s.pairs, s.posts, s.config)
 
 
+def weekly_active_departments(spark, folder):
+    """Departments with at least one post per week, filled over the calendar."""
+    s = Stages(spark, folder)
+    return rep.weekly_active_departments(s.pairs, s.posts, s.config)
+
+
+def weekly_active_blogs(spark, folder):
+    """Blogs with at least one post per week, filled over the calendar."""
+    s = Stages(spark, folder)
+    return rep.weekly_active_blogs(s.posts, s.config)
+
+
 def monthly_focus_share(spark, folder):
     """Monthly focus pairs, all pairs with a department, and the focus share."""
     s = Stages(spark, folder)

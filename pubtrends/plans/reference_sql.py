@@ -355,16 +355,22 @@ WHERE year(d.post_datetime) <= {LAST_YEAR}
 GROUP BY 1, 2, 3"""
 
 
+_PERIOD_OF = {
+    "month": "date_trunc('month', post_datetime)",
+    "week": "date_trunc('week', post_datetime + INTERVAL 1 DAY) - INTERVAL 1 DAY",
+}
+
+
 def _activity(source: str, key: str, n_events: str, n_keys: str, ratio: str | None, head: str,
-              where: str = "") -> str:
+              where: str = "", unit: str = "month") -> str:
     ratio_col = f", c.{n_events}::DOUBLE / c.{n_keys} AS {ratio}" if ratio else ""
     return head + f"""
-SELECT m.month, c.{n_events}, c.{n_keys}{ratio_col} FROM months m LEFT JOIN (
-  SELECT month, sum(k)::BIGINT AS {n_events}, count(*)::BIGINT AS {n_keys} FROM (
-    SELECT date_trunc('month', post_datetime) AS month, {key}, count(*) AS k
+SELECT m.{unit}, c.{n_events}, c.{n_keys}{ratio_col} FROM {unit}s m LEFT JOIN (
+  SELECT {unit}, sum(k)::BIGINT AS {n_events}, count(*)::BIGINT AS {n_keys} FROM (
+    SELECT {_PERIOD_OF[unit]} AS {unit}, {key}, count(*) AS k
     FROM {source} WHERE post_datetime IS NOT NULL {where} GROUP BY 1, 2)
-  GROUP BY month
-) c USING (month)"""
+  GROUP BY {unit}
+) c USING ({unit})"""
 
 
 def _only(sql: str, cols: str) -> str:
@@ -378,6 +384,10 @@ MONTHLY_ACTIVE_DEPARTMENTS = _only(
     _activity("dated_pairs", "department", "e", "n", None, _ALL), "month, n")
 MONTHLY_ACTIVE_BLOGS = _only(
     _activity("posts", "blog_url", "e", "n", None, _POSTS_CAL), "month, n")
+WEEKLY_ACTIVE_DEPARTMENTS = _only(
+    _activity("dated_pairs", "department", "e", "n", None, _ALL, unit="week"), "week, n")
+WEEKLY_ACTIVE_BLOGS = _only(
+    _activity("posts", "blog_url", "e", "n", None, _POSTS_CAL, unit="week"), "week, n")
 POSTS_PER_ACTIVE_DEPARTMENT = _activity(
     "dated_pairs", "department", "n_posts", "n_departments", "n_posts_per_active_department", _ALL)
 POSTS_PER_ACTIVE_BLOG = _activity(
@@ -546,6 +556,8 @@ REFERENCE_SQL = {
     "monthly_focus": MONTHLY_FOCUS,
     "monthly_department_panel": MONTHLY_DEPARTMENT_PANEL,
     "weekly_department_panel": WEEKLY_DEPARTMENT_PANEL,
+    "weekly_active_departments": WEEKLY_ACTIVE_DEPARTMENTS,
+    "weekly_active_blogs": WEEKLY_ACTIVE_BLOGS,
     "monthly_focus_share": MONTHLY_FOCUS_SHARE,
     "monthly_top_blogs": MONTHLY_TOP_BLOGS,
     "monthly_top_departments": MONTHLY_TOP_DEPARTMENTS,

@@ -65,6 +65,8 @@ def _reports(posts: DataFrame, catalog: DataFrame, pairs: DataFrame, config: Sit
         "annual_top_departments": lambda: rep.annual_top_departments(pairs, config, depts),
         "monthly_active_departments": lambda: rep.monthly_active_departments(pairs, posts, config),
         "monthly_active_blogs": lambda: rep.monthly_active_blogs(posts, config),
+        "weekly_active_departments": lambda: rep.weekly_active_departments(pairs, posts, config),
+        "weekly_active_blogs": lambda: rep.weekly_active_blogs(posts, config),
         "posts_per_active_department": lambda: rep.posts_per_active_department(pairs, posts, config),
         "posts_per_active_blog": lambda: rep.posts_per_active_blog(posts, config),
         "monthly_active_focus_blogs": lambda: rep.monthly_active_focus_blogs(focused, posts, config),

@@ -291,10 +291,10 @@ def annual_top_departments(pairs: DataFrame, config: SiteConfig = DEFAULT,
 # ---- activity ---------------------------------------------------------------------
 
 def _activity(rows: DataFrame, posts: DataFrame, key: str, n_events: str, n_keys: str,
-              config: SiteConfig) -> DataFrame:
-    dated = _dated(rows).select(period_of("month", F.col(T), config).alias("month"), key)
-    stats = activity(dated, "month", key, n_events, n_keys)
-    return fill_series(stats, calendar(posts, "month", "month", T, config), "month")
+              config: SiteConfig, unit: str = "month") -> DataFrame:
+    dated = _dated(rows).select(period_of(unit, F.col(T), config).alias(unit), key)
+    stats = activity(dated, unit, key, n_events, n_keys)
+    return fill_series(stats, calendar(posts, unit, unit, T, config), unit)
 
 
 def monthly_active_departments(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -308,6 +308,16 @@ def monthly_active_blogs(posts: DataFrame, config: SiteConfig = DEFAULT) -> Data
     return _activity(posts, posts, "blog_url", "_events", "n", config).select("month", "n")
 
 
+def weekly_active_departments(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Distinct departments (null one of them) with a dated pair, per week."""
+    return _activity(pairs, posts, "department", "_events", "n", config, "week").select("week", "n")
+
+
+def weekly_active_blogs(posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Distinct blog URLs (null one of them) with a dated post, per week."""
+    return _activity(posts, posts, "blog_url", "_events", "n", config, "week").select("week", "n")
+
+
 def _with_ratio(df: DataFrame, n_events: str, n_keys: str, ratio: str) -> DataFrame:
     return df.withColumn(ratio, F.col(n_events).cast("double") / F.col(n_keys).cast("double"))
 

@@ -17,7 +17,7 @@ REPORTS = [
     "monthly_active_departments", "posts_per_active_department", "posts_per_active_focus_blog",
     "timeline_by_name", "department_orders", "unmatched_post_blogs", "weekly_focus_vs_other_trend",
     "top_blog_posts", "calendar_grid", "group_first_seen", "union_series", "blog_activity",
-    "department_turnover", "blog_turnover", "monthly_focus_share",
+    "department_turnover", "blog_turnover", "monthly_focus_share", "weekly_active_departments",
 ]
 
 

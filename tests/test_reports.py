@@ -104,6 +104,15 @@ def test_monthly_series(stages):
     assert [ppfb[m] for m in months] == [(3, 2, 1.5), (None, None, None), (1, 1, 1.0)]
 
 
+def test_weekly_active_counts(stages):
+    posts, pairs = stages["posts"], stages["pairs"]
+    blogs = {k: v[0] for k, v in by_period(rep.weekly_active_blogs(posts, CFG), "week").items() if v[0]}
+    assert blogs == {T(2017, 12, 31): 1, T(2018, 1, 7): 2, T(2018, 1, 21): 1, T(2018, 3, 4): 3, T(2018, 3, 25): 1}
+    # The gamma blog's null department counts as one active department in its week.
+    depts = {k: v[0] for k, v in by_period(rep.weekly_active_departments(pairs, posts, CFG), "week").items() if v[0]}
+    assert depts == {T(2017, 12, 31): 1, T(2018, 1, 7): 2, T(2018, 1, 21): 2, T(2018, 3, 4): 1, T(2018, 3, 25): 2}
+
+
 def test_focus_share_leaves_out_the_null_department(stages):
     months = [T(2018, 1, 1), T(2018, 2, 1), T(2018, 3, 1)]
     got = by_period(rep.monthly_focus_share(stages["pairs"], stages["posts"], CFG))

@@ -52,3 +52,10 @@ def test_html_is_never_broadcast(spark):
         for block in plan.split("BroadcastExchange")[1:]:
             head = block.split("\n")[0:6]
             assert not any("html" in line for line in head), head
+
+
+def test_reconcile_reads_page_bodies_once(spark):
+    df = queries.crawl_reconcile(spark, data_dir("sf0.01"))
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", formatted)
+    assert sum("html:" in s for s in schemas) == 1, schemas

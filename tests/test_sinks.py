@@ -132,3 +132,14 @@ def test_worker_package_is_written_under_the_checkpoint_folder(spark):
     assert zips
     with zipfile.ZipFile(zips[0]) as zf:
         assert "pubtrends/__init__.py" in zf.namelist()
+
+
+def test_stream_drops_copies_before_the_dedup_shuffle(spark, scratch):
+    land = os.path.join(scratch, "land")
+    spark.createDataFrame(entry_rows("alpha", 2), POST_ENTRIES).write.parquet(land)
+    fixes = spark.createDataFrame([], TIME_FIXES)
+    df = stream.cleaned_stream(stream.read_entries_stream(spark, land), fixes)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    dedup = plan.index("StreamingDeduplicate")
+    shuffle = plan.index("Exchange hashpartitioning(_entry_key", dedup)
+    assert plan.index("MapInArrow", shuffle) > shuffle

@@ -59,11 +59,12 @@ def read_entries_stream(spark: SparkSession, source: str, files_per_batch: int |
 def entry_key(columns=RAW_POST_COLUMNS):
     """SHA-256 of an entry's four raw columns in JSON form (nulls and '' kept apart).
 
-    The streaming deduplication keeps this 32-byte key per entry in its
-    state instead of the full texts; the chance that two different entries
-    share a key is negligible (about 2^-128 per pair).
+    The digest is kept as 32 raw bytes, not 64 hex characters: the streaming
+    deduplication holds this key per entry in its state instead of the full
+    texts.  The chance that two different entries share a key is negligible
+    (2^-256 per pair).
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def _first_copies(batches):

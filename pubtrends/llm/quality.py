@@ -20,6 +20,8 @@ from pubtrends.llm.common import WORD_GAP, documents, let
 BUCKETS = 1 << 16
 #: The trusted model is fitted on at most so many labelled documents.
 MAX_TRUSTED = 100_000
+#: N-grams of each bucket that are assumed to be spread evenly.
+PRIOR = 30
 #: Mean log-likelihood ratio below which a document is rejected.
 THRESHOLD = -0.2
 LEAST_WORDS = 10
@@ -68,22 +70,20 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max
 
     ``trusted`` has the ``doc_id`` of trusted documents, of which at most
     ``max_trusted`` are used, chosen by hash.  Corpus counts cover every
-    document.  Counts are smoothed by one for each bucket, so with no trusted
-    document or no document at all every ratio is finite.  The result has one
-    number per bucket, whatever the size of the corpus.
+    document.  Each bucket also gets ``PRIOR`` n-grams that occur as often in
+    both, so that what is rare says little at any size of the corpus.  With no
+    trusted document every ratio is 0.  The result has one number per bucket,
+    whatever the size of the corpus.
     """
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("good", F.lit(1))), "doc_id", "left")
     grams = marked.select("good", F.explode(let(_hashes(F.col("text")), lambda h: _buckets(h, buckets))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("good").alias("good"), F.count(F.lit(1)).alias("all")).collect()
-    good, everything = [1] * buckets, [1] * buckets
-    for row in counts:
-        good[row["bucket"]] += row["good"]
-        everything[row["bucket"]] += row["all"]
-    if sum(good) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(everything) / sum(good))
-    return [math.log(g / e) + shift for g, e in zip(good, everything, strict=True)]
+    share = sum(r["good"] for r in counts) / max(1, sum(r["all"] for r in counts))
+    ratios = [0.0] * buckets
+    for row in counts if share else ():
+        ratios[row["bucket"]] = math.log((row["good"] / share + PRIOR) / (row["all"] + PRIOR))
+    return ratios
 
 
 def likelihood_ratio(hashes: Column, ratios: list[float]) -> Column:

@@ -8,8 +8,8 @@ one of their rarest pairs, so only those are posted and frequent ones are
 skipped.  Pairs that agree often enough are confirmed on the full sets.
 
 A group of thousands of near copies is never expanded into all its pairs:
-members are first linked to one member of their posting, and after that only
-members of different components are compared.
+members are first compared with neighbours that chance gives them in each
+posting, and after that only members of different components are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pubtrends.llm.common import documents, stored
 from pubtrends.llm.shingles import mixed, shingles
@@ -30,21 +30,29 @@ COORDINATES = 32
 #: fewer with a probability below 3 in 100 million.
 AGREE = 12
 PERCENT = 80
+#: Bits of a set's parity map, in which two sets differ at most as often as in members.
+PARITY_BITS = 1024
+#: Times that sets are compared with chance neighbours before what is left is compared.
+ROUNDS = 2
+#: Sets of one posting that are put in order together.
+SORTED_SETS = 50_000
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, a digest of the shingle set, and the signature (both null if it is empty)."""
+    """Per row: doc_id, n_shingles, a digest of the shingle set, its signature and parity map (all null if it is empty)."""
     ship_package(docs.sparkSession)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, minima = [], [], []
+            sizes, keys, minima, maps = [], [], [], []
             for hashes, bounds in shingles(batch.column(1), words):
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                     own = np.unique(hashes[a:b])
                     sizes.append(len(own))
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+                    odd = np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64) if len(own) else None)
                 filled = bounds[:-1][np.diff(bounds) > 0]
                 if len(filled):
                     low = [np.minimum.reduceat(mixed(hashes ^ s) >> np.uint64(32), filled) for s in _SEEDS]
@@ -54,41 +62,54 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(has * COORDINATES)), pa.int32()), pa.array(values), mask=pa.array(~has))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
-                ["doc_id", "n_shingles", "key", "signature"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists, pa.array(maps, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key", "signature", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, key binary, signature array<int>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, key binary, signature array<int>, parity array<long>")
+
+
+def distinct_sets(keyed: DataFrame) -> DataFrame:
+    """Each shingle set once, numbered, with what comparisons need: node, key, n_shingles, signature, marks, parity."""
+    sets = keyed.where("key is not null").groupBy("key").agg(F.min(F.struct("n_shingles", "signature", "parity")).alias("s")).select("key", "s.*")
+    # A byte of each coordinate is enough to compare two signatures.
+    marks = F.transform("signature", lambda x: (x.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+    return stored(sets.withColumn("marks", marks).withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """Each set (key, n_shingles, signature) under the rarest of its coordinate-value pairs.
+    """Each set's node under the rarest of its coordinate-value pairs.
 
     With all pairs in one order, rare ones first, two signatures that agree on
     ``AGREE`` coordinates share a pair among the first
     ``COORDINATES - AGREE + 1`` of each.  Pairs that only one set has lead to
     nothing and are left out after counting.
     """
-    pairs = sets.select("key", F.posexplode("signature").alias("at", "value")).select("key", F.xxhash64("at", "value").alias("pair"))
+    pairs = sets.select("node", F.posexplode("signature").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("pair"))
     shared = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    own = pairs.join(shared, "pair").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("sets", "pair"))).alias("pairs"))
+    own = pairs.join(shared, "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "pair"))).alias("pairs"))
     room = F.size("pairs") - (AGREE - 1)
-    return own.where(room > 0).select("key", F.explode(F.slice("pairs", 1, room)).alias("p")).select("key", "p.pair")
+    return own.where(room > 0).select("node", F.explode(F.slice("pairs", 1, room)).alias("p")).select("node", "p.pair", "p.sets")
 
 
 def may_link(a: str, b: str) -> Column:
-    """Sizes allow the similarity and the signatures agree on enough coordinates."""
+    """Sizes and parity maps allow the similarity and the signatures agree on enough coordinates."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    agree = F.size(F.filter(F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x == y), lambda same: same))
-    return (100 * small >= PERCENT * large) & (agree >= AGREE)
+    agree = F.size(F.filter(F.zip_with(f"{a}.marks", f"{b}.marks", lambda x, y: x == y), lambda same: same))
+    apart = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    # Similar sets differ in at most this share of their members together.
+    few = (100 + PERCENT) * apart <= (100 - PERCENT) * (small + large)
+    return (100 * small >= PERCENT * large) & (agree >= AGREE) & few
 
 
-def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, words: int) -> DataFrame:
-    """Those pairs (a, b) of set keys whose full shingle sets are similar enough."""
-    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "sets-to-compare")
+def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose full shingle sets are similar enough."""
+    nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
+    wanted = stored(nodes.join(sets.select("node", "key"), "node"), "sets-to-compare")
     # One document stands for each set.
-    chosen = stored(keyed.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "documents-to-compare")
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = keyed.select("key", "doc_id").join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = stored(chosen.select("doc_id").distinct(), "documents-to-compare")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,17 +121,18 @@ def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, words: i
                     [pa.array(keys, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own).view(np.int64)))],
                     ["key", "members"])
 
-    sets = stored(texts.mapInArrow(full, "key binary, members array<long>").dropDuplicates(["key"]), "full-sets")
-    left, right = (sets.select(F.col("key").alias(c), F.col("members").alias(f"of_{c}")) for c in "ab")
+    whole = texts.mapInArrow(full, "key binary, members array<long>").join(wanted, "key").dropDuplicates(["node"])
+    whole = stored(whole.select("node", "members"), "full-sets")
+    left, right = (whole.select(F.col("node").alias(c), F.col("members").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return candidates.join(left, "a").join(right, "b").where(
         100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest key (root) that each linked key reaches, from pairs (a, b).
+    """The smallest node (root) that each linked node reaches, from pairs (a, b).
 
-    Every round hangs each key's neighbours on its smallest neighbour, first
+    Every round hangs each node's neighbours on its smallest neighbour, first
     the larger ones, then the smaller ones, until nothing changes; the number
     of rounds grows with the logarithm of a chain's length.
     """
@@ -124,10 +146,41 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(smaller.select("e.*").where("a != b").distinct(), "links")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("key"), F.col("b").alias("root"))
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
 
 
+def _placed(posts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Posts with their component's root, under those pairs that more than one component has."""
+    placed = posts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return placed.join(several.select("pair"), "pair")
+
+
+def between_neighbours(posts: DataFrame, roots: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
+    """Pairs that may be linked, of sets that chance puts side by side in a posting.
+
+    Each posting has its own order, so a set meets another neighbour in each,
+    and a large group of near copies grows together from few pairs.
+    """
+    chance = F.xxhash64("node", "pair", F.lit(turn))
+    part = F.pmod(chance, F.ceil(F.col("sets") / SORTED_SETS))
+    order = Window.partitionBy("pair", "part").orderBy("chance")
+    beside = _placed(posts, roots).select("pair", "node", "root", chance.alias("chance"), part.alias("part")).select(
+        "node", "root", F.lag(F.struct("node", "root")).over(order).alias("by"))
+    met = beside.where("by.root != root").select(F.least("node", "by.node").alias("a"), F.greatest("node", "by.node").alias("b")).distinct()
+    both = met.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
+    return both.where(may_link("x", "y")).select("a", "b")
+
+
+def between_components(posts: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of sets that may be linked but lie in different components so far."""
+    rest = stored(_placed(posts, roots).join(sets.select("node", "n_shingles", "marks", "parity"), "node"), "postings-left")
+    apart = (F.col("x.pair") == F.col("y.pair")) & (F.col("x.root") < F.col("y.root"))
+    across = rest.alias("x").join(rest.alias("y"), apart & may_link("x", "y"))
+    return across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -138,27 +191,22 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     each get their own text's component.
     """
     keyed = stored(signatures(docs, words), "signatures")
-    sets = stored(keyed.where("key is not null").groupBy("key").agg(
-        F.min(F.struct("n_shingles", "signature")).alias("s")).select("key", "s.*"), "shingle-sets")
+    sets = distinct_sets(keyed)
     posts = stored(postings(sets), "postings")
 
-    hubs = posts.groupBy("pair").agg(F.min("key").alias("hub"))
-    stars = posts.join(hubs, "pair").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    near = stars.join(sets.alias("x"), F.col("a") == F.col("x.key")).join(sets.alias("y"), F.col("b") == F.col("y.key")).where(
-        may_link("x", "y")).select("a", "b")
-    links = stored(confirmed(stored(near, "candidates"), docs, keyed, words), "links")
-    roots = components(links)
-
-    placed = posts.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed_pairs = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("pair")
-    rest = stored(placed.join(mixed_pairs, "pair").join(sets, "key"), "postings-left")
-    across = rest.alias("x").join(rest.alias("y"), (F.col("x.pair") == F.col("y.pair")) & (F.col("x.root") < F.col("y.root")) & may_link("x", "y"))
-    found = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    found = stored(found, "candidates")
-    if not found.isEmpty():
-        roots = components(links.unionByName(confirmed(found, docs, keyed, words)))
-
-    rooted = keyed.select("doc_id", "n_shingles", "key").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    links, roots = None, posts.select("node", F.col("node").alias("root")).limit(0)
+    for turn in range(ROUNDS):
+        near = stored(between_neighbours(posts, roots, sets, turn), "candidates")
+        found = confirmed(near, docs, keyed, sets, words)
+        links = stored(found if links is None else links.unionByName(found), "links")
+        roots = components(links)
+    rest = stored(between_components(posts, roots, sets), "candidates")
+    if not rest.isEmpty():
+        roots = components(links.unionByName(confirmed(rest, docs, keyed, sets, words)))
+
+
+    named = sets.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
+    rooted = keyed.select("doc_id", "n_shingles", "key").join(named, "key", "left")
     ids = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     named = rooted.join(ids, "root", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
     return named.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -9,7 +9,9 @@ so a plan is made from the number of pieces of each length and then dealt out.
 
 from __future__ import annotations
 
+import base64
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ END_ID = 0
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 
+#: How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
@@ -41,34 +45,36 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as source:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, source)}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         texts = pc.fill_null(texts, "")
         wide = pc.match_substring_regex(texts, f"{_SPACE} {_SPACE}|{_SPACE} $| $").to_pylist()
         for text, whole in zip(texts.to_pylist(), wide, strict=True):
             if whole or not text:
-                yield self._encode([text])[0] if text else b""
+                yield self._encode(text)
                 continue
             first, *rest = text.split(" ")
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            if new := list(set(rest) - self.known.keys()):
-                self.known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-            yield self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest)) if first else b"".join(map(self.known.__getitem__, rest))
+            for word in set(rest) - self.known.keys():
+                self.known[word] = self._encode(" " + word)
+            yield self._encode(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, in pieces of at most ``capacity``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file, the same on every
+    ``tokenizer`` is the path of a file of ``tiktoken`` ranks, the same on every
     machine.  Columns: doc_id, piece (from 0), start (the document's ids
     before it), length, and ids as binary little-endian 32-bit numbers.  Each
     document ends with id 0; a null or empty text has that id alone.  Only
@@ -171,7 +177,7 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_P
 
 
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ LEAST_WORDS = 4
 
 def normalised(line: Column) -> Column:
     """Lower case, with punctuation dropped and white space made single."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[\p{P}\p{Cc}]+", " "), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{P}\p{Cc}]+", " "))
 
 
 def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

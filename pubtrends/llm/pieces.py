@@ -149,9 +149,11 @@ class Model:
         ids = lambda found: b"".join(np.asarray(self.piece_ids(p), "<u4").tobytes() for p in found)
         if not cuts:
             return {s: (w, ids(p)) for s, (w, p) in self.paths(text, at, entry, end).items()}
-        head = next(((w, ids(p)) for (_, over), (w, p) in self.paths(text[: cuts[0]], at, entry, cuts[0]).items() if over == 0), None)
-        if head is None:
+        heads = [found for (_, over), found in self.paths(text[: cuts[0]], at, entry, cuts[0]).items() if over == 0]
+        if not heads:
             return {}
+        best, path = max(heads, key=lambda found: found[0])
+        head = best, ids(path)
         middle = self.words(text[cuts[0] : cuts[-1]])
         known = 0.0 if self.bpe else math.fsum(self.scores[i] for i in np.frombuffer(middle, "<u4"))
         tail = self.paths(text, cuts[-1], START, end)

@@ -88,6 +88,17 @@ def apply_time_fixes(posts: DataFrame, fixes: DataFrame, config: SiteConfig = DE
     return joined.select(*cols, fixed.alias("fixed"))
 
 
+def post_times(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The times of all kept entries, repeats included, after corrections.
+
+    Enough for ranges and calendars, which repeats cannot change; no text is
+    read and no post is shuffled.
+    """
+    kept = entries.select("post_url", "post_datetime").where(reject_reason("post_url", config).isNull())
+    timed = kept.select("post_url", post_time(config=config).alias("post_datetime"))
+    return apply_time_fixes(timed, fixes, config).select("post_datetime")
+
+
 def clean_posts(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Raw post entries to cleaned posts: all five steps."""
     return apply_time_fixes(clean_posts_unfixed(entries, config), fixes, config).drop("fixed")

@@ -18,6 +18,8 @@ element is all descendant text, untrimmed.
 from __future__ import annotations
 
 import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -32,6 +34,33 @@ CLOSES_P = frozenset(
 # Elements that bound the search for an open p or li.
 SCOPE_LIMITS = frozenset("html table td th caption button marquee object applet template".split())
 LIST_LIMITS = SCOPE_LIMITS | {"ul", "ol"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Open elements that a start tag closes, and what bounds the search for them.
+CLOSED_BY = {
+    "td": (("td", "th"), {"table"}), "th": (("td", "th"), {"table"}), "tr": (("tr",), {"table"}),
+    "tbody": (("thead", "tbody", "tfoot"), {"table"}), "tfoot": (("thead", "tbody", "tfoot"), {"table"}),
+    "option": (("option",), {"select", "datalist"}), "optgroup": (("optgroup", "option"), {"select"}),
+}
+# End tags of other elements, such as span, never close one of these.
+SPECIAL = CLOSES_P | SCOPE_LIMITS | {"body", "head", "tr", "tbody", "thead", "tfoot", "select", "title", "textarea", "iframe"}
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+;?)(=?))")
+
+
+def attribute_text(raw: str) -> str:
+    """An attribute value with its character references decoded.
+
+    A name without a semicolon counts only if nothing that could belong to a
+    link's parameter follows it, so ``?a=1&region=uk`` stays as written.
+    """
+
+    def decoded(m: re.Match) -> str:
+        name = m.group(1)
+        if name is None or (name in html5 and not (m.group(2) and name[-1] != ";")):
+            return unescape(m.group(0))
+        return m.group(0)
+
+    return _REFERENCE.sub(decoded, raw)
 
 
 class Element:
@@ -73,6 +102,9 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    # Markup inside these is text.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noframes", "xmp")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
@@ -106,6 +138,17 @@ class _TreeBuilder(HTMLParser):
         return el
 
     def handle_starttag(self, tag, attrs):
+        source = self.get_starttag_text() or ""
+        if "&" in source:
+            found = _ATTRIBUTE.finditer(source, len(tag) + 1)
+            attrs = [(m[1].lower(), None if m[2] is m[3] is m[4] is None else attribute_text(m[2] or m[3] or m[4] or "")) for m in found]
+        closed, limits = CLOSED_BY.get(tag, ((), frozenset()))
+        for other in closed:
+            i = self._find_open(other, frozenset(limits))
+            if i > 0:
+                self._pop_to(i)
+        if tag in HEADINGS and self.current.tag in HEADINGS:
+            self._pop_to(len(self.stack) - 1)
         if tag in CLOSES_P:
             i = self._find_open("p", SCOPE_LIMITS)
             if i > 0:
@@ -132,7 +175,7 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID:
             return
         limits = LIST_LIMITS if tag == "li" else SCOPE_LIMITS
-        i = self._find_open(tag, limits if tag in ("p", "li") else frozenset())
+        i = self._find_open(tag, limits if tag in ("p", "li") else frozenset() if tag in SPECIAL else SPECIAL)
         if i > 0:
             self._pop_to(i)
         elif tag == "p":
@@ -140,6 +183,8 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_data(self, data):
+        if data and self.current.tag in ("title", "textarea"):
+            data = unescape(data)
         if data:
             self.current.children.append(data)
 

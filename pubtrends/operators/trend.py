@@ -70,8 +70,8 @@ def loess_trend(series: DataFrame, span: float = 0.2, key: str = "series", perio
     per_point = Window.partitionBy("series", "period")
     ranked = near.withColumn("_r", F.row_number().over(per_point.orderBy("d", "j")))
     near = ranked.withColumn("h", F.max(F.when(F.col("_r") == F.col("q"), F.col("d"))).over(per_point))
-    w = F.when(F.col("d") < F.col("h"), F.pow(1 - F.pow(F.col("d") / F.col("h"), 3), 3)).otherwise(0.0)
-    u = (F.col("x") - F.col("x0")) / F.col("h")
+    w = F.when(F.col("d") < F.col("h"), F.pow(1 - F.pow(F.col("d") / F.nullif("h", F.lit(0)), 3), 3)).otherwise(0.0)
+    u = (F.col("x") - F.col("x0")) / F.nullif("h", F.lit(0))
     near = near.select("series", "period", "i", "y", w.alias("w"), u.alias("u"))
     moments = near.groupBy("series", "period", "i").agg(
         *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],

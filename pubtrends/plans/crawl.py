@@ -10,6 +10,9 @@ page frontier, which are small and are broadcast after a size check.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
@@ -160,11 +163,13 @@ def blog_page_counts(pages: DataFrame, config: SiteConfig = DEFAULT,
     return cut_lineage(page_count(blogs, pages, config))
 
 
-def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, directory: DataFrame | None = None):
+def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, directory: DataFrame | None = None,
+                        page_url: bool = False):
     """Raw post entries of every live or discontinued blog, and the page counts.
 
     Returns ``(entries, counts)``: entries carry ``blog_key`` (the home
-    host's first label) and ``page_no``; ``counts`` flags bad pagers.
+    host's first label) and ``page_no``, and the listing page's ``page_url``
+    if that is asked for; ``counts`` flags bad pagers.
 
     The blog list and page counts come from :func:`blog_page_counts`.
     """
@@ -176,10 +181,20 @@ def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, director
         site_slug("blog_url").alias("blog_key"),
         F.col("page_no").cast("int").alias("page_no"),
         "post_url", "post_datetime", "post_title", "post_blurb",
+        *([F.col("_page_url").alias("page_url")] if page_url else []),
     )
     return entries, counts
 
 
+def absolute_links(entries: DataFrame) -> DataFrame:
+    """``post_url`` resolved against ``page_url``, which is dropped; absolute links stay as written."""
+    joined = F.pandas_udf(
+        lambda page, link: pd.Series([None if x is None else urljoin(p, x) for p, x in zip(page, link, strict=True)], dtype=object), "string")
+    relative = ~F.col("post_url").rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:")
+    resolved = joined("page_url", F.when(relative, F.col("post_url")))
+    return entries.withColumn("post_url", F.coalesce(resolved, "post_url")).drop("page_url")
+
+
 def discontinued_blog_meta(pages: DataFrame, discontinued: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Name and department links read from each discontinued blog's home page."""
     keys = broadcast_if_small(discontinued.select(F.col("blog_url").alias("url")).distinct(), config.broadcast_rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
 from pubtrends.functions import parse_post_time as parse_time_col
-from pubtrends.functions import url_date as url_date_col
+from pubtrends.functions import site_slug, url_date as url_date_col
 from pubtrends.operators import catalog as cat
 from pubtrends.operators import clean
 
@@ -165,20 +165,19 @@ def discontinued_urls(spark: SparkSession, folder: str) -> DataFrame:
 # ---- exports and shards -------------------------------------------------------------
 
 def export_posts_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned posts as a TSV folder and return the rows read back."""
-    s = Stages(spark, folder)
-    out = os.path.join(run_folder(spark, "exports"), "posts_tsv")
-    tsv.write_tsv(s.posts, out)
-    return tsv.read_tsv(spark, out, s.posts.schema)
+    """Write the cleaned posts as a TSV folder and return the rows written, from a snapshot."""
+    run = run_folder(spark, "exports")
+    posts = snapshot_stage(Stages(spark, folder).posts, os.path.join(run, "posts"))
+    tsv.write_tsv(posts, os.path.join(run, "posts_tsv"))
+    return posts
 
 
 def export_blogs_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the catalogue, one line per blog and department position; return it read back."""
-    s = Stages(spark, folder)
-    rows = tsv.blogs_export_rows(s.catalog)
-    out = os.path.join(run_folder(spark, "exports"), "blogs_tsv")
-    tsv.write_tsv(rows, out)
-    return tsv.read_tsv(spark, out, rows.schema)
+    """Write the catalogue, one line per blog and department position; return those rows."""
+    run = run_folder(spark, "exports")
+    rows = snapshot_stage(tsv.blogs_export_rows(Stages(spark, folder).catalog), os.path.join(run, "blogs"))
+    tsv.write_tsv(rows, os.path.join(run, "blogs_tsv"))
+    return rows
 
 
 def refresh_blog_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +188,6 @@ def refresh_blog_shards(spark: SparkSession, folder: str) -> DataFrame:
     again, as after a stop.  Each write replaces exactly its blogs' shards,
     so the scan still holds every entry exactly once.
     """
-    from pubtrends.functions import site_slug
     from pubtrends.operators.sizing import broadcast_if_small
 
     t = Tables(spark, folder)
@@ -218,17 +216,17 @@ def shard_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_date_range(spark, folder):
     """Earliest and latest post time over the cleaned posts."""
-    return rep.post_date_range(Stages(spark, folder).posts)
+    return rep.post_date_range(Stages(spark, folder).dated)
 
 
 def week_spine(spark, folder):
     """Every week start (Sunday, UTC) from the first to the last post."""
-    return rep.week_spine(Stages(spark, folder).posts)
+    return rep.week_spine(Stages(spark, folder).dated)
 
 
 def month_spine(spark, folder):
     """Every month start from the first to the last post."""
-    return rep.month_spine(Stages(spark, folder).posts)
+    return rep.month_spine(Stages(spark, folder).dated)
 
 
 def blogs_by_department(spark, folder):
@@ -289,25 +287,25 @@ def monthly_posts(spark, folder):
 def weekly_focus_vs_other(spark, folder):
     """Weekly post-department pairs of the focus department against all others."""
     s = Stages(spark, folder)
-    return rep.weekly_focus_vs_other(s.pairs, s.posts, s.config)
+    return rep.weekly_focus_vs_other(s.pairs, s.dated, s.config)
 
 
 def weekly_focus(spark, folder):
     """Weekly post-department pairs of the focus department."""
     s = Stages(spark, folder)
-    return rep.weekly_focus(s.pairs, s.posts, s.config)
+    return rep.weekly_focus(s.pairs, s.dated, s.config)
 
 
 def monthly_focus(spark, folder):
     """Monthly post-department pairs of the focus department."""
     s = Stages(spark, folder)
-    return rep.monthly_focus(s.pairs, s.posts, s.config)
+    return rep.monthly_focus(s.pairs, s.dated, s.config)
 
 
 def weekly_active_departments(spark, folder):
     """Departments with at least one post per week, filled over the calendar."""
     s = Stages(spark, folder)
-    return rep.weekly_active_departments(s.pairs, s.posts, s.config)
+    return rep.weekly_active_departments(s.pairs, s.dated, s.config)
 
 
 def weekly_active_blogs(spark, folder):
@@ -319,31 +317,31 @@ def weekly_active_blogs(spark, folder):
 def monthly_focus_share(spark, folder):
     """Monthly focus pairs, all pairs with a department, and the focus share."""
     s = Stages(spark, folder)
-    return rep.monthly_focus_share(s.pairs, s.posts, s.config)
+    return rep.monthly_focus_share(s.pairs, s.dated, s.config)
 
 
 def monthly_department_panel(spark, folder):
     """Monthly post-department pairs of every department, filled over the calendar."""
     s = Stages(spark, folder)
-    return rep.monthly_department_panel(s.pairs, s.posts, s.config)
+    return rep.monthly_department_panel(s.pairs, s.dated, s.config)
 
 
 def weekly_department_panel(spark, folder):
     """Weekly post-department pairs of every department, filled over the calendar."""
     s = Stages(spark, folder)
-    return rep.weekly_department_panel(s.pairs, s.posts, s.config)
+    return rep.weekly_department_panel(s.pairs, s.dated, s.config)
 
 
 def monthly_top_blogs(spark, folder):
     """Monthly posts of the all-time top ten blogs (ties kept), filled."""
     s = Stages(spark, folder)
-    return rep.monthly_top_blogs(s.linked, s.posts, s.config)
+    return rep.monthly_top_blogs(s.linked, s.dated, s.config)
 
 
 def monthly_top_departments(spark, folder):
     """Monthly pairs of the top ten departments plus the focus, filled."""
     s = Stages(spark, folder)
-    return rep.monthly_top_departments(s.pairs, s.posts, s.config)
+    return rep.monthly_top_departments(s.pairs, s.dated, s.config)
 
 
 def annual_top_departments(spark, folder):
@@ -355,7 +353,7 @@ def annual_top_departments(spark, folder):
 def monthly_active_departments(spark, folder):
     """Departments with at least one dated pair, per month."""
     s = Stages(spark, folder)
-    return rep.monthly_active_departments(s.pairs, s.posts, s.config)
+    return rep.monthly_active_departments(s.pairs, s.dated, s.config)
 
 
 def monthly_active_blogs(spark, folder):
@@ -366,7 +364,7 @@ def monthly_active_blogs(spark, folder):
 def posts_per_active_department(spark, folder):
     """Monthly pairs, active departments and pairs per active department."""
     s = Stages(spark, folder)
-    return rep.posts_per_active_department(s.pairs, s.posts, s.config)
+    return rep.posts_per_active_department(s.pairs, s.dated, s.config)
 
 
 def posts_per_active_blog(spark, folder):
@@ -377,13 +375,13 @@ def posts_per_active_blog(spark, folder):
 def monthly_active_focus_blogs(spark, folder):
     """Focus blogs with at least one dated post, per month."""
     s = Stages(spark, folder)
-    return rep.monthly_active_focus_blogs(s.focused, s.posts, s.config)
+    return rep.monthly_active_focus_blogs(s.focused, s.dated, s.config)
 
 
 def posts_per_active_focus_blog(spark, folder):
     """Monthly focus-blog posts, active focus blogs and their ratio."""
     s = Stages(spark, folder)
-    return rep.posts_per_active_focus_blog(s.focused, s.posts, s.config)
+    return rep.posts_per_active_focus_blog(s.focused, s.dated, s.config)
 
 
 def loess_trend(spark, folder):
@@ -399,13 +397,13 @@ def weekly_posts_trend(spark, folder):
 def weekly_focus_vs_other_trend(spark, folder):
     """LOESS trends of weekly focus and other pairs, fitted apart."""
     s = Stages(spark, folder)
-    return rep.weekly_focus_vs_other_trend(s.pairs, s.posts, s.config)
+    return rep.weekly_focus_vs_other_trend(s.pairs, s.dated, s.config)
 
 
 def weekly_focus_trend(spark, folder):
     """LOESS trend of weekly focus pairs."""
     s = Stages(spark, folder)
-    return rep.weekly_focus_trend(s.pairs, s.posts, s.config)
+    return rep.weekly_focus_trend(s.pairs, s.dated, s.config)
 
 
 # ---- extraction and crawl over stored pages ----------------------------------------
@@ -509,11 +507,27 @@ def crawl_post_listings(spark, folder):
     flagged = counts.where(F.col("bad_pager"))
     write_snapshot(flagged, os.path.join(run, "bad_pagers"))
     root = os.path.join(run, "shards")
-    shards.write_shards(entries, root)
+    shards.write_shards(entries, root, counts.select(site_slug("blog_url").alias("blog_key")))
     cols = ["blog_key", "page_no", "post_url", "post_datetime", "post_title", "post_blurb"]
     return shards.shard_scan(spark, root).select(*cols)
 
 
+def posts_from_pages(spark, folder):
+    """Stored pages alone to cleaned posts; the count of rejected entries is written beside them.
+
+    Links are made absolute before repeats are dropped, so that an entry shown
+    on two listing pages of a blog is one post.
+    """
+    from pubtrends.plans import crawl
+
+    entries, _ = crawl.crawl_post_listings(_pages(spark, folder), page_url=True)
+    run = run_folder(spark, "posts-from-pages")
+    distinct = snapshot_stage(clean.dedup_listing_entries(crawl.absolute_links(entries)), os.path.join(run, "entries"))
+    reasons = clean.flag_bad_urls(distinct).where("reason is not null").groupBy("reason").count()
+    write_snapshot(reasons, os.path.join(run, "rejected_counts"))
+    return snapshot_stage(clean.clean_posts_unfixed(distinct), os.path.join(run, "posts"))
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 def stream_clean_posts(spark, folder):
@@ -556,7 +570,7 @@ def full_refresh(spark, folder):
 def department_turnover(spark, folder):
     """Departments whose first, and whose latest, post falls in each month."""
     s = Stages(spark, folder)
-    return rep.department_turnover(s.pairs, s.posts, s.config)
+    return rep.department_turnover(s.pairs, s.dated, s.config)
 
 
 def blog_turnover(spark, folder):
@@ -603,7 +617,7 @@ def top_department_posts(spark, folder):
 def calendar_grid(spark, folder):
     """Every month paired with every department."""
     s = Stages(spark, folder)
-    return rep.calendar_grid(s.pairs, s.posts, s.config)
+    return rep.calendar_grid(s.pairs, s.dated, s.config)
 
 
 def group_first_seen(spark, folder):
@@ -627,7 +641,7 @@ def count_sorted(spark, folder):
 def union_series(spark, folder):
     """Monthly focus series stacked on the series of all other departments."""
     s = Stages(spark, folder)
-    return rep.union_series(s.pairs, s.posts, s.config)
+    return rep.union_series(s.pairs, s.dated, s.config)
 
 
 def focus_flag(spark, folder):

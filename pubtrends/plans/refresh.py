@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
+from pubtrends.functions import site_slug
 from pubtrends.operators import catalog as cat
 from pubtrends.operators import clean
 from pubtrends.plans import crawl
@@ -115,7 +116,8 @@ def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig
     entries, counts = crawl.crawl_post_listings(pages, config, directory)
     put("crawl", "bad_pagers", counts.where(F.col("bad_pager")))
     shard_root = os.path.join(out, "crawl", "shards")
-    shards.write_shards(counted(entries, "crawl", "shards", shard_root), shard_root)
+    shards.write_shards(counted(entries, "crawl", "shards", shard_root), shard_root,
+                        counts.select(site_slug("blog_url").alias("blog_key")))
 
     # Reconciliation of the live directory with the archive index.
     archived = cat.archive_blog_urls(t.archive_links, config)

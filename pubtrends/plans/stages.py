@@ -28,6 +28,11 @@ class Stages:
         """Cleaned posts."""
         return clean.clean_posts(self.tables.post_entries, self.tables.time_fixes, self.config)
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        """Times of all kept entries, for ranges and calendars."""
+        return clean.post_times(self.tables.post_entries, self.tables.time_fixes, self.config)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """Blog catalogue: live directory plus discontinued blogs."""

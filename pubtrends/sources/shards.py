@@ -18,13 +18,21 @@ from pubtrends.schemas import POST_ENTRIES
 SHARD_KEY = "blog_key"
 
 
-def write_shards(batch: DataFrame, root: str) -> None:
+def write_shards(batch: DataFrame, root: str, crawled: DataFrame | None = None) -> None:
     """Replace the shards of the blog keys present in ``batch``.
 
+    ``crawled`` names (in ``blog_key``) all blogs that were crawled.  One that
+    has no entries any more gets a single row without a page number instead
+    of its old entries; :func:`shard_scan` leaves such rows out.
+
     The rows are rebalanced by blog key before writing, so each shard is
     written by few tasks; adaptive execution splits a hot key's partition
     into several files instead of sending it all to one task.
     """
+    if crawled is not None:
+        emptied = crawled.select(SHARD_KEY).where(F.col(SHARD_KEY).isNotNull()).distinct().join(
+            batch.select(SHARD_KEY).distinct(), SHARD_KEY, "left_anti")
+        batch = batch.unionByName(emptied, allowMissingColumns=True)
     (
         batch.hint("rebalance", SHARD_KEY)
         .write.mode("overwrite")
@@ -48,4 +56,6 @@ def shard_scan(spark: SparkSession, root: str, schema: T.StructType = POST_ENTRI
         .option("pathGlobFilter", "*.parquet")
         .parquet(root)
     )
+    if "page_no" in df.columns:
+        df = df.where(F.col("page_no").isNotNull())
     return df.select(*[F.col(f.name) for f in schema.fields])

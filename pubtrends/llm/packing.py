@@ -66,8 +66,9 @@ class WordTokenizer:
             first, *rest = text.split(" ")
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            for word in set(rest) - self.known.keys():
-                self.known[word] = self._encode(" " + word)
+            for word in rest:
+                if word not in self.known:
+                    self.known[word] = self._encode(" " + word)
             yield self._encode(first) + b"".join(map(self.known.__getitem__, rest))
 
 

@@ -83,7 +83,7 @@ class Model:
         parts = _WORD.findall(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set(parts) - self.known.keys()):
+        if new := list({w for w in parts if w not in self.known}):
             self.known.update((w, np.asarray(ids, "<u4").tobytes()) for w, ids in zip(new, self.solver.encode(new, num_threads=1), strict=True))
         return b"".join(map(self.known.__getitem__, parts))
 

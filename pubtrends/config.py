@@ -18,7 +18,7 @@ class SiteConfig:
     directory_prefix  URL prefix of the stored live directory pages
     archive_prefix    URL prefix of the stored archive index pages
     loess_span        fraction of points in each local regression
-    broadcast_rows    largest row count of a side that may be broadcast
+    broadcast_rows    largest row count of a side that may be broadcast (its bytes are limited too)
     """
 
     host_suffix: str = ".blog.example.org"

@@ -19,7 +19,7 @@ def top_n_with_ties(counts: DataFrame, n: str, k: int) -> DataFrame:
     return counts.where(F.col(n) >= kth)
 
 
-SINGLE_TASK_ROWS = 1_000_000
+SINGLE_TASK_ROWS = 100_000
 
 
 def positions(keys: DataFrame, order: Sequence[Column], name: str,

@@ -1,81 +1,70 @@
-"""Joins against sides whose size is checked before they are broadcast."""
+"""Joins against sides whose size is measured before they are broadcast."""
 
 from __future__ import annotations
 
 import hashlib
 import threading
-from collections import OrderedDict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, functions as F
 
-# Outcome of earlier checks, keyed by the side's plan and the exact files it reads.
-_CHECKED: OrderedDict = OrderedDict()
-_CHECKED_MAX = 4096
+#: Larger sides are never broadcast, however few rows they have.
+BROADCAST_BYTES = 256 << 20
+
 _LOCK = threading.Lock()
+#: Sizes measured inside :func:`remembered_sizes`, and the number of such blocks that are open.
+_MEASURED: dict[tuple, tuple[int, int]] = {}
+_BLOCKS = 0
 
 
-def _check_key(df: DataFrame, max_rows: int):
-    """The side's canonical plan (as a SHA-256) and input files; None when they
-    cannot be told (then no reuse).
+@contextmanager
+def remembered_sizes() -> Iterator[None]:
+    """Measure equal sides once within the block.
 
-    Spark writes new file names on every overwrite or append, so a changed
-    input gives a new key and is counted again.
+    For jobs that write many reports from the same tables.  The files behind
+    those tables must not change while any such block is open; outside of them
+    every side is measured anew.
     """
+    global _BLOCKS
+    with _LOCK:
+        _BLOCKS += 1
     try:
-        files = tuple(sorted(df.inputFiles()))
-        text = df._jdf.queryExecution().analyzed().canonicalized().toString()
-        shape = hashlib.sha256(text.encode("utf-8")).hexdigest()
-        # The text omits in-memory rows and checkpoint identity; the semantic
-        # hash covers those, the text guards the 32-bit hash against collisions.
-        plan = (shape, df.semanticHash())
-        app = df.sparkSession.sparkContext.applicationId
-    except Exception:
-        return None
-    return (app, plan, files, max_rows)
+        yield
+    finally:
+        with _LOCK:
+            _BLOCKS -= 1
+            if not _BLOCKS:
+                _MEASURED.clear()
 
 
-# Sides the optimizer estimates above this many bytes are not counted at all.
-ESTIMATE_LIMIT_BYTES = 8 * 1024**3
+def _plan_key(df: DataFrame) -> tuple:
+    """What tells a side's plan apart from others in the same application."""
+    text = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    # The text omits in-memory rows and checkpoint identity; the semantic hash covers those.
+    return df.sparkSession.sparkContext.applicationId, hashlib.sha256(text.encode()).hexdigest(), df.semanticHash()
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (no job runs), or None."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+def measured(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and their bytes as JSON text, from one distributed pass."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return tuple(df.select(size.alias("size")).agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first())
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, counted exactly.
-
-    A side the optimizer already estimates as large is ruled out without a
-    job; only then is a side counted, which is a distributed count with one
-    partial result per partition (never a gather of rows into one task).  A
-    result is remembered for the same plan over the same input files, so the
-    reports of one run count each small side once.
-    """
-    key = _check_key(df, max_rows)
-    with _LOCK:
-        known = _CHECKED.get(key) if key is not None else None
-    if known is not None:
-        return known
-    estimate = estimated_bytes(df)
-    if estimate is not None and estimate > ESTIMATE_LIMIT_BYTES:
-        small = False
-    else:
-        small = df.count() <= max_rows
-    if key is not None:
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes, both measured."""
+    key = _plan_key(df) if _BLOCKS else None
+    size = _MEASURED.get(key)
+    if size is None:
+        size = measured(df)
         with _LOCK:
-            _CHECKED[key] = small
-            _CHECKED.move_to_end(key)
-            if len(_CHECKED) > _CHECKED_MAX:
-                _CHECKED.popitem(last=False)
-    return small
+            if key and _BLOCKS:
+                _MEASURED[key] = size
+    return size[0] <= max_rows and size[1] <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only if it is small by rows and bytes.
 
     Beyond the bound the side is left to a shuffle join, which adaptive
     execution can still turn into a broadcast from runtime statistics, or

@@ -26,6 +26,7 @@ from pubtrends.functions import site_slug
 from pubtrends.operators import catalog as cat
 from pubtrends.operators import clean
 from pubtrends.plans import crawl
+from pubtrends.operators.sizing import remembered_sizes
 from pubtrends.plans import reports as rep
 from pubtrends.session import prepare
 from pubtrends.sources import shards, tsv
@@ -87,6 +88,7 @@ def _written_rows(spark: SparkSession, stage: str, name: str, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+@remembered_sizes()
 def full_refresh(spark: SparkSession, folder: str, out: str, config: SiteConfig = DEFAULT,
                  concurrency: int = 4) -> DataFrame:
     """Run every stage over the tables in ``folder``, writing under ``out``.

@@ -52,17 +52,16 @@ def page_lookup(urls: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT,
                 url: str = "url") -> DataFrame:
     """Each wanted URL (repeats kept) with ``found``, ``status`` and ``html``.
 
-    The wanted URLs filter the pages first (a semi-join against the
-    size-checked URL list), so only wanted pages take part in the final
-    join.  That join is pinned to a sort-merge join: page bodies can be
-    large, so they are never broadcast, whatever the size estimate says.
+    The size-checked URL list is broadcast to the pages, so page bodies stay
+    where they are read.  URLs without a stored page are added by comparing
+    URLs alone.
     """
-    wanted = urls.select(F.col(url).alias("url"))
-    keys = broadcast_if_small(wanted.where(F.col("url").isNotNull()).distinct(), config.broadcast_rows)
-    hits = pages.select("url", "status", "html").join(keys, "url", "left_semi")
-    joined = wanted.join(hits.hint("merge"), "url", "left")
+    wanted = broadcast_if_small(urls.select(F.col(url).alias("url")), config.broadcast_rows)
     found = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
-    return joined.select("url", found.alias("found"), "status", "html")
+    hits = pages.select("url", "status", "html").join(wanted, "url").select("url", found.alias("found"), "status", "html")
+    stored = pages.select("url").join(wanted, "url", "left_semi").distinct()
+    missing = urls.select(F.col(url).alias("url")).join(stored, "url", "left_anti")
+    return hits.unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
 
 
 def crawl_blog_directory(pages: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -176,7 +175,8 @@ def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, director
     counts = blog_page_counts(pages, config, directory)
     frontier = broadcast_if_small(page_frontier(counts).withColumnRenamed("url", "_page_url"),
                                   config.broadcast_rows)
-    listed = post_listing(pages)
+    # Only pages of the frontier are parsed.
+    listed = post_listing(pages.join(frontier.select(F.col("_page_url").alias("url")), "url", "left_semi"))
     entries = listed.join(frontier, listed["url"] == frontier["_page_url"], "inner").select(
         site_slug("blog_url").alias("blog_key"),
         F.col("page_no").cast("int").alias("page_no"),

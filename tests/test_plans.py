@@ -44,14 +44,16 @@ def test_posts_scan_reads_only_needed_columns(spark):
     assert "Scan parquet" in plan or "FileScan parquet" in plan
 
 
-def test_html_is_never_broadcast(spark):
+def test_page_bodies_are_neither_broadcast_nor_shuffled(spark):
     pages = Tables(spark, data_dir("sf0.01")).crawl_pages
     entries, _ = crawl.crawl_post_listings(pages)
     for df in (entries, crawl.page_lookup(pages.select("url"), pages)):
-        plan = executed_plan(df)
-        for block in plan.split("BroadcastExchange")[1:]:
-            head = block.split("\n")[0:6]
-            assert not any("html" in line for line in head), head
+        df.write.format("noop").mode("overwrite").save()
+        formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        # One block describes one operator, with the columns that it is given.
+        moved = [block for block in formatted.split("\n\n") if "Exchange" in block.strip().split("\n")[0]]
+        assert any("Broadcast" in block and "url#" in block for block in moved)
+        assert not any("html#" in block for block in moved), moved
 
 
 def test_reconcile_reads_page_bodies_once(spark):

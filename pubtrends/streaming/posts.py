@@ -21,6 +21,9 @@ they can run on a schedule or continuously.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
@@ -28,6 +31,8 @@ from pubtrends.functions import floor_month
 from pubtrends.operators import clean
 from pubtrends.schemas import POST_ENTRIES, RAW_POST_COLUMNS
 
+#: Files that one micro-batch takes, so that a stop repeats little of a long backlog.
+FILES_PER_BATCH = 1000
 
 _STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,12 +53,9 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def read_entries_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def read_entries_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The crawl folder as a stream of raw post entries with the declared schema."""
-    reader = spark.readStream.schema(POST_ENTRIES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return spark.readStream.schema(POST_ENTRIES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def entry_key(columns=RAW_POST_COLUMNS):
@@ -67,17 +69,13 @@ def entry_key(columns=RAW_POST_COLUMNS):
     return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
-def _first_copies(batches):
-    """Keep the first row of each entry key within one input partition."""
-    import pyarrow as pa
-
+def _first_copies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Whether each entry key is the first of its kind within one input partition."""
     seen = set()
-    for batch in batches:
-        keep = []
-        for key in batch.column("_entry_key").to_pylist():
-            keep.append(key not in seen)
-            seen.add(key)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+    for keys in batches:
+        first = ~keys.duplicated() & ~keys.isin(seen)
+        seen.update(keys[first])
+        yield first
 
 
 def drop_local_copies(keyed: DataFrame) -> DataFrame:
@@ -87,12 +85,14 @@ def drop_local_copies(keyed: DataFrame) -> DataFrame:
     that owns its key and has no partial step, so copies of one entry would
     all land on one task.  This stateless step keeps at most one copy per
     input partition, as the partial aggregate of a batch ``distinct`` does;
-    its memory is one key per distinct entry of the partition.
+    its memory is one key per distinct entry of the partition.  Only the key
+    goes through Python; titles and blurbs stay in the JVM.
     """
     from pubtrends.session import ship_package
 
     ship_package(keyed.sparkSession)
-    return keyed.mapInArrow(_first_copies, keyed.schema)
+    is_first = F.pandas_udf(_first_copies, "boolean").asNondeterministic()
+    return keyed.withColumn("_is_first", is_first("_entry_key")).where("_is_first").drop("_is_first")
 
 
 def cleaned_stream(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -108,7 +108,7 @@ def cleaned_stream(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DE
 
 
 def start_clean_posts(spark: SparkSession, source: str, fixes: DataFrame, sink: str, checkpoint: str,
-                      config: SiteConfig = DEFAULT, files_per_batch: int | None = None):
+                      config: SiteConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH):
     """Start the cleaning stream; it appends new posts to ``sink`` and stops when caught up."""
     use_disk_state(spark)
     posts = cleaned_stream(read_entries_stream(spark, source, files_per_batch), fixes, config)
@@ -135,7 +135,7 @@ def _upsert_months(sink: str):
 
 
 def start_monthly_posts(spark: SparkSession, source: str, fixes: DataFrame, sink: str, checkpoint: str,
-                        config: SiteConfig = DEFAULT, files_per_batch: int | None = None):
+                        config: SiteConfig = DEFAULT, files_per_batch: int = FILES_PER_BATCH):
     """Start the monthly-count stream; it upserts changed months into ``sink``."""
     use_disk_state(spark)
     posts = cleaned_stream(read_entries_stream(spark, source, files_per_batch), fixes, config)

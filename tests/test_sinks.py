@@ -142,4 +142,5 @@ def test_stream_drops_copies_before_the_dedup_shuffle(spark, scratch):
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
     dedup = plan.index("StreamingDeduplicate")
     shuffle = plan.index("Exchange hashpartitioning(_entry_key", dedup)
-    assert plan.index("MapInArrow", shuffle) > shuffle
+    python = plan.index("ArrowEvalPython", shuffle)
+    assert python > shuffle and "_first_copies(_entry_key" in plan[python:].split("\n")[0]

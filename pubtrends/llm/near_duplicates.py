@@ -36,6 +36,8 @@ PARITY_BITS = 1024
 ROUNDS = 2
 #: Sets of one posting that are put in order together.
 SORTED_SETS = 50_000
+#: The lowest bit of each 4-bit digit of a 64-bit number.
+_DIGITS = 0x1111111111111111
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -70,15 +72,18 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def distinct_sets(keyed: DataFrame) -> DataFrame:
-    """Each shingle set once, numbered, with what comparisons need: node, key, n_shingles, signature, marks, parity."""
+    """Each shingle set once, numbered, with what comparisons need: node, key, n_shingles, signature, front, back, parity."""
     sets = keyed.where("key is not null").groupBy("key").agg(F.min(F.struct("n_shingles", "signature", "parity")).alias("s")).select("key", "s.*")
-    # A byte of each coordinate is enough to compare two signatures.
-    marks = F.transform("signature", lambda x: (x.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
-    return stored(sets.withColumn("marks", marks).withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    # Four bits of each coordinate are enough to compare two signatures; half of the coordinates fill one number.
+    digits = lambda first: F.aggregate(
+        F.slice("signature", first, COORDINATES // 2), F.lit(0).cast("long"),
+        lambda done, x: F.shiftleft(done, 4).bitwiseOR(x.bitwiseAND(F.lit(15)).cast("long")))
+    sets = sets.withColumns({"front": digits(1), "back": digits(COORDINATES // 2 + 1), "node": F.monotonically_increasing_id()})
+    return stored(sets, "shingle-sets")
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """Each set's node under the rarest of its coordinate-value pairs.
+    """Each set under the rarest of its coordinate-value pairs: pair, sets (that have it), node, n_shingles, front, back.
 
     With all pairs in one order, rare ones first, two signatures that agree on
     ``AGREE`` coordinates share a pair among the first
@@ -89,17 +94,28 @@ def postings(sets: DataFrame) -> DataFrame:
     shared = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     own = pairs.join(shared, "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "pair"))).alias("pairs"))
     room = F.size("pairs") - (AGREE - 1)
-    return own.where(room > 0).select("node", F.explode(F.slice("pairs", 1, room)).alias("p")).select("node", "p.pair", "p.sets")
+    rare = own.where(room > 0).select("node", F.slice("pairs", 1, room).alias("pairs"))
+    known = rare.join(sets.select("node", "n_shingles", "front", "back"), "node")
+    return known.withColumn("p", F.explode("pairs")).select("p.pair", "p.sets", "node", "n_shingles", "front", "back")
 
 
-def may_link(a: str, b: str) -> Column:
-    """Sizes and parity maps allow the similarity and the signatures agree on enough coordinates."""
+def signatures_agree(a: str, b: str) -> Column:
+    """Sizes allow the similarity and the signatures agree on enough coordinates."""
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    agree = F.size(F.filter(F.zip_with(f"{a}.marks", f"{b}.marks", lambda x, y: x == y), lambda same: same))
+
+    def differing(half: str) -> Column:
+        bits = F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))
+        pairs = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 1)).bitwiseAND(F.lit(_DIGITS)))
+
+    return (100 * small >= PERCENT * large) & (differing("front") + differing("back") <= COORDINATES - AGREE)
+
+
+def parities_agree(a: str, b: str) -> Column:
+    """The parity maps differ no more than those of similar sets can."""
     apart = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     # Similar sets differ in at most this share of their members together.
-    few = (100 + PERCENT) * apart <= (100 - PERCENT) * (small + large)
-    return (100 * small >= PERCENT * large) & (agree >= AGREE) & few
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
 
 
 def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, sets: DataFrame, words: int) -> DataFrame:
@@ -166,18 +182,20 @@ def between_neighbours(posts: DataFrame, roots: DataFrame, sets: DataFrame, turn
     chance = F.xxhash64("node", "pair", F.lit(turn))
     part = F.pmod(chance, F.ceil(F.col("sets") / SORTED_SETS))
     order = Window.partitionBy("pair", "part").orderBy("chance")
-    beside = _placed(posts, roots).select("pair", "node", "root", chance.alias("chance"), part.alias("part")).select(
-        "node", "root", F.lag(F.struct("node", "root")).over(order).alias("by"))
-    met = beside.where("by.root != root").select(F.least("node", "by.node").alias("a"), F.greatest("node", "by.node").alias("b")).distinct()
-    both = met.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
-    return both.where(may_link("x", "y")).select("a", "b")
+    placed = _placed(posts, roots).select(
+        "pair", chance.alias("chance"), part.alias("part"), F.struct("node", "root", "n_shingles", "front", "back").alias("x"))
+    beside = placed.select("x", F.lag("x").over(order).alias("y")).where((F.col("x.root") != F.col("y.root")) & signatures_agree("x", "y"))
+    met = beside.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    maps = sets.select("node", "n_shingles", "parity")
+    both = met.join(maps.alias("x"), F.col("a") == F.col("x.node")).join(maps.alias("y"), F.col("b") == F.col("y.node"))
+    return both.where(parities_agree("x", "y")).select("a", "b")
 
 
 def between_components(posts: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of sets that may be linked but lie in different components so far."""
-    rest = stored(_placed(posts, roots).join(sets.select("node", "n_shingles", "marks", "parity"), "node"), "postings-left")
+    rest = stored(_placed(posts, roots).join(sets.select("node", "parity"), "node"), "postings-left")
     apart = (F.col("x.pair") == F.col("y.pair")) & (F.col("x.root") < F.col("y.root"))
-    across = rest.alias("x").join(rest.alias("y"), apart & may_link("x", "y"))
+    across = rest.alias("x").join(rest.alias("y"), apart & signatures_agree("x", "y") & parities_agree("x", "y"))
     return across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
@@ -204,7 +222,6 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     if not rest.isEmpty():
         roots = components(links.unionByName(confirmed(rest, docs, keyed, sets, words)))
 
-
     named = sets.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
     rooted = keyed.select("doc_id", "n_shingles", "key").join(named, "key", "left")
     ids = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))

@@ -28,6 +28,8 @@ CAPACITY = 2048
 GROUP_PIECES = 100_000
 #: Follows every document.
 END_ID = 0
+#: Text that stands for one token of its own, numbered after all others.
+SPECIAL = "<|endoftext|>"
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 
@@ -41,7 +43,7 @@ class WordTokenizer:
 
     The split pattern of byte-level BPE starts a new part at a space that has
     text on either side, so words can be encoded apart and remembered.  Texts
-    with wider gaps are encoded whole.
+    with wider gaps or special tokens are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -49,18 +51,18 @@ class WordTokenizer:
 
         with open(path, "rb") as source:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, source)}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        ids = self.encoding.encode_ordinary(text)
+        ids = self.encoding.encode(text, allowed_special="all")
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         texts = pc.fill_null(texts, "")
         wide = pc.match_substring_regex(texts, f"{_SPACE} {_SPACE}|{_SPACE} $| $").to_pylist()
         for text, whole in zip(texts.to_pylist(), wide, strict=True):
-            if whole or not text:
+            if whole or not text or SPECIAL in text:
                 yield self._encode(text)
                 continue
             first, *rest = text.split(" ")

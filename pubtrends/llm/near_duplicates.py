@@ -235,6 +235,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5) -> DataFrame:
-    """The rows of ``docs`` whose document its near-duplicate group keeps, each once."""
-    kept = stored(near_duplicates(docs, words).where("kept").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """The rows of ``docs`` whose document its near-duplicate group keeps.
+
+    Of rows that repeat both id and text one stays.
+    """
+    kept = near_duplicates(docs, words).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = stored(kept, "kept-documents")
+    rows_of = lambda ids: docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    several = kept.where("rows > 1")
+    if several.isEmpty():
+        return rows_of(kept)
+    return rows_of(kept.where("rows = 1")).unionByName(rows_of(several).dropDuplicates(["doc_id", "text"]))

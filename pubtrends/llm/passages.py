@@ -1,80 +1,155 @@
-"""Removing lines that repeat across a corpus.
-
-Lines are normalised and hashed, equal digests are grouped over the whole
-corpus, and only the earliest occurrence stays: the one in the document with
-the smallest id, and there the first.  What stays keeps its original offsets.
+"""Removing lines and passages that repeat across a corpus.
+
+Texts are divided into units: short lines stay whole, longer ones are cut at
+words that their own neighbourhood picks, so a passage is cut alike wherever
+it stands in a line.  Units are normalised and hashed, equal digests are
+grouped over the whole corpus, and only the earliest occurrence stays: the one
+in the document with the smallest id, and there the first.  What stays keeps
+its original offsets.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pubtrends.llm.common import documents, stored
+from pubtrends.llm.shingles import mixed, slices, word_hashes
 from pubtrends.session import ship_package
 
 #: Shorter lines may repeat: greetings, headings, list marks.
 LEAST_WORDS = 4
+#: Longer lines are cut into units; inside a line, shorter repeats stay.
+PASSAGE_WORDS = 20
+#: A unit begins at a word whose hash is the lowest among so many words on either side.
+REACH = 3
 
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
-def normalised(line: Column) -> Column:
-    """Lower case, with punctuation dropped and white space made single."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{P}\p{Cc}]+", " "))
 
+def _cut(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where units begin, and whether each is a whole line, given every word's hash and line number."""
+    opens = np.append(True, line[1:] != line[:-1])
+    sizes = np.diff(np.append(np.flatnonzero(opens), len(words)))
+    long = np.repeat(sizes > PASSAGE_WORDS, sizes)
+    lowest = long.copy()
+    for k in range(1, REACH + 1):
+        apart = line[k:] != line[:-k]
+        lowest[k:] &= apart | (words[k:] < words[:-k])
+        lowest[:-k] &= apart | (words[:-k] <= words[k:])
+    begins = np.flatnonzero(opens | lowest)
+    return begins, ~long[begins]
 
-def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """A row (doc_id, line, digest) for each line of at least ``least_words`` words."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "unit"))
-    lines = lines.withColumn("unit", normalised(F.col("unit")))
-    enough = F.length("unit") - F.length(F.replace("unit", F.lit(" "), F.lit(""))) >= least_words - 1
-    return lines.where(enough & (F.col("unit") != "")).select("doc_id", "line", F.unhex(F.md5("unit")).alias("digest"))
 
+def units(docs: DataFrame) -> DataFrame:
+    """A row for each unit of every text: doc_id, version (a hash of the text), at (words before it), words, whole_line, digest.
 
-def _without(text: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-    """Each text without the given lines, and the spans of the lines that stay."""
-    rows = []
-    for whole, drop in zip(text, repeated, strict=True):
-        if drop is None or whole is None:
-            rows.append((None, None))
-            continue
-        gone, at, stay, spans = set(drop), 0, [], []
-        for k, line in enumerate(whole.split("\n")):
-            if k not in gone:
-                stay.append(line)
-                if spans and spans[-1]["end"] == at - 1:
-                    spans[-1]["end"] = at + len(line)
-                else:
-                    spans.append({"start": at, "end": at + len(line)})
-            at += len(line) + 1
-        rows.append(("\n".join(stay), spans))
-    return pd.DataFrame(rows, columns=["text", "kept"])
+    Digests have 64 bits and ignore case and the width of white space.
+    """
+    ship_package(docs.sparkSession)
 
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for data, edges in slices(batch.column(2)):
+                words, starts, bounds = word_hashes(data, edges)
+                if len(words):
+                    text = np.repeat(np.arange(len(edges) - 1), np.diff(bounds))
+                    begins, whole = _cut(words, np.cumsum(data == 10)[starts] + text)
+                    sizes = np.diff(np.append(begins, len(words)))
+                    place = (np.arange(len(words)) - np.repeat(begins, sizes)).astype(np.uint64)
+                    digest = mixed(np.add.reduceat(mixed(words + place * _STEP), begins)).view(np.int64)
+                    owner = pa.array(text[begins] + done)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(begins - bounds[text[begins]], pa.int32()),
+                         pa.array(sizes, pa.int32()), pa.array(whole), pa.array(digest)],
+                        ["doc_id", "version", "at", "words", "whole_line", "digest"])
+                done += len(edges) - 1
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").alias("text")).mapInArrow(
+        divide, f"doc_id {kind}, version long, at int, words int, whole_line boolean, digest long")
+
+
+def _dropped(repeated: list[dict], least_words: int) -> Iterator[tuple[int, int]]:
+    """First word and end of each run of repeated units that goes: long ones, and whole lines."""
+    runs: list[list[dict]] = []
+    for unit in sorted(repeated, key=lambda u: u["at"]):
+        if runs and runs[-1][-1]["at"] + runs[-1][-1]["words"] == unit["at"]:
+            runs[-1].append(unit)
+        else:
+            runs.append([unit])
+    for run in runs:
+        begin, end = run[0]["at"], run[-1]["at"] + run[-1]["words"]
+        if end - begin >= PASSAGE_WORDS:
+            yield begin, end
+        else:
+            yield from ((u["at"], u["at"] + u["words"]) for u in run if u["whole_line"] and u["words"] >= least_words)
+
+
+def kept_spans(text: str, dropped: Iterator[tuple[int, int]]) -> list[dict]:
+    """What stays of a text without some runs of words; whole lines go with their line break."""
+    words, spans, at = [m.span() for m in _WORD.finditer(text)], [], 0
+    for first, last in dropped:
+        start, end = words[first][0], words[last - 1][1]
+        before = text[words[first - 1][1] if first else 0 : start]
+        after = text[end : words[last][0] if last < len(words) else len(text)]
+        if (first == 0 or "\n" in before) and (last == len(words) or "\n" in after):
+            start -= len(before) - before.rfind("\n") - 1
+            if "\n" in after:
+                end += after.index("\n") + 1
+            else:
+                start, end = max(at, start - 1), len(text)
+        elif "\n" not in after:
+            end += len(after)
+        if start > at:
+            spans.append({"start": at, "end": start})
+        at = end
+    return [*spans, {"start": at, "end": len(text)}] if at < len(text) else spans
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with each repeated line removed from ``text`` but for its earliest occurrence.
 
-    Adds ``kept_spans``: the original offsets (code points, the end
-    exclusive) of the runs of lines that stay.  A document may end up empty,
-    with no span.  Null texts stay null.  ``doc_id`` names a document: rows
-    that repeat an id count as one, so each keeps the lines that the first
-    does, and rows without an id are left whole.
+def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the lines and passages of ``text`` that an earlier place has.
+
+    Lines of at least ``least_words`` words go, and inside lines runs of
+    repeated units of ``PASSAGE_WORDS`` words or more; up to a unit at either
+    end of such a passage may stay.  Adds ``kept_spans``: the original offsets
+    (code points, the end exclusive) of what stays, which joined together is
+    the new text.  A document may end up empty, with no span.  Null texts stay
+    null.  Rows that repeat both id and text count as one, so each keeps what
+    the first does; rows without an id are left whole.
     """
-    ship_package(docs.sparkSession)
-    lines = line_digests(docs, least_words)
-    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = stored(first.where("n > 1").select("digest", "first"), "repeated-lines")
-    later = lines.join(first, "digest").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
-    drop = stored(later.groupBy("doc_id").agg(F.collect_set("line").alias("_repeated")), "lines-to-drop")
-    without = F.pandas_udf(_without, "text string, kept array<struct<start:long,end:long>>")
-    marked = docs.join(drop, "doc_id", "left")
-    cut = without(F.when(F.col("_repeated").isNotNull(), F.col("text")), "_repeated")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.length("text").cast("long").alias("end")))
-    marked = marked.withColumn("_cut", cut)
+    found = units(docs)
+    place = F.struct("doc_id", "version", "at")
+    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    first = stored(first.select("digest", "first"), "repeated-units")
+    later = found.join(first, "digest").where(place != F.col("first"))
+    drop = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "words", "whole_line")).alias("_repeated"))
+    drop = stored(drop.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), "units-to-drop")
+
+    def without(text: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for whole, gone in zip(text, repeated, strict=True):
+            spans = None if gone is None or whole is None else kept_spans(whole, _dropped(gone, least_words))
+            rows.append((None if spans is None else "".join(whole[s["start"] : s["end"]] for s in spans), spans))
+        return pd.DataFrame(rows, columns=["text", "kept"])
+
+    without = F.pandas_udf(without, "text string, kept array<struct<start:long,end:long>>")
+    marked = docs.join(drop, (docs["doc_id"] == drop["_doc"]) & (F.xxhash64(docs["text"]) == drop["_version"]), "left")
+    marked = marked.withColumn("_cut", without(F.when(F.col("_repeated").isNotNull(), F.col("text")), "_repeated"))
+    whole = F.when(F.col("text") == "", F.array().cast("array<struct<start:long,end:long>>")).otherwise(
+        F.array(F.struct(F.lit(0).cast("long").alias("start"), F.length("text").cast("long").alias("end"))))
     return marked.select(
         *[F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce("_cut.kept", F.when(F.col("text").isNotNull(), whole)).alias("kept_spans"))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier place already has."""
+    """Every document without the lines and passages that an earlier place already has."""
     return drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))

@@ -1,4 +1,4 @@
-"""Hashed word shingles of many texts at once, for use inside tasks."""
+"""Hashed words and word shingles of many texts at once, for use inside tasks."""
 
 from __future__ import annotations
 
@@ -28,8 +28,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased), and where each text's words begin and end."""
+def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes of some texts at a time, in order, and the bounds of each text in them; null counts as empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    buffer = texts.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8) if buffer is not None else np.empty(0, np.uint8)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
+        at = to
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z lower-cased), the byte each begins at, and the bounds of each text's words."""
     text = ~_SPACES[data]
     first = text.copy()
     first[1:] &= ~text[:-1]
@@ -38,10 +51,10 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(first)
     bounds = np.searchsorted(starts, edges)
     if not len(starts):
-        return np.empty(0, np.uint64), bounds
+        return np.empty(0, np.uint64), starts, bounds
     place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)]))))
     powers = np.cumprod(np.full(int(place.max()) + 1, _BASE, np.uint64))
-    return mixed(np.add.reduceat(_BYTE[_LOWER[data]] * powers[place], starts)), bounds
+    return mixed(np.add.reduceat(_BYTE[_LOWER[data]] * powers[place], starts)), starts, bounds
 
 
 def shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,14 +64,8 @@ def shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarra
     with fewer words has its whole sequence as one shingle; one without words
     has none.  A hash occurs as often as its shingle.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    buffer = texts.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8) if buffer is not None else np.empty(0, np.uint8)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        words, bounds = _word_hashes(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+    for data, edges in slices(texts):
+        words, _, bounds = word_hashes(data, edges)
         counts = np.diff(bounds)
         end = np.repeat(bounds[1:], counts)
         index = np.arange(len(words))
@@ -68,4 +75,3 @@ def shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarra
             sums[there] += words[index[there] + k] * _PLACE[k]
         begins = (index + size <= end) | (index == np.repeat(bounds[:-1], counts))
         yield mixed(sums[begins]), np.append(0, np.cumsum(begins))[bounds]
-        at = to

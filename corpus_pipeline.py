@@ -34,7 +34,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one already has."""
+    """Documents without the lines and long passages that an earlier one already has."""
     return _recounted(drop_repeated_lines(docs).select(*[f"`{c}`" for c in docs.columns]))
 
 

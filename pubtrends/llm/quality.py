@@ -20,7 +20,7 @@ from pubtrends.llm.common import WORD_GAP, documents, let
 BUCKETS = 1 << 16
 #: The trusted model is fitted on at most so many labelled documents.
 MAX_TRUSTED = 100_000
-#: N-grams of each bucket that are assumed to be spread evenly.
+#: Trusted n-grams of each bucket that are assumed to be as frequent as in the corpus.
 PRIOR = 30
 #: Mean log-likelihood ratio below which a document is rejected.
 THRESHOLD = -0.2
@@ -70,10 +70,11 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max
 
     ``trusted`` has the ``doc_id`` of trusted documents, of which at most
     ``max_trusted`` are used, chosen by hash.  Corpus counts cover every
-    document.  Each bucket also gets ``PRIOR`` n-grams that occur as often in
-    both, so that what is rare says little at any size of the corpus.  With no
-    trusted document every ratio is 0.  The result has one number per bucket,
-    whatever the size of the corpus.
+    document, scaled to the size of the trusted text.  Each bucket also gets
+    ``PRIOR`` n-grams in both, so that few trusted documents pull the ratios
+    towards 0, however large the corpus is.  With no trusted document every
+    ratio is 0.  The result has one number per bucket, whatever the size of
+    the corpus.
     """
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("good", F.lit(1))), "doc_id", "left")
@@ -82,7 +83,7 @@ def ratio_table(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, max
     share = sum(r["good"] for r in counts) / max(1, sum(r["all"] for r in counts))
     ratios = [0.0] * buckets
     for row in counts if share else ():
-        ratios[row["bucket"]] = math.log((row["good"] / share + PRIOR) / (row["all"] + PRIOR))
+        ratios[row["bucket"]] = math.log((row["good"] + PRIOR) / (row["all"] * share + PRIOR))
     return ratios
 
 

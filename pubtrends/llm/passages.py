@@ -1,11 +1,11 @@
 """Removing lines and passages that repeat across a corpus.
 
-Texts are divided into units: short lines stay whole, longer ones are cut at
-words that their own neighbourhood picks, so a passage is cut alike wherever
-it stands in a line.  Units are normalised and hashed, equal digests are
-grouped over the whole corpus, and only the earliest occurrence stays: the one
-in the document with the smallest id, and there the first.  What stays keeps
-its original offsets.
+Texts are cut into units at words that their own neighbourhood picks, whatever
+the line breaks, so a passage is cut alike wherever it stands and however it is
+wrapped.  Groups of neighbouring units, groups of neighbouring lines and single
+lines are normalised and hashed.  Equal digests are grouped over the whole
+corpus, and only the earliest occurrence stays: the one in the document with
+the smallest id, and there the first.  What stays keeps its original offsets.
 """
 
 from __future__ import annotations
@@ -24,33 +24,58 @@ from pubtrends.session import ship_package
 
 #: Shorter lines may repeat: greetings, headings, list marks.
 LEAST_WORDS = 4
-#: Longer lines are cut into units; inside a line, shorter repeats stay.
+#: Inside a line, shorter repeats stay.
 PASSAGE_WORDS = 20
 #: A unit begins at a word whose hash is the lowest among so many words on either side.
 REACH = 3
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
-def _cut(words: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where units begin, and whether each is a whole line, given every word's hash and line number."""
-    opens = np.append(True, line[1:] != line[:-1])
-    sizes = np.diff(np.append(np.flatnonzero(opens), len(words)))
-    long = np.repeat(sizes > PASSAGE_WORDS, sizes)
-    lowest = long.copy()
+def _picked(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether a unit begins at each word, given every word's hash and text number."""
+    lowest = np.ones(len(words), bool)
     for k in range(1, REACH + 1):
-        apart = line[k:] != line[:-k]
+        apart = text[k:] != text[:-k]
         lowest[k:] &= apart | (words[k:] < words[:-k])
         lowest[:-k] &= apart | (words[:-k] <= words[k:])
-    begins = np.flatnonzero(opens | lowest)
-    return begins, ~long[begins]
+    return lowest | _changes(text)
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """A row for each unit of every text: doc_id, version (a hash of the text), at (words before it), words, whole_line, digest.
+def _changes(number: np.ndarray) -> np.ndarray:
+    return np.append(True, number[1:] != number[:-1])
 
-    Digests have 64 bits and ignore case and the width of white space.
+
+def _groups(edges: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the smallest groups of neighbours with ``PASSAGE_WORDS`` words, from each edge on and back.
+
+    Together they cover every run of neighbours that has so many words.
+    """
+    on = np.searchsorted(edges, edges[:-1] + PASSAGE_WORDS)
+    back = np.searchsorted(edges, edges[1:] - PASSAGE_WORDS, "right") - 1
+    first = np.concatenate([edges[:-1][on < len(edges)], edges[back[back >= 0]]])
+    end = np.concatenate([edges[on[on < len(edges)]], edges[1:][back >= 0]])
+    inside = text[first] == text[end - 1]
+    return first[inside], end[inside]
+
+
+def _spans(words: np.ndarray, text: np.ndarray, line: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and digest of all that is compared."""
+    lines = np.append(np.flatnonzero(_changes(line)), len(words))
+    long = np.diff(lines) >= least_words
+    found = [_groups(np.append(np.flatnonzero(_picked(words, text)), len(words)), text), _groups(lines, text), (lines[:-1][long], lines[1:][long])]
+    both = np.unique(np.concatenate([first << 32 | end for first, end in found]))
+    first, end = both >> 32, both & 0xFFFFFFFF
+    sums = np.append(np.uint64(0), np.cumsum(words * np.cumprod(np.full(len(words), _STEP))))
+    return first, end, mixed((sums[end] - sums[first]) * np.cumprod(np.full(len(words), _STEP_BACK))[first])
+
+
+def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """A row for each line and group of every text: doc_id, version (a hash of the text), at (words before it), words, digest.
+
+    Digests have 64 bits and ignore case, line breaks and the width of white space.
     """
     ship_package(docs.sparkSession)
 
@@ -61,36 +86,30 @@ def units(docs: DataFrame) -> DataFrame:
                 words, starts, bounds = word_hashes(data, edges)
                 if len(words):
                     text = np.repeat(np.arange(len(edges) - 1), np.diff(bounds))
-                    begins, whole = _cut(words, np.cumsum(data == 10)[starts] + text)
-                    sizes = np.diff(np.append(begins, len(words)))
-                    place = (np.arange(len(words)) - np.repeat(begins, sizes)).astype(np.uint64)
-                    digest = mixed(np.add.reduceat(mixed(words + place * _STEP), begins)).view(np.int64)
-                    owner = pa.array(text[begins] + done)
+                    first, end, digest = _spans(words, text, np.cumsum(data == 10)[starts] + text, least_words)
+                    owner = pa.array(text[first] + done)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(begins - bounds[text[begins]], pa.int32()),
-                         pa.array(sizes, pa.int32()), pa.array(whole), pa.array(digest)],
-                        ["doc_id", "version", "at", "words", "whole_line", "digest"])
+                        [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(first - bounds[text[first]], pa.int32()),
+                         pa.array(end - first, pa.int32()), pa.array(digest.view(np.int64))],
+                        ["doc_id", "version", "at", "words", "digest"])
                 done += len(edges) - 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").alias("text")).mapInArrow(
-        divide, f"doc_id {kind}, version long, at int, words int, whole_line boolean, digest long")
+        divide, f"doc_id {kind}, version long, at int, words int, digest long")
 
 
-def _dropped(repeated: list[dict], least_words: int) -> Iterator[tuple[int, int]]:
-    """First word and end of each run of repeated units that goes: long ones, and whole lines."""
-    runs: list[list[dict]] = []
+def _dropped(repeated: list[dict]) -> Iterator[tuple[int, int]]:
+    """First word and end of each run of words that repeated lines and groups cover."""
+    begin = end = 0
     for unit in sorted(repeated, key=lambda u: u["at"]):
-        if runs and runs[-1][-1]["at"] + runs[-1][-1]["words"] == unit["at"]:
-            runs[-1].append(unit)
-        else:
-            runs.append([unit])
-    for run in runs:
-        begin, end = run[0]["at"], run[-1]["at"] + run[-1]["words"]
-        if end - begin >= PASSAGE_WORDS:
-            yield begin, end
-        else:
-            yield from ((u["at"], u["at"] + u["words"]) for u in run if u["whole_line"] and u["words"] >= least_words)
+        if unit["at"] > end:
+            if end > begin:
+                yield begin, end
+            begin = unit["at"]
+        end = max(end, unit["at"] + unit["words"])
+    if end > begin:
+        yield begin, end
 
 
 def kept_spans(text: str, dropped: Iterator[tuple[int, int]]) -> list[dict]:
@@ -117,26 +136,27 @@ def kept_spans(text: str, dropped: Iterator[tuple[int, int]]) -> list[dict]:
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines and passages of ``text`` that an earlier place has.
 
-    Lines of at least ``least_words`` words go, and inside lines runs of
-    repeated units of ``PASSAGE_WORDS`` words or more; up to a unit at either
-    end of such a passage may stay.  Adds ``kept_spans``: the original offsets
+    Lines of at least ``least_words`` words go, and passages of
+    ``PASSAGE_WORDS`` words or more that one earlier place has as a whole,
+    however they are wrapped; up to a unit at either end of such a passage may
+    stay.  Adds ``kept_spans``: the original offsets
     (code points, the end exclusive) of what stays, which joined together is
     the new text.  A document may end up empty, with no span.  Null texts stay
     null.  Rows that repeat both id and text count as one, so each keeps what
     the first does; rows without an id are left whole.
     """
-    found = units(docs)
+    found = units(docs, least_words)
     place = F.struct("doc_id", "version", "at")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     first = stored(first.select("digest", "first"), "repeated-units")
     later = found.join(first, "digest").where(place != F.col("first"))
-    drop = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "words", "whole_line")).alias("_repeated"))
+    drop = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "words")).alias("_repeated"))
     drop = stored(drop.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), "units-to-drop")
 
     def without(text: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
         for whole, gone in zip(text, repeated, strict=True):
-            spans = None if gone is None or whole is None else kept_spans(whole, _dropped(gone, least_words))
+            spans = None if gone is None or whole is None else kept_spans(whole, _dropped(gone))
             rows.append((None if spans is None else "".join(whole[s["start"] : s["end"]] for s in spans), spans))
         return pd.DataFrame(rows, columns=["text", "kept"])
 

@@ -14,6 +14,7 @@ import hmac
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -26,15 +27,19 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme",
 MALE_TITLES = ("Mr", "Herr", "Señor", "Sr", "Monsieur", "Господин")
 OTHER_TITLES = ("Dr", "Prof")
 
-_NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+_NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
+_NAMES = rf"(?:[^\W\d_]\.[ ]?)*{_NAME}"
+#: A North American number without country code; other numbers end before it.
+_LOCAL = r"\d{3}[.-]\d{3}[.-]\d{4}(?!\w)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
-    "name": rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.?[ ]{_NAME}(?:[ ]{_NAME})?",
+    "card": rf"(?<![\w+])(?!{_LOCAL})\d(?:(?:[ -](?!{_LOCAL}))?\d){{12,18}}(?!\w|\.\d)",
+    "phone": rf"(?<![\w+])(?:\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[ .-](?!{_LOCAL}))?\d{{2,4}}){{1,4}}|\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}|{_LOCAL})(?!\w)",
+    "name": rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.?[ ]{_NAMES}(?:[ ]{_NAMES})?",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
+_WORD, _PART, _DIGITS = re.compile(_NAME), re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 #: What a text must have to hold any of them, as a quick test in SQL.
 _HINT = rf"@|[0-9][ .)-]?[0-9]|({'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})[. ]"
 
@@ -56,48 +61,78 @@ def script(word: str) -> str:
     return "cyrillic" if 0x400 <= code < 0x530 else "greek" if 0x370 <= code < 0x400 else "latin"
 
 
+def _found(text: str) -> Iterator[tuple[int, int, str, list[re.Match]]]:
+    """Start, end and kind of what the patterns find, and the parts of names.
+
+    Where digits are no valid card, the search goes on after their first group.
+    """
+    at = 0
+    while found := _ANY.search(text, at):
+        kind, (start, at), parts = found.lastgroup, found.span(), []
+        if kind == "card":
+            ends = [m.end() for m in _DIGITS.finditer(text, start, at)]
+            at = next((e for e in reversed(ends) if _is_card(re.sub(r"\D", "", text[start:e]))), None)
+            if at is None:
+                at = ends[0]
+                continue
+        elif kind == "name":
+            at = text.index(" ", start) + 1
+            parts = list(takewhile(lambda m: m.group()[0].isupper(), _WORD.finditer(text, at, found.end())))
+            at = parts[-1].end() if parts else at
+        yield start, at, kind, parts
+
+
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and not luhn(digits)
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order.
 
     Spelling variants of a value share a canonical one.  A name gives one
-    entity for each part, so that a surname alone stays with its bearer.
+    entity for each part, so that a surname alone stays with its bearer, and
+    is found again wherever the text has it without a title.  An initial
+    stands for the given name that the text has before the same surname.
     """
-    for found in _ANY.finditer(text):
-        kind, whole, at = found.lastgroup, found.group(), found.start()
+    found, roles, given = list(_found(text)), {}, {}
+    for start, _, kind, parts in found:
         if kind == "name":
-            title, *names = re.split(r"[ ]", whole)
-            gender = "f" if title.strip(".") in FEMALE_TITLES else "m" if title.strip(".") in MALE_TITLES else "x"
-            names = [n for n in names if n[0].isupper()] if names and names[0][0].isupper() else []
-            start = at + len(title) + 1
+            title, names = re.split(r"[. ]", text[start : start + 20])[0], [p.group().lower() for p in parts]
+            gender = "f" if title in FEMALE_TITLES else "m" if title in MALE_TITLES else "x"
             for k, name in enumerate(names):
-                role = f"given-{gender}" if k == 0 and len(names) == 2 else "surname"
-                yield start, start + len(name), role, name.lower()
-                start += len(name) + 1
-        elif kind == "email":
-            yield at, at + len(whole), kind, whole.lower()
-        elif kind == "ip":
-            yield at, at + len(whole), kind, whole
-        else:
+                if len(name) > 1:
+                    roles.setdefault(name, "surname" if k == len(names) - 1 else f"given-{gender}")
+                    given.setdefault((name[0], names[-1]), name) if k < len(names) - 1 else None
+    common = {w for w in _PART.findall(text) if w in roles} if roles else set()
+    at = 0
+    for start, end, kind, parts in found:
+        yield from _again(text, at, start, roles, common)
+        at, whole = end, text[start:end]
+        if kind == "name":
+            for part in parts:
+                name = part.group().lower()
+                name = given.get((name, parts[-1].group().lower()), name) if len(name) == 1 else name
+                yield *part.span(), roles.get(name, "surname"), name
+        elif kind == "phone":
             digits = re.sub(r"\D", "", whole)
-            if kind == "card" and luhn(digits):
-                yield from _cards(whole, at)
-            else:
-                yield at, at + len(whole), kind, digits
-
-
-def _cards(run: str, at: int) -> Iterator[tuple[int, int, str, str]]:
-    """Valid card numbers among groups of digits that stand beside other numbers."""
-    parts = [(m.start(), m.end()) for m in re.finditer(r"\d+", run)]
-    k = 0
-    while k < len(parts):
-        for j in range(len(parts), k, -1):
-            a, b = parts[k][0], parts[j - 1][1]
-            digits = re.sub(r"\D", "", run[a:b])
-            if 13 <= len(digits) <= 19 and not luhn(digits):
-                yield at + a, at + b, "card", digits
-                k = j - 1
-                break
-        k += 1
+            yield start, end, kind, digits[-10:] if whole[0] != "+" or len(digits) == 11 and digits[0] == "1" else f"+{digits}"
+        else:
+            yield start, end, kind, whole.lower() if kind == "email" else whole if kind == "ip" else re.sub(r"\D", "", whole)
+    yield from _again(text, at, len(text), roles, common)
+
+
+def _again(text: str, start: int, end: int, roles: dict[str, str], common: set[str]) -> Iterator[tuple[int, int, str, str]]:
+    """Known names without a title.
+
+    A name that the text also has as a common word is left where a sentence begins.
+    """
+    for word in _WORD.finditer(text, start, end) if roles else ():
+        for part in [word] if word.group().lower() in roles else _PART.finditer(text, *word.span()):
+            name = part.group().lower()
+            if name in roles and part.group()[0].isupper():
+                before = text[max(0, part.start() - 9) : part.start()].rstrip(" ")
+                if name not in common or before and before[-1] not in ".!?:\n\"“":
+                    yield *part.span(), roles[name], name
 
 
 def _stream(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
@@ -130,11 +165,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         body = value[0] + "".join(str(next(random) % 10) for _ in value[2:])
         return next(body + str(d) for d in range(10) if not luhn(body + str(d)))
     if kind == "phone":
-        if len(value) == 10 or len(value) == 11 and value[0] == "1":
+        if value[0] != "+":
             # Exchange 555 is set aside for invented North American numbers.
             area, line = (f"{(next(random) << 8 | next(random)) % n:0{w}}" for n, w in ((800, 3), (10_000, 4)))
-            return f"{value[:-10]}{int(area) + 200}555{line}"
-        return value[:2] + "".join(str(next(random) % 10) for _ in value[2:])
+            return f"{int(area) + 200}555{line}"
+        return value[:3] + "".join(str(next(random) % 10) for _ in value[3:])
     used = script(value)
     consonants, vowels = SYLLABLES[used]
     stem = "".join(consonants[next(random) % len(consonants)] + vowels[next(random) % 5] for _ in range(3 + attempt // 2))
@@ -144,13 +179,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def shaped(found: str, kind: str, replacement: str) -> str:
     """A canonical surrogate in the spelling of the text it replaces."""
     if kind in ("card", "phone"):
-        digits = iter(replacement)
+        country = "1" if kind == "phone" and replacement[0] != "+" and found[0] == "+" else ""
+        digits = iter(country + replacement.strip("+"))
         return "".join(next(digits) if c.isdigit() else c for c in found)
     if kind == "email":
         return replacement.upper() if found.isupper() else replacement
     if kind == "ip":
         return replacement
-    return replacement.upper() if found.isupper() and len(found) > 1 else replacement.capitalize() if found[0].isupper() else replacement
+    if len(found) == 1:
+        return replacement[0].upper()
+    return replacement.upper() if found.isupper() else replacement.capitalize() if found[0].isupper() else replacement
 
 
 def _hinted(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and clauses.
 
 Blank lines separate sections, line ends separate paragraphs, and paragraphs
-are cut into clauses after punctuation.  A node's digest covers its
+are cut into clauses after punctuation; long ones without spaces are cut where
+their own characters decide, so an edit changes few of them.  A node's digest covers its
 children's, so equal roots mean equal texts, and where two trees differ only
 the differing branches need following to find an edit.
 """
@@ -9,26 +10,52 @@ the differing branches need following to find an edit.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
+from pubtrends.llm.shingles import mixed
 from pubtrends.session import ship_package
 
 #: Up to 64 characters, then the rest of the word with its punctuation and space.
-_CLAUSE = re.compile(r"[^.,;:!?]{1,64}[^\s.,;:!?]*[.,;:!?]*\s?|[.,;:!?]+\s?")
+_ENDS = ".,;:!?。，、；：！？．｡､"
+_CLAUSE = re.compile(rf"[^{_ENDS}]{{1,64}}[^\s{_ENDS}]*[{_ENDS}]*\s?|[{_ENDS}]+\s?")
+#: Longer clauses are cut again.
+LONGEST = 128
+#: They are cut before a character whose hash is the lowest among so many on either side.
+REACH = 12
 
 
 def _digest(parts: bytes) -> bytes:
     return blake2b(parts, digest_size=16).digest()
 
 
+def _clauses(line: str) -> Iterator[str]:
+    for clause in _CLAUSE.findall(line):
+        if len(clause) <= LONGEST:
+            yield clause
+            continue
+        codes = np.frombuffer(clause.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        hashes = mixed(codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:])
+        lowest = np.ones(len(hashes), bool)
+        for k in range(1, REACH + 1):
+            lowest[k:] &= hashes[k:] < hashes[:-k]
+            lowest[:-k] &= hashes[:-k] <= hashes[k:]
+        cuts = [0, *(np.flatnonzero(lowest[1:]) + 1).tolist(), len(clause)]
+        for start, end in pairwise(cuts):
+            # One character over and over has no lowest hash.
+            yield from (clause[k : min(k + LONGEST, end)] for k in range(start, end, LONGEST))
+
+
 @lru_cache(maxsize=2048)
 def _paragraph(line: str) -> tuple[bytes, tuple[tuple[bytes, int], ...]]:
     """A paragraph's digest and its clauses' digests and lengths."""
-    leaves = tuple((_digest(x.encode("utf-8", "surrogatepass")), len(x)) for x in _CLAUSE.findall(line))
+    leaves = tuple((_digest(x.encode("utf-8", "surrogatepass")), len(x)) for x in _clauses(line))
     return _digest(b"p" + b"".join(d for d, _ in leaves)), leaves
 
 

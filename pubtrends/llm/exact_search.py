@@ -21,10 +21,10 @@ from pubtrends.session import prepare
 PIVOTS = 48
 #: Rows that pivots are chosen from.  The choice affects speed, never the result.
 PIVOT_SAMPLE = 1_000
-#: Vectors that are scored between two looks at the bounds.
+#: Vectors that are scored before the first look back at the bounds.
 STEP = 64
 #: Share of the largest squared distance by which rounding can move a bound, and more.
-SLACK = 1e-6
+SLACK = 4e-6
 
 #: What :func:`nearest_vectors` returns, over the table ``embeddings``.
 NEAREST_SQL = """
@@ -88,7 +88,7 @@ def exact_top(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256)
         for batch in batches:
             for at in range(batch.num_rows):
                 q, tile = opened(batch.column("q")[at].as_py()), batch.column("c")[at].as_py()
-                distances = np.frombuffer(tile.pop("distances"), np.float64).reshape(tile["n"], -1)
+                distances = np.frombuffer(tile.pop("distances"), np.float32).reshape(-1, tile["n"])
                 c, own = opened(tile), q["row"][:, 0]
                 squares = (q["vector"].astype(float) ** 2).sum(1) + radius
                 to_pivots = _products(q["vector"], pivots)
@@ -98,14 +98,12 @@ def exact_top(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256)
                     bars = np.sort(others, 1)[:, ::-1][:, :k]
                     reached[own[0]] = np.pad(bars, ((0, 0), (0, k - bars.shape[1])), constant_values=-np.inf)[:, -1]
                 bar = reached[own[0]]
-                to_pivots = np.sqrt(np.maximum(squares[:, None] - 2 * to_pivots, 0))
-                apart = np.zeros((len(own), len(distances)))
-                for p in range(len(pivots)):
-                    np.maximum(apart, np.abs(to_pivots[:, p, None] - distances[:, p]), out=apart)
-                most = (squares[:, None] * (1 + SLACK) - apart**2) / 2
+                to_pivots = np.sqrt(np.maximum(squares[:, None] - 2 * to_pivots, 0)).astype(np.float32)
                 found = []
                 for i in range(len(own)):
-                    rows_, scores = _in_bound_order(q["vector"][i], c, most[i], own[i], bar[i], k)
+                    apart = np.abs(distances - to_pivots[i, :, None]).max(0, initial=0).astype(float)
+                    most = (squares[i] * (1 + SLACK) - apart**2) / 2
+                    rows_, scores = _in_bound_order(q["vector"][i], c, most, own[i], bar[i], k)
                     if len(rows_) == k:
                         bar[i] = max(bar[i], scores[-1])
                     found.append(np.stack([
@@ -128,7 +126,8 @@ def _with_distances(all_tiles: DataFrame, pivots: np.ndarray, lift: np.ndarray,
             for tile in batch.to_pylist():
                 own = opened(tile)["vector"].astype(float)
                 raised = np.sqrt(np.maximum(radius - (own**2).sum(1), 0))
-                packed.append(np.sqrt(np.maximum(2 * (radius - _products(own, pivots) - raised[:, None] * lift), 0)).tobytes())
+                apart = np.sqrt(np.maximum(2 * (radius - _products(pivots, own) - lift[:, None] * raised), 0))
+                packed.append(apart.astype(np.float32).tobytes())
             yield batch.append_column("distances", pa.array(packed, pa.binary()))
 
     return all_tiles.mapInArrow(measure, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in all_tiles.schema) + ", distances binary")
@@ -139,18 +138,19 @@ def _in_bound_order(query: np.ndarray, c: dict, most: np.ndarray, own: int, bar:
     left = np.flatnonzero((most >= bar) & (c["row"][:, 0] != own))
     left = left[np.argsort(-most[left], kind="stable")]
     width = min(len(query), c["vector"].shape[1])
-    best, scores = left[:0], np.empty(0, np.int64)
-    for at in range(0, len(left), STEP):
-        if most[left[at]] < bar:
-            break
-        step = left[at : at + STEP]
-        best, scores = np.append(best, step), np.append(scores, c["vector"][step, :width] @ query[:width])
+    best, scores, at = left[:0], np.empty(0, np.int64), 0
+    while at < len(left) and most[left[at]] >= bar:
+        # Steps double, as bounds that eliminated little so far will hardly eliminate much next.
+        step = left[at : at + max(STEP, at)]
+        at += len(step)
+        own = c["vector"][step, :width] @ query[:width]
+        good = own >= bar
+        best, scores = np.append(best, step[good]), np.append(scores, own[good])
         keep = np.lexsort((c["row"][best, 0], c["vec_id"][best, 0], -scores))[:k]
         best, scores = best[keep], scores[keep]
         if len(best) == k:
             bar = max(bar, scores[-1])
-    good = scores >= bar
-    return best[good], scores[good]
+    return best, scores
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

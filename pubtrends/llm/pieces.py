@@ -8,9 +8,11 @@ weigh nothing and others minus infinity.
 
 A giant document is cut into chunks at fixed places, wherever they fall.  A
 boundary's states are the pieces that may lie across it.  Each chunk yields a
-matrix of the best weights from its entry to its exit states; the matrices
-are multiplied in the (max, +) algebra, which is associative; the best state
-at each boundary follows, and each chunk then traces back its own part.
+matrix of the best weights from its entry to its exit states.  The matrices
+are multiplied in the (max, +) algebra, which is associative, so blocks of
+neighbouring chunks are multiplied in parallel and their products then joined.
+The best state at each boundary follows, first between blocks and then inside
+them, and each chunk traces back its own part.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate, pairwise
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,8 +35,12 @@ from pubtrends.session import ship_package
 #: Characters from which a document is split, and those of one chunk.
 GIANT_CHARS = 32_768
 CHUNK_CHARS = 16_384
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Chunks whose matrices one task multiplies.
+BLOCK_CHUNKS = 128
+#: Bytes of words and their ids that a worker remembers, about.
+REMEMBERED_BYTES = 48 << 20
+#: Bytes that Python needs for a remembered word besides its characters and ids.
+_ENTRY_BYTES = 200
 
 _SPACE = "▁"
 #: A word with the spaces before it.  No piece has a space after another character.
@@ -73,7 +79,9 @@ class Model:
         self.unknown = min(self.scores[k] for k in self.ids.values()) - 10
         self.bytes = [bytes([int(n[3:5], 16)]) if p.type == 6 else n.replace(_SPACE, " ").encode() for n, p in zip(self.names, proto.pieces, strict=True)]
         self.known: dict[str, bytes] = {}
-        self.stays = lru_cache(maxsize=1_000_000)(self._stays)
+        self.older: dict[str, bytes] = {}
+        self.known_bytes = 0
+        self.stays = lru_cache(maxsize=100_000)(self._stays)
 
     def normal(self, text: str) -> str:
         return self.prefix + text.replace(" ", _SPACE) if text else ""
@@ -81,10 +89,15 @@ class Model:
     def words(self, text: str) -> bytes:
         """Ids of whole words as little-endian 32-bit numbers."""
         parts = _WORD.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := list({w for w in parts if w not in self.known}):
-            self.known.update((w, np.asarray(ids, "<u4").tobytes()) for w, ids in zip(new, self.solver.encode(new, num_threads=1), strict=True))
+        if self.known_bytes > REMEMBERED_BYTES // 2:
+            # Words that are still in use come back from the older half.
+            self.older, self.known, self.known_bytes = self.known, {}, 0
+        if missing := {w for w in parts if w not in self.known}:
+            found = {w: self.older[w] for w in missing if w in self.older}
+            new = list(missing - found.keys())
+            found.update((w, np.asarray(ids, "<u4").tobytes()) for w, ids in zip(new, self.solver.encode(new, num_threads=1), strict=True))
+            self.known.update(found)
+            self.known_bytes += sum(len(w) + len(ids) + _ENTRY_BYTES for w, ids in found.items())
         return b"".join(map(self.known.__getitem__, parts))
 
     def _stays(self, left: str, right: str) -> bool:
@@ -143,10 +156,10 @@ class Model:
         """The states at a boundary: pieces that start before it and end there or beyond."""
         return [(piece, i + len(piece) - at) for i in range(max(0, at - self.longest), at) for piece in self.starting(text, i) if i + len(piece) >= at]
 
-    def chunk_paths(self, text: str, at: int, end: int, entry: State) -> dict[State, tuple[float, bytes]]:
-        """As :meth:`paths`, with ids; whole words inside the chunk are not searched again."""
+    def chunk_paths(self, text: str, at: int, end: int, entry: State, with_ids: bool = True) -> dict[State, tuple[float, bytes]]:
+        """As :meth:`paths`, with ids if wanted; whole words inside the chunk are not searched again."""
         cuts = [m.start() for m in _WORD.finditer(text, at) if at + entry[1] <= m.start() < end and m.start() > at and text[m.start()] == _SPACE and text[m.start() - 1] != _SPACE]
-        ids = lambda found: b"".join(np.asarray(self.piece_ids(p), "<u4").tobytes() for p in found)
+        ids = lambda found: b"".join(np.asarray(self.piece_ids(p), "<u4").tobytes() for p in found) if with_ids else b""
         if not cuts:
             return {s: (w, ids(p)) for s, (w, p) in self.paths(text, at, entry, end).items()}
         heads = [found for (_, over), found in self.paths(text[: cuts[0]], at, entry, cuts[0]).items() if over == 0]
@@ -154,7 +167,7 @@ class Model:
             return {}
         best, path = max(heads, key=lambda found: found[0])
         head = best, ids(path)
-        middle = self.words(text[cuts[0] : cuts[-1]])
+        middle = self.words(text[cuts[0] : cuts[-1]]) if with_ids or not self.bpe else b""
         known = 0.0 if self.bpe else math.fsum(self.scores[i] for i in np.frombuffer(middle, "<u4"))
         tail = self.paths(text, cuts[-1], START, end)
         return {s: (head[0] + known + w, head[1] + middle + ids(p)) for s, (w, p) in tail.items()}
@@ -183,25 +196,42 @@ def product(left: Matrix, right: Matrix) -> Matrix:
     return out
 
 
-def boundary_states(matrices: list[Matrix]) -> list[State]:
-    """The states of the best path at the start, at each boundary, and at the end."""
-    so_far = [m[START] for m in accumulate(matrices, product)]
-    state = max((s for s in so_far[-1] if s[1] == 0), key=so_far[-1].__getitem__)
+def boundary_states(matrices: list[Matrix], start: State = START, end: State | None = None) -> list[State]:
+    """The states of the best path at the start, at each boundary, and at the end (the best one there, unless given)."""
+    so_far = [{start: 0.0}]
+    for matrix in matrices:
+        so_far.append(product({start: so_far[-1]}, matrix)[start])
+    state = end or max((s for s in so_far[-1] if s[1] == 0), key=so_far[-1].__getitem__)
     states = [state]
-    for before, matrix in zip(reversed([{START: 0.0}, *so_far[:-1]]), reversed(matrices), strict=True):
+    for before, matrix in zip(reversed(so_far[:-1]), reversed(matrices), strict=True):
         state = max((s for s in before if state in matrix.get(s, {})), key=lambda s: before[s] + matrix[s][state])
         states.append(state)
     return states[::-1]
 
 
 _CHUNK = "row long, chunk int, before string, body string, after string"
-_ROUTE = "array<struct<entry:string,entry_over:int,exit:string,exit_over:int,weight:double>>"
+_ENDS = ["entry", "entry_over", "exit", "exit_over"]
+_CELLS = "array<struct<entry:string,entry_over:int,exit:string,exit_over:int,weight:double>>"
+
+
+def _cells(matrix: Matrix) -> list[dict]:
+    """A matrix as Spark stores it."""
+    return [{"entry": a[0], "entry_over": a[1], "exit": b[0], "exit_over": b[1], "weight": w} for a, row in matrix.items() for b, w in row.items()]
+
+
+def _matrices(rows: pd.DataFrame) -> list[Matrix]:
+    matrices: list[Matrix] = []
+    for cells in rows["matrix"]:
+        matrices.append({})
+        for c in cells:
+            matrices[-1].setdefault((c["entry"], c["entry_over"]), {})[c["exit"], c["exit_over"]] = c["weight"]
+    return matrices
 
 
 def _transfer(model: Model, before: str, body: str, after: str) -> Matrix:
     text, at = before + body + after, len(before)
     entries = model.across(text, at) if before else [START]
-    return {e: {s: w for s, (w, _) in model.chunk_paths(text, at, at + len(body), e).items()} for e in entries}
+    return {e: {s: w for s, (w, _) in model.chunk_paths(text, at, at + len(body), e, with_ids=False).items()} for e in entries}
 
 
 def encode(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -234,20 +264,19 @@ def encode(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS, chu
 
     def transfers(before: pd.Series, body: pd.Series, after: pd.Series) -> pd.Series:
         model = _model(model_path)
-        return pd.Series([
-            [{"entry": e[0], "entry_over": e[1], "exit": x[0], "exit_over": x[1], "weight": w} for e, row in _transfer(model, *texts).items() for x, w in row.items()]
-            for texts in zip(before, body, after, strict=True)])
-
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
-        matrices: list[Matrix] = []
-        for cells in rows["matrix"]:
-            matrix: Matrix = {}
-            for c in cells:
-                matrix.setdefault((c["entry"], c["entry_over"]), {})[c["exit"], c["exit_over"]] = c["weight"]
-            matrices.append(matrix)
-        ends = [(*a, *b) for a, b in pairwise(boundary_states(matrices))]
-        return pd.concat([rows[["row", "chunk"]].reset_index(drop=True), pd.DataFrame(ends, columns=["entry", "entry_over", "exit", "exit_over"])], axis=1)
+        return pd.Series([_cells(_transfer(model, *texts)) for texts in zip(before, body, after, strict=True)])
+
+    def multiply(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = reduce(product, _matrices(rows.sort_values("chunk")))
+        return pd.DataFrame({"row": rows["row"][:1], "block": rows["block"][:1], "matrix": [_cells(whole)]})
+
+    def between(part: str, rows: pd.DataFrame) -> pd.DataFrame:
+        """The states at both ends of each part, in a document or between the given ends of a block."""
+        rows = rows.sort_values(part)
+        first = rows.iloc[0]
+        given = [(first["entry"], first["entry_over"]), (first["exit"], first["exit_over"])] if "entry" in rows else []
+        ends = [(*a, *b) for a, b in pairwise(boundary_states(_matrices(rows), *given))]
+        return pd.concat([rows[["row", part]].reset_index(drop=True), pd.DataFrame(ends, columns=_ENDS)], axis=1)
 
     def trace(before: pd.Series, body: pd.Series, after: pd.Series, entry: pd.Series, entry_over: pd.Series, leave: pd.Series, leave_over: pd.Series) -> pd.Series:
         model, out = _model(model_path), []
@@ -259,9 +288,13 @@ def encode(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS, chu
     giant = docs.where(size >= giant_chars).select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     giant = stored(giant, "giant-documents")
     cut = stored(giant.select("row", "text").mapInPandas(chunks, _CHUNK), "chunks")
-    matrix = F.pandas_udf(transfers, _ROUTE)("before", "body", "after").alias("matrix")
-    states = cut.repartition("row", "chunk").select("row", "chunk", matrix).groupBy("row").applyInPandas(
-        scan, "row long, chunk int, entry string, entry_over int, exit string, exit_over int")
+    matrix = F.pandas_udf(transfers, _CELLS)("before", "body", "after").alias("matrix")
+    block = F.floor(F.col("chunk") / BLOCK_CHUNKS).cast("int").alias("block")
+    single = stored(cut.repartition("row", "chunk").select("row", "chunk", block, matrix), "transfer-matrices")
+    ends = "entry string, entry_over int, exit string, exit_over int"
+    blocks = single.groupBy("row", "block").applyInPandas(multiply, f"row long, block int, matrix {_CELLS}")
+    outer = blocks.groupBy("row").applyInPandas(lambda rows: between("block", rows), f"row long, block int, {ends}")
+    states = single.join(outer, ["row", "block"]).groupBy("row", "block").applyInPandas(lambda rows: between("chunk", rows), f"row long, chunk int, {ends}")
     ids = F.pandas_udf(trace, "binary")("before", "body", "after", "entry", "entry_over", "exit", "exit_over").alias("ids")
     traced = cut.join(states, ["row", "chunk"]).select("row", "chunk", ids)
     joined = traced.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", F.hex("ids").alias("ids")))).alias("parts"))

@@ -16,7 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pubtrends.llm.common import documents, stored
 from pubtrends.llm.shingles import mixed, slices, word_hashes
@@ -26,6 +27,8 @@ from pubtrends.session import ship_package
 LEAST_WORDS = 4
 #: Inside a line, shorter repeats stay.
 PASSAGE_WORDS = 20
+#: Lines and groups that are compared inside a task before they are shuffled.
+COMPARED_UNITS = 1 << 20
 #: A unit begins at a word whose hash is the lowest among so many words on either side.
 REACH = 3
 
@@ -72,31 +75,64 @@ def _spans(words: np.ndarray, text: np.ndarray, line: np.ndarray, least_words: i
     return first, end, mixed((sums[end] - sums[first]) * np.cumprod(np.full(len(words), _STEP_BACK))[first])
 
 
+def _ranks(ids: pa.Array, versions: pa.Array) -> np.ndarray:
+    """The rank of each document by id, null first, then version; equal ones share it."""
+    table = pa.table({"id": ids, "version": versions, "known": pc.is_valid(ids)})
+    order = pc.sort_indices(table, [("known", "ascending"), ("id", "ascending"), ("version", "ascending")]).to_numpy()
+    same = [pc.fill_null(pc.equal(c[1:], c[:-1]), True) for c in (ids.take(pa.array(order)), versions.take(pa.array(order)))]
+    known = pc.is_valid(ids).to_numpy(zero_copy_only=False)[order]
+    new = ~(same[0].to_numpy(zero_copy_only=False) & same[1].to_numpy(zero_copy_only=False)) | (known[1:] != known[:-1])
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.append(0, np.cumsum(new))[: len(order)]
+    return ranks
+
+
+def _later(digest: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which digests have an equal one at a smaller place."""
+    order = np.argsort(digest, kind="stable")
+    starts = np.flatnonzero(_changes(digest[order]))
+    least = np.minimum.reduceat(place[order], starts)
+    later = np.empty(len(digest), bool)
+    later[order] = place[order] != np.repeat(least, np.diff(np.append(starts, len(digest))))
+    return later
+
+
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """A row for each line and group of every text: doc_id, version (a hash of the text), at (words before it), words, digest.
+    """A row for each line and group of every text: doc_id, version (a hash of the text), at (words before it), words, digest, later.
 
-    Digests have 64 bits and ignore case, line breaks and the width of white space.
+    Digests have 64 bits and ignore case, line breaks and the width of white
+    space.  ``later`` marks those that the same task has seen at an earlier
+    place, so however often a line occurs, few rows are left to compare.
     """
     ship_package(docs.sparkSession)
+    names = ["doc_id", "version", "at", "words", "digest", "later"]
+
+    def compared(batch: pa.RecordBatch, ranks: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+        owner, at, words, digest = map(np.concatenate, zip(*found, strict=True))
+        rows = pa.array(owner)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at, pa.int32()), pa.array(words, pa.int32()),
+             pa.array(digest.view(np.int64)), pa.array(_later(digest, ranks[owner] << 32 | at))], names)
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
+            done, found, ranks = 0, [], _ranks(batch.column(0), batch.column(1))
             for data, edges in slices(batch.column(2)):
                 words, starts, bounds = word_hashes(data, edges)
                 if len(words):
                     text = np.repeat(np.arange(len(edges) - 1), np.diff(bounds))
                     first, end, digest = _spans(words, text, np.cumsum(data == 10)[starts] + text, least_words)
-                    owner = pa.array(text[first] + done)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(first - bounds[text[first]], pa.int32()),
-                         pa.array(end - first, pa.int32()), pa.array(digest.view(np.int64))],
-                        ["doc_id", "version", "at", "words", "digest"])
+                    found.append((text[first] + done, first - bounds[text[first]], end - first, digest))
+                    if sum(len(f[0]) for f in found) >= COMPARED_UNITS:
+                        yield compared(batch, ranks, found)
+                        found = []
                 done += len(edges) - 1
+            if found:
+                yield compared(batch, ranks, found)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").alias("text")).mapInArrow(
-        divide, f"doc_id {kind}, version long, at int, words int, digest long")
+        divide, f"doc_id {kind}, version long, at int, words int, digest long, later boolean")
 
 
 def _dropped(repeated: list[dict]) -> Iterator[tuple[int, int]]:
@@ -145,11 +181,12 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     null.  Rows that repeat both id and text count as one, so each keeps what
     the first does; rows without an id are left whole.
     """
-    found = units(docs, least_words)
     place = F.struct("doc_id", "version", "at")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    first = stored(first.select("digest", "first"), "repeated-units")
-    later = found.join(first, "digest").where(place != F.col("first"))
+    # Units that are known to repeat are spread over all tasks; each of the others meets its equals.
+    key = F.when(F.col("later"), F.xxhash64(place)).otherwise(F.col("digest"))
+    equal = Window.partitionBy("key", "later").orderBy("doc_id", "version", "at")
+    found = units(docs, least_words).withColumn("key", key).drop("digest").withColumn("first", F.first(place).over(equal))
+    later = found.where(F.col("later") | (place != F.col("first")))
     drop = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "words")).alias("_repeated"))
     drop = stored(drop.withColumnsRenamed({"doc_id": "_doc", "version": "_version"}), "units-to-drop")
 

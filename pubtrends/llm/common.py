@@ -28,6 +28,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Keys with more than one in so many of all rows are broadcast; there can be no more of them than this.
+HEAVY_KEYS = 10_000
+
+
+def with_value(rows: DataFrame, table: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """``rows`` with ``value`` from ``table``, null where the keys are not in it.
+
+    ``table`` has each key once, with ``weight``, the rows that share it.  Keys
+    of very many rows are joined where those rows are, the others by a shuffle.
+    """
+    bar = table.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0] // HEAVY_KEYS
+    heavy = table.where(F.col(weight) > bar).select(*keys, F.col(value).alias("_large"))
+    light = table.where(F.col(weight) <= bar).select(*keys, F.col(value).alias("_small"))
+    met = rows.join(F.broadcast(heavy), keys, "left")
+    near = met.where("_large is not null").withColumnRenamed("_large", value)
+    return near.unionByName(met.where("_large is null").drop("_large").join(light, keys, "left").withColumnRenamed("_small", value))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

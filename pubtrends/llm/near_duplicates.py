@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pubtrends.llm.common import documents, stored
+from pubtrends.llm.common import documents, stored, with_value
 from pubtrends.llm.shingles import mixed, shingles
 from pubtrends.session import ship_package
 
@@ -222,10 +222,14 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     if not rest.isEmpty():
         roots = components(links.unionByName(confirmed(rest, docs, keyed, sets, words)))
 
-    named = sets.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
-    rooted = keyed.select("doc_id", "n_shingles", "key").join(named, "key", "left")
-    ids = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    named = rooted.join(ids, "root", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
+    # Copies are reduced to one row per set before sets are joined to their component.
+    copies = keyed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("documents"))
+    rooted = sets.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
+    rooted = stored(rooted.join(copies, "key"), "sets-of-components")
+    ids = stored(rooted.groupBy("root").agg(F.min("least").alias("smallest"), F.count(F.lit(1)).alias("sets")), "components")
+    named = stored(with_value(rooted, ids, ["root"], "smallest", "sets").select("key", "smallest", "documents"), "named-sets")
+    named = with_value(keyed.select("doc_id", "n_shingles", "key"), named, ["key"], "smallest", "documents")
+    named = named.withColumn("component_id", F.coalesce("smallest", "doc_id"))
     return named.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

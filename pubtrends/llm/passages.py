@@ -122,7 +122,8 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                 if len(words):
                     text = np.repeat(np.arange(len(edges) - 1), np.diff(bounds))
                     first, end, digest = _spans(words, text, np.cumsum(data == 10)[starts] + text, least_words)
-                    found.append((text[first] + done, first - bounds[text[first]], end - first, digest))
+                    if len(first):
+                        found.append((text[first] + done, first - bounds[text[first]], end - first, digest))
                     if sum(len(f[0]) for f in found) >= COMPARED_UNITS:
                         yield compared(batch, ranks, found)
                         found = []

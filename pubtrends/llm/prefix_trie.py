@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pubtrends.llm.common import stored
+from pubtrends.llm.common import stored, with_value
 from pubtrends.llm.shingles import mixed
 from pubtrends.session import cut_lineage, ship_package
 
@@ -33,8 +33,6 @@ SKETCH_ROWS = 4
 MOST_COUNTERS = 1 << 27
 #: Counters that are merged together.
 BLOCK = 1 << 17
-#: Nodes with more than one in so many of all shared prefixes are broadcast; there can be no more of them than this.
-HEAVY = 10_000
 NOTHING = hashlib.sha256(b"").hexdigest()
 _BASES = np.array([0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B], np.uint64)
 _PATH = ["high", "low"]
@@ -240,16 +238,6 @@ def _hashed_ends(ends: DataFrame) -> DataFrame:
     return joined.repartition(*_PATH).sortWithinPartitions(*order).mapInArrow(digest, "high long, low long, ends_sha256 string")
 
 
-def _named_by(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``rows`` with the name of the node at their path; nodes of very many rows are broadcast, the others joined by a shuffle."""
-    bar = (nodes.agg(F.coalesce(F.sum("n_convs"), F.lit(0))).first()[0]) // HEAVY
-    heavy = nodes.where(F.col("n_convs") > bar).select(*_PATH, F.col("conv_id").alias("large"))
-    light = nodes.where(F.col("n_convs") <= bar).select(*_PATH, F.col("conv_id").alias("small"))
-    met = rows.join(F.broadcast(heavy), _PATH, "left")
-    named = met.where("large is not null").withColumnRenamed("large", "parent")
-    return named.unionByName(met.where("large is null").drop("large").join(light, _PATH).withColumnRenamed("small", "parent"))
-
-
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per distinct prefix of the conversations in ``turns`` (conv_id, turn, role, text).
 
@@ -301,7 +289,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
     # A conversation's first named node hangs on a node that another one names.
     hangs = members.where("depth = start - 1").select("conv_id", "start", *_PATH)
-    heads = _named_by(hangs, nodes).select("conv_id", "start", "parent").unionByName(
+    named = nodes.select(*_PATH, F.col("conv_id").alias("parent"), "n_convs")
+    heads = with_value(hangs, named, _PATH, "parent", "n_convs").select("conv_id", "start", "parent").unionByName(
         chains.where("start = 1").select("conv_id", "start", F.lit(smallest).cast(chains.schema["conv_id"].dataType).alias("parent")))
     heads = stored(heads, "parents").select("conv_id", F.col("start").alias("depth"), F.col("parent").alias("parent_conv_id"))
 

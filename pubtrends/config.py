@@ -18,6 +18,7 @@ class SiteConfig:
     directory_prefix  URL prefix of the stored live directory pages
     archive_prefix    URL prefix of the stored archive index pages
     loess_span        fraction of points in each local regression
+    empty_as_zero     counts of empty periods in filled series and panels are 0, not null
     broadcast_rows    largest row count of a side that may be broadcast (its bytes are limited too)
     """
 
@@ -30,6 +31,7 @@ class SiteConfig:
     directory_prefix: str = "https://www.blog.example.org/all-blogs/"
     archive_prefix: str = "https://web.archive.example.net/"
     loess_span: float = 0.2
+    empty_as_zero: bool = False
     broadcast_rows: int = 2_000_000
 
     @property

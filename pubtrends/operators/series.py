@@ -4,7 +4,7 @@ A calendar runs from the period of the first dated post to the period of
 the last, always over *all* posts, even for a filtered series.  Its bounds
 are scalar subqueries (one value each), so building a calendar or a panel
 never joins against a one-row table and never pulls data to the driver.
-Empty periods are null, not zero.
+Empty periods are null, unless zero is asked for.
 """
 
 from __future__ import annotations
@@ -62,14 +62,21 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def fill_series(counts: DataFrame, spine: DataFrame, period: str) -> DataFrame:
-    """Every spine period with its measures; null where the period has no row."""
-    return spine.join(counts, period, "left")
+def _with_zeros(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts are 0 where they are null; a ratio of nothing to nothing stays null."""
+    whole = [f.name for f in counts.schema if f.name not in keys and f.dataType.typeName() in ("long", "integer")]
+    return df.fillna(0, whole) if whole else df
+
+
+def fill_series(counts: DataFrame, spine: DataFrame, period: str, zero: bool = False) -> DataFrame:
+    """Every spine period with its measures; where the period has no row they are null, or with ``zero`` counts are 0."""
+    filled = spine.join(counts, period, "left")
+    return _with_zeros(filled, counts, [period]) if zero else filled
 
 
 def fill_panel(counts: DataFrame, keys: DataFrame, calendar_col: Column, period: str,
-               key_cols: Sequence[str]) -> DataFrame:
-    """Every (period, key) of the grid with its measures; null where there is no row.
+               key_cols: Sequence[str], zero: bool = False) -> DataFrame:
+    """Every (period, key) of the grid with its measures; where there is no row they are null, or with ``zero`` counts are 0.
 
     The grid is built by exploding the calendar once per key row, so its size
     is periods x keys, and ``counts`` is already aggregated to that grain.
@@ -82,9 +89,10 @@ def fill_panel(counts: DataFrame, keys: DataFrame, calendar_col: Column, period:
     cond = [grid[period] == right[f"_r_{period}"]] + [
         grid[k].eqNullSafe(right[f"_r_{k}"]) for k in key_cols
     ]
-    return grid.join(right, cond, "left").select(
+    filled = grid.join(right, cond, "left").select(
         period, *key_cols, *[F.col(f"_r_{m}").alias(m) for m in measures]
     )
+    return _with_zeros(filled, counts, [period, *key_cols]) if zero else filled
 
 
 def activity(df: DataFrame, period: str, key: str, n_events: str, n_keys: str) -> DataFrame:

@@ -4,13 +4,14 @@ The live directory and the archive index give the blogs; each blog's home
 page gives its number of listing pages from the pager; the listing pages
 give the raw post entries.  Fetching is replaced by joins against the
 stored pages table.  Extraction runs where the pages are (one pass per
-kind of page); only the extracted rows are joined to the blog list and the
-page frontier, which are small and are broadcast after a size check.
+kind of page).  The blog list is broadcast after a size check, so that only
+its pages are parsed; if it is too long for that, all pages of the kind are
+parsed and the extracted rows are joined.  Page bodies are never shuffled.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 from pubtrends.config import DEFAULT, SiteConfig
 from pubtrends.functions import site_slug, unwrap_archive_url
 from pubtrends.operators.extract import Field, html_records, html_select_all, page_fields
-from pubtrends.operators.sizing import broadcast_if_small
+from pubtrends.operators.sizing import broadcast_if_small, is_small
+from pubtrends.session import cut_lineage, ship_package
 
 LISTING_FIELDS = [
     Field("post_title", ".entry-title"),
@@ -41,6 +43,10 @@ META_FIELDS = [
 ]
 
 LISTING_URL = r"/page/[0-9]+\z"
+#: Listing pages of one blog that one task lists.
+FRONTIER_PART = 1_000_000
+#: A link's scheme, authority, path, query and fragment, each with its marks.
+_LINK = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 
 def ok_pages(pages: DataFrame) -> DataFrame:
@@ -48,6 +54,15 @@ def ok_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+def pages_of(keys: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The pages whose ``url`` is among ``keys``, or all pages if there are too many keys to broadcast.
+
+    For steps that join what they extract to the keys again.
+    """
+    rows = pages.select("url", "status", "html")
+    return rows.join(F.broadcast(keys), "url", "left_semi") if is_small(keys, config.broadcast_rows) else rows
+
+
 def page_lookup(urls: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT,
                 url: str = "url") -> DataFrame:
     """Each wanted URL (repeats kept) with ``found``, ``status`` and ``html``.
@@ -109,8 +124,7 @@ def page_count(blogs: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT)
     number below 1: 1 and ``bad_pager``.  The last link is picked with
     ``max_by`` over the extracted links, not with a window.
     """
-    keys = broadcast_if_small(blogs.select(F.col("blog_url").alias("url")), config.broadcast_rows)
-    homes = pages.select("url", "status", "html").join(keys, "url", "left_semi")
+    homes = pages_of(blogs.select(F.col("blog_url").alias("url")), pages, config)
     found = homes.where(F.col("status") == 200).select(F.col("url").alias("_home")).distinct()
     links = html_select_all(ok_pages(homes), ".list-inline a")
     last = links.groupBy("url").agg(F.max_by("value", "position").alias("_label"))
@@ -132,8 +146,15 @@ def page_count(blogs: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT)
 
 
 def page_frontier(counts: DataFrame) -> DataFrame:
-    """Listing page URLs ``<blog>/page/1`` to ``<blog>/page/n`` of every blog."""
-    pages = counts.select("blog_url", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_pages"))).alias("page_no"))
+    """Listing page URLs ``<blog>/page/1`` to ``<blog>/page/n`` of every blog.
+
+    A long range is listed in parts by several tasks.
+    """
+    one, size = F.lit(1).cast("long"), F.lit(FRONTIER_PART).cast("long")
+    long = counts.where(F.col("n_pages") > size).select("blog_url", "n_pages", F.explode(F.sequence(one, "n_pages", size)).alias("from"))
+    long = long.repartition(counts.sparkSession.sparkContext.defaultParallelism, "blog_url", "from")
+    parts = counts.where(F.col("n_pages") <= size).select("blog_url", "n_pages", one.alias("from")).unionByName(long)
+    pages = parts.select("blog_url", F.explode(F.sequence("from", F.least("n_pages", F.col("from") + size - 1))).alias("page_no"))
     return pages.select("blog_url", "page_no",
                         F.concat(F.col("blog_url"), F.lit("/page/"), F.col("page_no").cast("string")).alias("url"))
 
@@ -154,8 +175,6 @@ def blog_page_counts(pages: DataFrame, config: SiteConfig = DEFAULT,
     archive and home pages again.  ``directory`` may pass rows already
     extracted from the directory pages.
     """
-    from pubtrends.session import cut_lineage
-
     if directory is None:
         directory = crawl_blog_directory(pages, config)
     blogs = cut_lineage(crawl_blogs(directory, crawl_discontinued_urls(pages, directory, config)))
@@ -173,33 +192,66 @@ def crawl_post_listings(pages: DataFrame, config: SiteConfig = DEFAULT, director
     The blog list and page counts come from :func:`blog_page_counts`.
     """
     counts = blog_page_counts(pages, config, directory)
-    frontier = broadcast_if_small(page_frontier(counts).withColumnRenamed("url", "_page_url"),
-                                  config.broadcast_rows)
-    # Only pages of the frontier are parsed.
-    listed = post_listing(pages.join(frontier.select(F.col("_page_url").alias("url")), "url", "left_semi"))
-    entries = listed.join(frontier, listed["url"] == frontier["_page_url"], "inner").select(
+    few = is_small(counts, config.broadcast_rows)
+
+    def of_blogs(df: DataFrame) -> DataFrame:
+        """Rows whose ``url`` is a listing page of a blog, up to its last one; no list of pages is needed."""
+        number = F.regexp_extract("url", r"(?s)^(.*)/page/([1-9][0-9]*)\z", 2).try_cast("long")
+        home = F.regexp_extract("url", r"(?s)^(.*)/page/([1-9][0-9]*)\z", 1)
+        blogs = F.broadcast(counts) if few else counts
+        found = df.withColumns({"blog_url": home, "page_no": number}).join(blogs, "blog_url")
+        return found.where(F.col("page_no") <= F.col("n_pages"))
+
+    listed = of_blogs(post_listing(of_blogs(pages).select("url", "status", "html") if few else pages))
+    entries = listed.select(
         site_slug("blog_url").alias("blog_key"),
-        F.col("page_no").cast("int").alias("page_no"),
+        F.col("page_no").try_cast("int").alias("page_no"),
         "post_url", "post_datetime", "post_title", "post_blurb",
-        *([F.col("_page_url").alias("page_url")] if page_url else []),
+        *([F.col("url").alias("page_url")] if page_url else []),
     )
     return entries, counts
 
 
+def _without_dots(path: str) -> str:
+    """A path without its ``.`` and ``..`` parts; all else stays as written."""
+    parts, out = path.split("/"), []
+    for part in parts:
+        if part == ".." and len(out) > 1:
+            out.pop()
+        elif part not in (".", ".."):
+            out.append(part)
+    return "/".join(out + [""] * (parts[-1] in (".", "..")))
+
+
+def resolved(page: str, link: str) -> str:
+    """``link`` as it leads from ``page``, by the standard rules for references, characters kept as written."""
+    scheme, host, path, query, _ = (part or "" for part in _LINK.fullmatch(page).groups())
+    own_scheme, own_host, own_path, own_query, fragment = (part or "" for part in _LINK.fullmatch(link).groups())
+    if own_scheme:
+        return link
+    if own_host:
+        return scheme + own_host + _without_dots(own_path) + own_query + fragment
+    if not own_path:
+        return scheme + host + path + (own_query or query) + fragment
+    if not own_path.startswith("/"):
+        own_path = (path[: path.rfind("/") + 1] or "/") + own_path
+    return scheme + host + _without_dots(own_path) + own_query + fragment
+
+
 def absolute_links(entries: DataFrame) -> DataFrame:
     """``post_url`` resolved against ``page_url``, which is dropped; absolute links stay as written."""
+    ship_package(entries.sparkSession)
     joined = F.pandas_udf(
-        lambda page, link: pd.Series([None if x is None else urljoin(p, x) for p, x in zip(page, link, strict=True)], dtype=object), "string")
+        lambda page, link: pd.Series([None if x is None else resolved(p, x) for p, x in zip(page, link, strict=True)], dtype=object), "string")
     relative = ~F.col("post_url").rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:")
-    resolved = joined("page_url", F.when(relative, F.col("post_url")))
-    return entries.withColumn("post_url", F.coalesce(resolved, "post_url")).drop("page_url")
+    absolute = joined("page_url", F.when(relative, F.col("post_url")))
+    return entries.withColumn("post_url", F.coalesce(absolute, "post_url")).drop("page_url")
 
 
 def discontinued_blog_meta(pages: DataFrame, discontinued: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Name and department links read from each discontinued blog's home page."""
-    keys = broadcast_if_small(discontinued.select(F.col("blog_url").alias("url")).distinct(), config.broadcast_rows)
-    homes = ok_pages(pages.select("url", "status", "html").join(keys, "url", "left_semi"))
-    meta = page_fields(homes, META_FIELDS)
+    keys = discontinued.select(F.col("blog_url").alias("url")).distinct()
+    meta = page_fields(ok_pages(pages_of(keys, pages, config)), META_FIELDS).join(keys, "url", "left_semi")
     split = F.flatten(F.transform(
         "hrefs", lambda x: F.when(x.isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.split(x, " ", -1))
     ))

@@ -9,17 +9,15 @@ they wrote, read back.
 
 from __future__ import annotations
 
-import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
 from pubtrends.functions import parse_post_time as parse_time_col
 from pubtrends.functions import site_slug, url_date as url_date_col
 from pubtrends.operators import catalog as cat
-from pubtrends.operators import clean
-
+from pubtrends.operators import audit, clean, revisions, words
 from pubtrends.plans import reports as rep
 from pubtrends.plans.stages import Stages
 from pubtrends.session import run_folder
@@ -27,9 +25,6 @@ from pubtrends.sources import shards, tsv
 from pubtrends.sources.snapshot import table_snapshot as snapshot_stage, write_snapshot
 from pubtrends.sources.tables import Tables
 
-log = logging.getLogger("pubtrends")
-
-
 # ---- cleaning ---------------------------------------------------------------------
 
 def dedup_listing_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,22 +74,23 @@ def apply_time_fixes(spark: SparkSession, folder: str, config: SiteConfig = DEFA
 
 
 def clean_posts(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Cleaned posts; writes the snapshot and logs how many entries were rejected.
+    """Cleaned posts; writes the snapshot, and the number of rejected entries by reason beside it.
 
-    Counting the rejects filters before the distinct (the reason depends on
-    the URL alone), so it shuffles only rejected rows; the deduplication of
-    all entries runs once, in the snapshot write.
+    Rejects are counted while the snapshot is written, so the entries are read
+    and deduplicated once.
     """
     t = Tables(spark, folder)
+    run, counts = run_folder(spark, "snapshots"), Observation()
     flagged = clean.flag_bad_urls(clean.dedup_listing_entries(t.post_entries), config)
-    rejected = flagged.where(F.col("reason").isNotNull()).count()
-    log.info("clean_posts: %d distinct entries rejected for their URL", rejected)
+    flagged = flagged.observe(counts, *[F.count_if(F.col("reason").eqNullSafe(r)).alias(r) for r in ("null_url", "bad_path")])
     kept = clean.with_blog_keys(flagged.where(F.col("reason").isNull()), config).select(
         "post_url", clean.post_time(config=config).alias("post_datetime"),
         "post_title", "post_blurb", "blog_url", "blog_name",
     )
-    posts = clean.apply_time_fixes(kept, t.time_fixes, config).drop("fixed")
-    return snapshot_stage(posts, os.path.join(run_folder(spark, "snapshots"), "posts"))
+    posts = snapshot_stage(clean.apply_time_fixes(kept, t.time_fixes, config).drop("fixed"), os.path.join(run, "posts"))
+    rejected = spark.createDataFrame(list(counts.get.items()), "reason string, count long")
+    write_snapshot(rejected, os.path.join(run, "rejected_counts"))
+    return posts
 
 
 # ---- catalogue and joins ------------------------------------------------------------
@@ -518,16 +514,72 @@ def posts_from_pages(spark, folder):
     Links are made absolute before repeats are dropped, so that an entry shown
     on two listing pages of a blog is one post.
     """
+    return _posts_from_pages(_pages(spark, folder), run_folder(spark, "posts-from-pages"))
+
+
+def _posts_from_pages(pages: DataFrame, run: str, directory: DataFrame | None = None) -> DataFrame:
     from pubtrends.plans import crawl
 
-    entries, _ = crawl.crawl_post_listings(_pages(spark, folder), page_url=True)
-    run = run_folder(spark, "posts-from-pages")
+    entries, _ = crawl.crawl_post_listings(pages, directory=directory, page_url=True)
     distinct = snapshot_stage(clean.dedup_listing_entries(crawl.absolute_links(entries)), os.path.join(run, "entries"))
     reasons = clean.flag_bad_urls(distinct).where("reason is not null").groupBy("reason").count()
     write_snapshot(reasons, os.path.join(run, "rejected_counts"))
     return snapshot_stage(clean.clean_posts_unfixed(distinct), os.path.join(run, "posts"))
 
 
+def reports_from_pages(spark: SparkSession, folder: str, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The whole job on stored pages alone: monthly posts per active blog, department and focus blog.
+
+    Catalogue and posts both come from the crawl.  They are written, as are
+    the panels of the top blogs and departments.
+    """
+    from pubtrends.plans import crawl
+
+    pages, run = _pages(spark, folder), run_folder(spark, "reports-from-pages")
+    path = lambda name: os.path.join(run, name)
+    directory = snapshot_stage(crawl.crawl_blog_directory(pages, config), path("blogs_raw"))
+    gone = snapshot_stage(crawl.crawl_discontinued_urls(pages, directory, config), path("discontinued_urls"))
+    catalog = snapshot_stage(cat.build_blog_catalog(directory, crawl.discontinued_blog_meta(pages, gone, config)), path("blogs"))
+    posts = _posts_from_pages(pages, run, directory)
+    pairs = cat.post_departments(posts, catalog, config)
+    write_snapshot(rep.monthly_top_blogs(cat.posts_with_blogs(posts, catalog, config), posts, config), path("monthly_top_blogs"))
+    write_snapshot(rep.monthly_top_departments(pairs, posts, config), path("monthly_top_departments"))
+    return rep.monthly_activity(posts, pairs, cat.focus_blog_posts(posts, catalog, config), config)
+
+
+# ---- history, words and checks -----------------------------------------------------
+
+def department_year_on_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each department publishes more or less than a year before."""
+    s = Stages(spark, folder)
+    return rep.department_year_on_year(s.pairs, s.dated)
+
+
+def post_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's edit history across crawls."""
+    return revisions.post_revisions(Tables(spark, folder).post_entries)
+
+
+def annual_word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each year's posts that use a word, beside the year before."""
+    return words.annual_word_trends(Stages(spark, folder).posts)
+
+
+def blog_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Blog hosts of the directory, the archive, the discontinued blogs and the posts, reconciled."""
+    s = Stages(spark, folder)
+    t = s.tables
+    return audit.blog_registry(t.directory_entries, t.archive_links, t.lapsed_blogs, s.posts, s.catalog)
+
+
+def crawl_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults per crawled blog; writes the list of posts whose time needs a correction."""
+    t, run = Tables(spark, folder), run_folder(spark, "crawl-audit")
+    checked = snapshot_stage(audit.checked_entries(t.post_entries, t.time_fixes), os.path.join(run, "checked_entries"))
+    write_snapshot(audit.posts_to_correct(checked), os.path.join(run, "posts_to_correct"))
+    return audit.crawl_audit(checked)
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 def stream_clean_posts(spark, folder):

@@ -495,6 +495,88 @@ FROM live"""
 GROUP_COUNT = _POSTS + """
 SELECT date_trunc('month', post_datetime) AS month, blog_name, count(*)::BIGINT AS n FROM posts GROUP BY 1, 2"""
 
+DEPARTMENT_YEAR_ON_YEAR = _ALL + """,
+counted AS (
+  SELECT date_trunc('month', post_datetime) AS month, department, count(*) AS n
+  FROM dated_pairs WHERE department IS NOT NULL GROUP BY ALL
+),
+panel AS (
+  SELECT m.month, d.department, coalesce(c.n, 0) AS n
+  FROM months m CROSS JOIN (SELECT DISTINCT department FROM counted) d LEFT JOIN counted c USING (month, department)
+),
+yearly AS (
+  SELECT a.month, a.department, a.n,
+    CASE WHEN a.month >= (SELECT min(month) FROM months) + INTERVAL 11 MONTH THEN
+      (SELECT CAST(sum(b.n) AS BIGINT) FROM panel b
+       WHERE b.department = a.department AND b.month <= a.month AND b.month > a.month - INTERVAL 12 MONTH) END AS n_year
+  FROM panel a
+)
+SELECT y.month, y.department, y.n, y.n_year, p.n_year AS n_year_before,
+  CASE WHEN p.n_year > 0 THEN y.n_year / CAST(p.n_year AS DOUBLE) END AS ratio
+FROM yearly y LEFT JOIN yearly p ON p.department = y.department AND p.month = y.month - INTERVAL 12 MONTH"""
+
+POST_REVISIONS = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY post_url ORDER BY crawled_at NULLS FIRST, post_title NULLS FIRST, post_blurb NULLS FIRST, post_datetime NULLS FIRST) AS place
+  FROM post_entries WHERE post_url IS NOT NULL AND strpos(post_url, '201/06') = 0
+),
+marked AS (
+  SELECT b.*, a.place IS NULL OR a.post_datetime IS DISTINCT FROM b.post_datetime
+      OR a.post_title IS DISTINCT FROM b.post_title OR a.post_blurb IS DISTINCT FROM b.post_blurb AS starts
+  FROM ordered b LEFT JOIN ordered a ON a.post_url = b.post_url AND a.place = b.place - 1
+),
+numbered AS (SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY post_url ORDER BY place) AS BIGINT) AS revision FROM marked)
+SELECT post_url, revision, post_datetime, post_title, post_blurb,
+  min(crawled_at) AT TIME ZONE 'UTC' AS first_seen, max(crawled_at) AT TIME ZONE 'UTC' AS last_seen, count(*) AS n_seen,
+  revision = max(revision) OVER (PARTITION BY post_url) AS current
+FROM numbered GROUP BY post_url, revision, post_datetime, post_title, post_blurb"""
+
+ANNUAL_WORD_TRENDS = _POSTS + r"""
+, dated AS (
+  SELECT date_trunc('year', post_datetime) AS year,
+    list_distinct(list_transform(regexp_extract_all(concat_ws(' ', post_title, post_blurb), '[\p{L}\p{M}\p{Nd}]+'), lambda w: lower(w))) AS words
+  FROM posts WHERE post_datetime IS NOT NULL
+),
+totals AS (SELECT year, count(*) AS posts FROM dated GROUP BY year),
+used AS (SELECT year, word, count(*) AS n FROM (SELECT year, unnest(words) AS word FROM dated) GROUP BY year, word)
+SELECT u.year, u.word, u.n, u.n / CAST(t.posts AS DOUBLE) AS share, coalesce(b.n, 0) / CAST(tb.posts AS DOUBLE) AS share_before
+FROM used u JOIN totals t USING (year)
+LEFT JOIN totals tb ON tb.year = u.year - INTERVAL 1 YEAR
+LEFT JOIN used b ON b.year = u.year - INTERVAL 1 YEAR AND b.word = u.word"""
+
+_HOST_OF = r"lower(nullif(regexp_extract({}, '^.*://([^/?#]*)', 1, 's'), ''))"
+
+BLOG_REGISTRY = _with(CLEAN_POSTS_CTES, CATALOG_CTES) + f"""
+, found AS (
+  SELECT {_HOST_OF.format('blog_url')} AS host, 'live' AS source, 0 AS n, 0 AS unmatched FROM directory_entries
+  UNION ALL SELECT {_HOST_OF.format('href')}, 'archived', 0, 0 FROM archive_links
+  UNION ALL SELECT {_HOST_OF.format('blog_url')}, 'lapsed', 0, 0 FROM lapsed_blogs
+  UNION ALL SELECT {_HOST_OF.format('blog_url')}, 'posts', 1,
+    CASE WHEN EXISTS (SELECT 1 FROM catalog c WHERE c.blog_url = p.blog_url) THEN 0 ELSE 1 END FROM posts p
+)
+SELECT host, bool_or(source = 'live') AS live, bool_or(source = 'archived') AS archived, bool_or(source = 'lapsed') AS lapsed,
+  CAST(sum(n) AS BIGINT) AS n_posts, CAST(sum(unmatched) AS BIGINT) AS n_unmatched_posts
+FROM found WHERE host LIKE '%.blog.example.org' GROUP BY host"""
+
+CRAWL_AUDIT = _with(CLEAN_POSTS_CTES) + """
+, entries AS (
+  SELECT blog_key, post_url, post_datetime, post_title, post_blurb, count(*) AS seen FROM post_entries GROUP BY ALL
+),
+parsed AS (
+  SELECT e.*, e.post_url IS NOT NULL AND strpos(e.post_url, '201/06') = 0 AS kept, f.post_datetime AS final, u.post_datetime AS unfixed, f.blog_name
+  FROM entries e
+  LEFT JOIN (SELECT DISTINCT * FROM unfixed) u ON u.post_url = e.post_url AND u.raw IS NOT DISTINCT FROM e.post_datetime
+    AND u.post_title IS NOT DISTINCT FROM e.post_title AND u.post_blurb IS NOT DISTINCT FROM e.post_blurb
+  LEFT JOIN (SELECT DISTINCT post_url, blog_name, fixed, CASE WHEN fixed THEN post_datetime END AS post_datetime FROM fixed) f ON f.post_url = e.post_url
+)
+SELECT blog_key, CAST(sum(seen) AS BIGINT) AS n_rows, count(*) AS n_entries, count(*) FILTER (NOT kept) AS n_rejected,
+  count(*) FILTER (kept AND post_datetime IS NULL) AS n_no_time,
+  count(*) FILTER (kept AND post_datetime IS NOT NULL AND unfixed IS NULL) AS n_unreadable_time,
+  count(*) FILTER (kept AND final IS NULL AND unfixed IS NULL) AS n_undated,
+  count(*) FILTER (kept AND blog_name IS DISTINCT FROM blog_key) AS n_other_blog
+FROM parsed GROUP BY blog_key"""
+
 REFERENCE_SQL = {
     "top_blog_posts": TOP_BLOG_POSTS,
     "top_department_posts": TOP_DEPARTMENT_POSTS,
@@ -568,4 +650,9 @@ REFERENCE_SQL = {
     "posts_per_active_blog": POSTS_PER_ACTIVE_BLOG,
     "monthly_active_focus_blogs": MONTHLY_ACTIVE_FOCUS_BLOGS,
     "posts_per_active_focus_blog": POSTS_PER_ACTIVE_FOCUS_BLOG,
+    "department_year_on_year": DEPARTMENT_YEAR_ON_YEAR,
+    "post_revisions": POST_REVISIONS,
+    "annual_word_trends": ANNUAL_WORD_TRENDS,
+    "blog_registry": BLOG_REGISTRY,
+    "crawl_audit": CRAWL_AUDIT,
 }

@@ -16,7 +16,9 @@ afterwards; none runs a window over posts.  Calendars span all dated posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
 from pubtrends.functions import floor_month
@@ -61,7 +63,7 @@ def month_spine(posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
 def _period_counts(rows: DataFrame, posts: DataFrame, unit: str, config: SiteConfig) -> DataFrame:
     """Rows per period, filled over the calendar of all posts; empty periods null."""
     counts = count_by(_dated(rows).select(period_of(unit, F.col(T), config).alias(unit)), [unit])
-    return fill_series(counts, calendar(posts, unit, unit, T, config), unit)
+    return fill_series(counts, calendar(posts, unit, unit, T, config), unit, config.empty_as_zero)
 
 
 # ---- counts and rankings --------------------------------------------------
@@ -162,7 +164,7 @@ def weekly_focus_vs_other(pairs: DataFrame, posts: DataFrame, config: SiteConfig
     )
     counts = count_by(rows, ["week", "is_focus"])
     flags = posts.sparkSession.createDataFrame([(True,), (False,)], "is_focus boolean")
-    return fill_panel(counts, flags, calendar_column(posts, "week", T, config), "week", ["is_focus"])
+    return fill_panel(counts, flags, calendar_column(posts, "week", T, config), "week", ["is_focus"], config.empty_as_zero)
 
 
 def monthly_focus_share(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -184,7 +186,7 @@ def monthly_focus_share(pairs: DataFrame, posts: DataFrame, config: SiteConfig =
         F.col("n_all").cast("long").alias("n_all"),
         (F.col("_focus") / F.col("n_all")).alias("focus_share"),
     )
-    return fill_series(counts, calendar(posts, "month", "month", T, config), "month")
+    return fill_series(counts, calendar(posts, "month", "month", T, config), "month", config.empty_as_zero)
 
 
 def _focus_pairs(pairs: DataFrame, config: SiteConfig) -> DataFrame:
@@ -214,7 +216,7 @@ def department_panel(pairs: DataFrame, posts: DataFrame, unit: str,
     )
     counts = count_by(rows, [unit, "department"])
     keys = counts.select("department").distinct()
-    return fill_panel(counts, keys, calendar_column(posts, unit, T, config), unit, ["department"])
+    return fill_panel(counts, keys, calendar_column(posts, unit, T, config), unit, ["department"], config.empty_as_zero)
 
 
 def monthly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -227,6 +229,28 @@ def weekly_department_panel(pairs: DataFrame, posts: DataFrame, config: SiteConf
     return department_panel(pairs, posts, "week", config)
 
 
+def department_year_on_year(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Each department's pairs over twelve months, beside the twelve months before.
+
+    The panel has every month of the calendar, empty ones as 0, so rows and
+    months agree and windows over rows of this small table are windows of time.
+    The first eleven months have no full year and stay null.
+    """
+    panel = department_panel(pairs, posts, "month", replace(config, empty_as_zero=True))
+    months = Window.partitionBy("department").orderBy("month")
+    year = F.when(F.row_number().over(months) >= 12, F.sum("n").over(months.rowsBetween(-11, 0)))
+    yearly = panel.withColumn("n_year", year).withColumn("n_year_before", F.lag("n_year", 12).over(months))
+    return yearly.withColumn("ratio", F.try_divide(F.col("n_year").cast("double"), F.col("n_year_before").cast("double")))
+
+
+def monthly_activity(posts: DataFrame, pairs: DataFrame, focused: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The three reports of posts per active blog, department and focus blog side by side, by month."""
+    focus = posts_per_active_focus_blog(focused, posts, config).withColumnsRenamed({
+        "n_posts": "n_focus_posts", "n_blogs": "n_focus_blogs", "n_posts_per_active_blog": "n_posts_per_active_focus_blog"})
+    departments = posts_per_active_department(pairs, posts, config).withColumnRenamed("n_posts", "n_department_posts")
+    return posts_per_active_blog(posts, config).join(departments, "month", "left").join(focus, "month", "left")
+
+
 def monthly_top_blogs(linked: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT,
                       membership: str = "any") -> DataFrame:
     """Monthly posts of the all-time top-n blogs (ties kept), filled over the calendar.
@@ -245,7 +269,7 @@ def monthly_top_blogs(linked: DataFrame, posts: DataFrame, config: SiteConfig =
     monthly = count_by(rows, ["month", *keys])
     totals = monthly.groupBy(*keys).agg(F.sum("n").alias("total"))
     top = top_n_with_ties(totals, "total", config.top_n).select(*keys)
-    return fill_panel(monthly, top, calendar_column(posts, "month", T, config), "month", keys)
+    return fill_panel(monthly, top, calendar_column(posts, "month", T, config), "month", keys, config.empty_as_zero)
 
 
 def _top_departments(monthly: DataFrame, config: SiteConfig) -> DataFrame:
@@ -268,7 +292,7 @@ def monthly_top_departments(pairs: DataFrame, posts: DataFrame, config: SiteConf
     monthly = _monthly_department_counts(pairs, config)
     selected = _top_departments(monthly, config)
     panel = fill_panel(monthly, selected.select("department"),
-                       calendar_column(posts, "month", T, config), "month", ["department"])
+                       calendar_column(posts, "month", T, config), "month", ["department"], config.empty_as_zero)
     return panel.select("month", "department",
                         (F.col("department") == F.lit(config.focus)).alias("is_focus"), "n")
 
@@ -294,7 +318,7 @@ def _activity(rows: DataFrame, posts: DataFrame, key: str, n_events: str, n_keys
               config: SiteConfig, unit: str = "month") -> DataFrame:
     dated = _dated(rows).select(period_of(unit, F.col(T), config).alias(unit), key)
     stats = activity(dated, unit, key, n_events, n_keys)
-    return fill_series(stats, calendar(posts, unit, unit, T, config), unit)
+    return fill_series(stats, calendar(posts, unit, unit, T, config), unit, config.empty_as_zero)
 
 
 def monthly_active_departments(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -319,7 +343,7 @@ def weekly_active_blogs(posts: DataFrame, config: SiteConfig = DEFAULT) -> DataF
 
 
 def _with_ratio(df: DataFrame, n_events: str, n_keys: str, ratio: str) -> DataFrame:
-    return df.withColumn(ratio, F.col(n_events).cast("double") / F.col(n_keys).cast("double"))
+    return df.withColumn(ratio, F.try_divide(F.col(n_events).cast("double"), F.col(n_keys).cast("double")))
 
 
 def posts_per_active_department(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -430,7 +454,7 @@ def _turnover(rows: DataFrame, key: str, posts: DataFrame, config: SiteConfig) -
         F.nullif(F.count_if(F.col("is_first")), F.lit(0)).cast("long").alias("n_first"),
         F.nullif(F.count_if(~F.col("is_first")), F.lit(0)).cast("long").alias("n_last"),
     )
-    return fill_series(counts, calendar(posts, "month", "month", T, config), "month")
+    return fill_series(counts, calendar(posts, "month", "month", T, config), "month", config.empty_as_zero)
 
 
 def department_turnover(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:

@@ -99,6 +99,13 @@ def post_times(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAUL
     return apply_time_fixes(timed, fixes, config).select("post_datetime")
 
 
+def posts_with_find_time(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The time of every cleaned post with ``found_at``, when a crawl first saw its entry."""
+    once = entries.groupBy(*RAW_POST_COLUMNS).agg(F.min("crawled_at").alias("found_at")).where(reject_reason("post_url", config).isNull())
+    timed = once.select("post_url", post_time(config=config).alias("post_datetime"), "found_at")
+    return apply_time_fixes(timed, fixes, config).select("post_datetime", "found_at")
+
+
 def clean_posts(entries: DataFrame, fixes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """Raw post entries to cleaned posts: all five steps."""
     return apply_time_fixes(clean_posts_unfixed(entries, config), fixes, config).drop("fixed")

@@ -555,6 +555,31 @@ def department_year_on_year(spark: SparkSession, folder: str) -> DataFrame:
     return rep.department_year_on_year(s.pairs, s.dated)
 
 
+def publishing_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The month in which each department's publishing changed its level most."""
+    s = Stages(spark, folder)
+    return rep.publishing_shifts(s.pairs, s.dated)
+
+
+def monthly_count_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's post count grew from crawl to crawl."""
+    t = Tables(spark, folder)
+    found = clean.posts_with_find_time(t.post_entries, t.time_fixes)
+    return rep.monthly_count_vintages(found, t.post_entries.agg(F.max("crawled_at")))
+
+
+def apply_recrawl(spark: SparkSession, folder: str) -> DataFrame:
+    """New, edited, removed and unseen posts after a later crawl; writes the post entries with the new ones added."""
+    from pubtrends.plans import recrawl
+
+    entries = Tables(spark, folder).post_entries
+    pages = spark.read.parquet(f"{folder}/recrawl_pages.parquet")
+    run = run_folder(spark, "recrawl")
+    again = snapshot_stage(recrawl.recrawled_entries(pages), os.path.join(run, "recrawled_entries"))
+    write_snapshot(entries.unionByName(again), os.path.join(run, "post_entries"))
+    return recrawl.apply_recrawl(entries, again, pages)
+
+
 def post_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's edit history across crawls."""
     return revisions.post_revisions(Tables(spark, folder).post_entries)

@@ -577,6 +577,45 @@ SELECT blog_key, CAST(sum(seen) AS BIGINT) AS n_rows, count(*) AS n_entries, cou
   count(*) FILTER (kept AND blog_name IS DISTINCT FROM blog_key) AS n_other_blog
 FROM parsed GROUP BY blog_key"""
 
+PUBLISHING_SHIFTS = _ALL + """,
+counted AS (
+  SELECT date_trunc('month', post_datetime) AS month, department, count(*) AS n
+  FROM dated_pairs WHERE department IS NOT NULL GROUP BY ALL
+),
+panel AS (
+  SELECT m.month, d.department, coalesce(c.n, 0) AS n
+  FROM months m CROSS JOIN (SELECT DISTINCT department FROM counted) d LEFT JOIN counted c USING (month, department)
+),
+splits AS (
+  SELECT s.department, s.month, count(*) FILTER (p.month < s.month) AS k, count(*) AS total,
+    avg(p.n) FILTER (p.month < s.month) AS a, avg(p.n) FILTER (p.month >= s.month) AS b, var_pop(p.n) * count(*) AS deviation
+  FROM panel s JOIN panel p USING (department) GROUP BY s.department, s.month
+),
+gains AS (SELECT *, k * (total - k) * (a - b) ** 2 / total AS gain FROM splits),
+best AS (
+  SELECT * FROM gains QUALIFY gain > 0 AND gain >= (1 - 1e-9) * max(gain) OVER (PARTITION BY department)
+)
+SELECT d.department, b.month AS shift_month, b.a AS mean_before, b.b AS mean_after, b.gain / b.deviation AS explained
+FROM (SELECT DISTINCT department FROM panel) d
+LEFT JOIN (SELECT * FROM best QUALIFY row_number() OVER (PARTITION BY department ORDER BY month) = 1) b USING (department)"""
+
+MONTHLY_COUNT_VINTAGES = _POSTS_CAL + """,
+seen AS (SELECT post_url, post_datetime, post_title, post_blurb, min(crawled_at) AT TIME ZONE 'UTC' AS found FROM post_entries GROUP BY ALL),
+dated AS (
+  SELECT date_trunc('month', CASE WHEN f.post_url IS NOT NULL THEN f.post_datetime AT TIME ZONE 'UTC' ELSE u.post_datetime END) AS month, s.found
+  FROM unfixed u JOIN seen s ON s.post_url = u.post_url AND s.post_datetime IS NOT DISTINCT FROM u.raw
+    AND s.post_title IS NOT DISTINCT FROM u.post_title AND s.post_blurb IS NOT DISTINCT FROM u.post_blurb
+  LEFT JOIN time_fixes f ON f.post_url = u.post_url
+),
+stop AS (SELECT greatest((SELECT max(month) FROM months), (SELECT date_trunc('month', max(crawled_at) AT TIME ZONE 'UTC') FROM post_entries)) AS last),
+grid AS (SELECT month, unnest(generate_series(month, last, INTERVAL 1 MONTH)) AS as_of FROM months, stop),
+counted AS (
+  SELECT g.month, g.as_of, count(d.month) AS n FROM grid g
+  LEFT JOIN dated d ON d.month = g.month AND (d.found < g.as_of + INTERVAL 1 MONTH OR (d.found IS NULL AND g.as_of = (SELECT last FROM stop)))
+  GROUP BY g.month, g.as_of
+)
+SELECT month, as_of, n, n / CAST(nullif(max(n) OVER (PARTITION BY month), 0) AS DOUBLE) AS share FROM counted"""
+
 REFERENCE_SQL = {
     "top_blog_posts": TOP_BLOG_POSTS,
     "top_department_posts": TOP_DEPARTMENT_POSTS,
@@ -651,6 +690,8 @@ REFERENCE_SQL = {
     "monthly_active_focus_blogs": MONTHLY_ACTIVE_FOCUS_BLOGS,
     "posts_per_active_focus_blog": POSTS_PER_ACTIVE_FOCUS_BLOG,
     "department_year_on_year": DEPARTMENT_YEAR_ON_YEAR,
+    "publishing_shifts": PUBLISHING_SHIFTS,
+    "monthly_count_vintages": MONTHLY_COUNT_VINTAGES,
     "post_revisions": POST_REVISIONS,
     "annual_word_trends": ANNUAL_WORD_TRENDS,
     "blog_registry": BLOG_REGISTRY,

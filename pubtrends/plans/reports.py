@@ -243,6 +243,50 @@ def department_year_on_year(pairs: DataFrame, posts: DataFrame, config: SiteConf
     return yearly.withColumn("ratio", F.try_divide(F.col("n_year").cast("double"), F.col("n_year_before").cast("double")))
 
 
+def publishing_shifts(pairs: DataFrame, posts: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The month in which each department's monthly pairs changed their level most.
+
+    Every month but the first may split the series in two; the best split
+    leaves the least squared deviation from the two means.  Running sums over
+    the panel, one row per department and month, give the means of all splits.
+    Ties go to the earliest month; a level series has no split.
+    """
+    panel = department_panel(pairs, posts, "month", replace(config, empty_as_zero=True))
+    whole, so_far = Window.partitionBy("department"), Window.partitionBy("department").orderBy("month")
+    sums = panel.select(
+        "department", "month", F.count(F.lit(1)).over(whole).alias("months"), F.sum("n").over(whole).alias("total"),
+        F.sum(F.col("n") * F.col("n")).over(whole).alias("squares"),
+        (F.row_number().over(so_far) - 1).alias("k"), (F.sum("n").over(so_far) - F.col("n")).alias("earlier"))
+    means = sums.withColumns({
+        "mean_before": F.try_divide(F.col("earlier").cast("double"), F.col("k").cast("double")),
+        "mean_after": (F.col("total") - F.col("earlier")) / (F.col("months") - F.col("k"))})
+    gain = F.col("k") * (F.col("months") - F.col("k")) * F.pow(F.col("mean_before") - F.col("mean_after"), F.lit(2)) / F.col("months")
+    gains = means.withColumn("gain", gain).withColumn("best", F.max("gain").over(whole))
+    deviation = (F.col("months") * F.col("squares") - F.col("total") * F.col("total")) / F.col("months")
+    split = F.struct(F.col("month").alias("shift_month"), "mean_before", "mean_after", F.try_divide("gain", deviation).alias("explained"))
+    chosen = F.min(F.when((F.col("best") > 0) & (F.col("gain") >= (1 - 1e-9) * F.col("best")), split))
+    return gains.groupBy("department").agg(chosen.alias("s")).select("department", "s.*")
+
+
+def monthly_count_vintages(found: DataFrame, crawled_until: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """How each month's number of posts grew as crawls found late posts: month, as_of, n, share of the last count.
+
+    ``found`` has post_datetime and found_at of every post, ``crawled_until``
+    one row with the time of the last crawl.  Posts found before their own
+    month count from that month on; those without a find time from the last.
+    """
+    last = F.greatest(F.lit(found.agg(F.max(T)).scalar()), F.lit(crawled_until.scalar()))
+    end = floor_month(last)
+    month = floor_month(F.col(T))
+    counts = _dated(found).select(month.alias("month"), F.greatest(month, F.coalesce(floor_month(F.col("found_at")), end)).alias("as_of"))
+    counts = count_by(counts, ["month", "as_of"], "_found")
+    grid = calendar(found, "month", "month", T, config).withColumn("as_of", F.explode(F.sequence("month", end, F.expr("INTERVAL 1 MONTH"))))
+    order = Window.partitionBy("month").orderBy("as_of")
+    grown = grid.join(counts, ["month", "as_of"], "left").withColumn("n", F.coalesce(F.sum("_found").over(order), F.lit(0)))
+    final = F.max("n").over(Window.partitionBy("month"))
+    return grown.select("month", "as_of", "n", F.try_divide(F.col("n").cast("double"), final.cast("double")).alias("share"))
+
+
 def monthly_activity(posts: DataFrame, pairs: DataFrame, focused: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
     """The three reports of posts per active blog, department and focus blog side by side, by month."""
     focus = posts_per_active_focus_blog(focused, posts, config).withColumnsRenamed({

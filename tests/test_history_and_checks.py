@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
 from pubtrends.operators import audit, revisions, words
-from pubtrends.plans import crawl, queries
+from pubtrends.plans import crawl, queries, recrawl
 from pubtrends.plans import reports as rep
 from pubtrends.schemas import CRAWL_PAGES, POST_ENTRIES
 from pubtrends.session import checkpoint_dir
@@ -178,3 +178,39 @@ def test_rejected_entries_are_counted_beside_the_posts(spark, scratch):
     spark.createDataFrame([], "post_url string, post_datetime timestamp, note string").write.parquet(f"{scratch}/time_fixes.parquet")
     assert queries.clean_posts(spark, scratch).count() == 1
     assert {tuple(r) for r in written(spark, "snapshots", "rejected_counts").collect()} == {("null_url", 2), ("bad_path", 1)}
+
+
+def test_a_later_crawl_tells_what_changed(spark):
+    post = '<article class="hentry"><h2 class="entry-title"><a href="{}">{}</a></h2></article>'
+    a, b = BLOG.format("a"), BLOG.format("b")
+    later = START + 99 * DAY
+    pages = spark.createDataFrame([
+        (a + "/page/1", later, 200, post.format("/1/", "one") + post.format("/2/", "two, edited")), (a + "/page/2", later, 200, post.format("/4/", "four")),
+        (b + "/page/1", later, 200, post.format("/1/", "one")), (b + "/page/2", later, 404, None)], CRAWL_PAGES)
+    old = [(a + "/1/", "one"), (a + "/1/", "first"), (a + "/2/", "two"), (a + "/3/", "three"), (b + "/3/", "three"), (BLOG.format("c") + "/1/", "one"), (None, "x")]
+    stored = entries(spark, [{"post_url": u, "post_title": t, "crawled_at": START - k * DAY} for k, (u, t) in enumerate(old)])
+    again = recrawl.recrawled_entries(pages)
+    assert {(r["blog_key"], r["page_no"], r["crawled_at"]) for r in again.collect()} == {("a", 1, later), ("a", 2, later), ("b", 1, later)}
+    found = recrawl.apply_recrawl(stored, again, pages).select("post_url", "change", "post_title").collect()
+    assert sorted(map(tuple, found)) == [
+        (a + "/1/", "same", "one"), (a + "/2/", "edited", "two, edited"), (a + "/3/", "removed", "three"), (a + "/4/", "new", "four"),
+        (b + "/1/", "new", "one"), (b + "/3/", "unseen", "three")]
+
+
+def test_the_largest_shift_of_a_department(spark):
+    posts = pairs(spark, {"up": [0, 4, 4, 4, 5, 5, 5], "flat": range(6), "ends": [0, 0, 5, 5]})
+    found = {r["department"]: tuple(r)[1:] for r in rep.publishing_shifts(posts, posts).collect()}
+    assert found["flat"] == (None,) * 4
+    month, before, after, explained = found["up"]
+    assert (month, before, after) == (dt.datetime(2015, 5, 1), 0.25, 3.0) and explained == pytest.approx(10.0833333 / 10.8333333)
+    # Splits after the first and before the last month remove as much; the earlier one counts.
+    assert found["ends"][0] == dt.datetime(2015, 2, 1)
+
+
+def test_months_grow_as_posts_are_found(spark):
+    at = lambda month, day=1: dt.datetime(2017, month, day)
+    rows = [(at(1), at(1, 31)), (at(1), at(3)), (at(3), at(1)), (at(3), None), (None, at(1))]
+    found = spark.createDataFrame(rows, "post_datetime timestamp, found_at timestamp")
+    until = spark.createDataFrame([(at(4, 2),)], "t timestamp")
+    got = [(r["month"].month, r["as_of"].month, r["n"], r["share"]) for r in rep.monthly_count_vintages(found, until).orderBy("month", "as_of").collect()]
+    assert got == [(1, 1, 1, 0.5), (1, 2, 1, 0.5), (1, 3, 2, 1.0), (1, 4, 2, 1.0), (2, 2, 0, None), (2, 3, 0, None), (2, 4, 0, None), (3, 3, 1, 0.5), (3, 4, 2, 1.0)]

@@ -19,7 +19,7 @@ from itertools import takewhile
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pubtrends.llm.common import documents, stored
+from pubtrends.llm.common import documents, stored, with_value
 from pubtrends.session import ship_package
 
 #: Titles before names, with the gender that they tell.
@@ -168,7 +168,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         if value[0] != "+":
             # Exchange 555 is set aside for invented North American numbers.
             area, line = (f"{(next(random) << 8 | next(random)) % n:0{w}}" for n, w in ((800, 3), (10_000, 4)))
-            return f"{int(area) + 200}555{line}"
+            if attempt < 3:
+                return f"{int(area) + 200}555{line}"
+            # There are 8 million of these.  No area code begins with 0 or 1, so such numbers belong to nobody either.
+            return f"{next(random) % 2}{int(area) % 100:02}{next(random) % 10}{next(random) % 10}{next(random) % 10}{line}"
         return value[:3] + "".join(str(next(random) % 10) for _ in value[3:])
     used = script(value)
     consonants, vowels = SYLLABLES[used]
@@ -231,6 +234,17 @@ def later_attempts(values: DataFrame, key: bytes) -> DataFrame:
             return settled.where("attempt > 0")
 
 
+def settled_genders(found: DataFrame) -> DataFrame:
+    """Given names that the corpus has under titles of different gender: value, settled (the kind for all of them), rows.
+
+    The more frequent gender counts; a title such as Dr. tells none.
+    """
+    votes = found.where(F.col("kind").startswith("given-")).groupBy("value").agg(
+        *[F.count_if(F.col("kind") == f"given-{g}").alias(g) for g in "fmx"])
+    several = votes.where("cast(f > 0 as int) + cast(m > 0 as int) + cast(x > 0 as int) > 1")
+    return several.select("value", F.when(F.col("f") >= F.col("m"), "given-f").otherwise("given-m").alias("settled"), (F.col("f") + F.col("m") + F.col("x")).alias("rows"))
+
+
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; all other columns stay.
 
@@ -240,9 +254,15 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     found = stored(find_entities(docs), "entities")
-    later = stored(later_attempts(found.select("kind", "value").distinct(), key), "later-attempts")
-    by_doc = stored(found.join(later, ["kind", "value"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("kind", "value", "attempt")).alias("_later")), "later-attempts")
+    # A name keeps its surrogate under every title, so its gender is settled for the whole corpus.
+    named = with_value(found, stored(settled_genders(found), "genders"), ["value"], "settled", "rows")
+    named = stored(named.select(
+        "doc_id", "kind", "value", F.when(F.col("kind").startswith("given-"), F.coalesce("settled", "kind")).otherwise(F.col("kind")).alias("settled")), "entities")
+    later = later_attempts(named.select(F.col("settled").alias("kind"), "value").distinct(), key)
+    later = stored(later.withColumnRenamed("kind", "settled"), "later-attempts")
+    tried = named.join(later, ["settled", "value"], "left").where("attempt is not null or settled != kind")
+    by_doc = stored(tried.groupBy("doc_id").agg(F.collect_set(F.struct(
+        "kind", "value", "settled", F.coalesce("attempt", F.lit(0)).alias("attempt"))).alias("_later")), "later-attempts")
 
     def rewrite(texts: pd.Series, later: pd.Series) -> pd.Series:
         out = []
@@ -250,10 +270,11 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
             if text is None:
                 out.append(None)
                 continue
-            tries = {(x["kind"], x["value"]): x["attempt"] for x in (exceptions if exceptions is not None else ())}
+            tries = {(x["kind"], x["value"]): (x["settled"], x["attempt"]) for x in (exceptions if exceptions is not None else ())}
             parts, at = [], 0
             for a, b, kind, value in entities(text):
-                parts += [text[at:a], shaped(text[a:b], kind, surrogate(key, kind, value, tries.get((kind, value), 0)))]
+                settled, attempt = tries.get((kind, value), (kind, 0))
+                parts += [text[at:a], shaped(text[a:b], kind, surrogate(key, settled, value, attempt))]
                 at = b
             out.append("".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)

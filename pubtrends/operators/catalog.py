@@ -90,6 +90,19 @@ def _blog_departments(catalog: DataFrame) -> DataFrame:
     ).select("blog_url", last_path_segment("_department_url").alias("department"))
 
 
+def present_departments(catalog: DataFrame, present: DataFrame) -> DataFrame:
+    """The departments of each blog under their present names: blog_url, department, former.
+
+    ``present`` comes from :func:`pubtrends.operators.renames.present_names`.
+    A blog has each present name once, however many of its departments were
+    merged into it.  ``former``: the blog has only earlier names of it.
+    """
+    named = _blog_departments(catalog).where("department is not null").join(
+        present, F.col("department") == F.col("old_department"), "left")
+    now = F.coalesce("present", "department")
+    return named.groupBy("blog_url", now.alias("now")).agg(F.min(now != F.col("department")).alias("former")).withColumnRenamed("now", "department")
+
+
 def catalog_department_slugs(catalog: DataFrame) -> DataFrame:
     """Distinct department slugs of the catalogue, null included.
 

@@ -346,6 +346,12 @@ def annual_top_departments(spark, folder):
     return rep.annual_top_departments(s.pairs, s.config, s.departments)
 
 
+def annual_current_departments(spark, folder):
+    """Yearly posts per department under its present name, renamed and merged ones included."""
+    s = Stages(spark, folder)
+    return rep.annual_current_departments(s.posts, s.catalog, s.tables.department_changes, s.config)
+
+
 def monthly_active_departments(spark, folder):
     """Departments with at least one dated pair, per month."""
     s = Stages(spark, folder)

@@ -355,6 +355,30 @@ WHERE year(d.post_datetime) <= {LAST_YEAR}
 GROUP BY 1, 2, 3"""
 
 
+ANNUAL_CURRENT_DEPARTMENTS = _with(" RECURSIVE" + CLEAN_POSTS_CTES, CATALOG_CTES) + """,
+changes AS (SELECT * FROM department_changes WHERE new_department IS NOT NULL),
+-- Every name's way through the changes, up to the first name that it meets again.
+ways AS (
+  SELECT old_department, new_department AS name, [old_department] AS before FROM changes
+  UNION ALL
+  SELECT w.old_department, c.new_department, list_append(w.before, w.name)
+  FROM ways w JOIN changes c ON c.old_department = w.name WHERE NOT list_contains(w.before, w.name)
+),
+ends AS (SELECT * FROM ways w WHERE list_contains(before, name) OR name NOT IN (SELECT old_department FROM changes)),
+present AS (
+  SELECT old_department, CASE WHEN list_contains(before, name) THEN (
+    SELECT c.new_department FROM changes c WHERE list_contains(before[list_position(before, name):], c.old_department)
+    ORDER BY c.changed_at DESC, c.new_department LIMIT 1) ELSE name END AS present
+  FROM ends
+),
+named AS (
+  SELECT blog_url, coalesce(present, department) AS name, bool_and(coalesce(present, department) <> department) AS former
+  FROM cat_depts LEFT JOIN present ON department = old_department WHERE department IS NOT NULL GROUP BY ALL
+)
+SELECT date_trunc('year', post_datetime) AS year, name AS department, count(*) AS n, count(*) FILTER (former) AS n_former
+FROM posts JOIN named USING (blog_url) WHERE post_datetime IS NOT NULL GROUP BY ALL"""
+
+
 _PERIOD_OF = {
     "month": "date_trunc('month', post_datetime)",
     "week": "date_trunc('week', post_datetime + INTERVAL 1 DAY) - INTERVAL 1 DAY",
@@ -683,6 +707,7 @@ REFERENCE_SQL = {
     "monthly_top_blogs": MONTHLY_TOP_BLOGS,
     "monthly_top_departments": MONTHLY_TOP_DEPARTMENTS,
     "annual_top_departments": ANNUAL_TOP_DEPARTMENTS,
+    "annual_current_departments": ANNUAL_CURRENT_DEPARTMENTS,
     "monthly_active_departments": MONTHLY_ACTIVE_DEPARTMENTS,
     "monthly_active_blogs": MONTHLY_ACTIVE_BLOGS,
     "posts_per_active_department": POSTS_PER_ACTIVE_DEPARTMENT,

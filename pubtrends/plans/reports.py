@@ -21,9 +21,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
-from pubtrends.functions import floor_month
-from pubtrends.operators.catalog import is_focus_blog
+from pubtrends.functions import floor_month, floor_year
+from pubtrends.operators.catalog import is_focus_blog, present_departments
 from pubtrends.operators.ranking import department_orders, department_stats, top_n_with_ties
+from pubtrends.operators.renames import present_names
 from pubtrends.operators.series import (
     activity,
     calendar,
@@ -341,6 +342,17 @@ def monthly_top_departments(pairs: DataFrame, posts: DataFrame, config: SiteConf
                         (F.col("department") == F.lit(config.focus)).alias("is_focus"), "n")
 
 
+def annual_current_departments(posts: DataFrame, catalog: DataFrame, changes: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Yearly posts of each department under its present name, with those that only its former names carried.
+
+    Renaming and merging happen in the catalogue, before it meets the posts, so
+    every post counts once per present name and is neither copied nor deduplicated again.
+    """
+    departments = broadcast_if_small(present_departments(catalog, present_names(changes)), config.broadcast_rows)
+    named = _dated(posts).select("blog_url", floor_year(F.col(T)).alias("year")).join(departments, "blog_url")
+    return named.groupBy("year", "department").agg(F.count(F.lit(1)).alias("n"), F.count_if("former").alias("n_former"))
+
+
 def annual_top_departments(pairs: DataFrame, config: SiteConfig = DEFAULT,
                            departments: DataFrame | None = None) -> DataFrame:
     """Yearly pairs of the same departments, up to ``last_year``; empty years absent."""

@@ -23,6 +23,7 @@ POST_ENTRIES = _struct(
     ("post_title", S), ("post_blurb", S), ("crawled_at", TS),
 )
 TIME_FIXES = _struct(("post_url", S), ("post_datetime", TS), ("note", S))
+DEPARTMENT_CHANGES = _struct(("old_department", S), ("new_department", S), ("changed_at", TS))
 CRAWL_PAGES = _struct(("url", S), ("fetched_at", TS), ("status", T.IntegerType()), ("html", S))
 
 TABLES = {
@@ -32,6 +33,7 @@ TABLES = {
     "post_entries": POST_ENTRIES,
     "time_fixes": TIME_FIXES,
     "crawl_pages": CRAWL_PAGES,
+    "department_changes": DEPARTMENT_CHANGES,
 }
 
 RAW_POST_COLUMNS = ["post_url", "post_datetime", "post_title", "post_blurb"]

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["post_entries", "time_fixes", "directory_entries", "lapsed_blogs", "archive_links", "crawl_pages"]
+TABLES = ["post_entries", "time_fixes", "directory_entries", "lapsed_blogs", "archive_links", "crawl_pages", "department_changes"]
 
 
 def duck(folder: str):

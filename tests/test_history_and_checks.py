@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubtrends.config import DEFAULT, SiteConfig
-from pubtrends.operators import audit, revisions, words
+from pubtrends.operators import audit, renames, revisions, words
 from pubtrends.plans import crawl, queries, recrawl
 from pubtrends.plans import reports as rep
-from pubtrends.schemas import CRAWL_PAGES, POST_ENTRIES
+from pubtrends.schemas import CRAWL_PAGES, DEPARTMENT_CHANGES, POST_ENTRIES
 from pubtrends.session import checkpoint_dir
 from tests.test_extract import FETCHED, home
 
@@ -214,3 +214,28 @@ def test_months_grow_as_posts_are_found(spark):
     until = spark.createDataFrame([(at(4, 2),)], "t timestamp")
     got = [(r["month"].month, r["as_of"].month, r["n"], r["share"]) for r in rep.monthly_count_vintages(found, until).orderBy("month", "as_of").collect()]
     assert got == [(1, 1, 1, 0.5), (1, 2, 1, 0.5), (1, 3, 2, 1.0), (1, 4, 2, 1.0), (2, 2, 0, None), (2, 3, 0, None), (2, 4, 0, None), (3, 3, 1, 0.5), (3, 4, 2, 1.0)]
+
+
+def test_names_are_followed_to_the_present_one(spark):
+    at = lambda year: dt.datetime(year, 1, 1)
+    changes = [
+        ("a", "b", at(2001)), ("b", "c", at(2002)), ("c", "d", at(2000)), ("closed", None, at(2003)), ("e", "closed", at(2003)), ("same", "same", at(2001)),
+        # x and y took turns; z led there.  p, q and r changed at one time.
+        ("z", "x", at(2020)), ("x", "y", at(2010)), ("y", "x", at(2012)), ("p", "q", at(2001)), ("q", "r", at(2001)), ("r", "p", at(2001))]
+    changes += [(f"chain-{k}", f"chain-{k + 1}", at(2001)) for k in range(37)]
+    found = {r["old_department"]: r["present"] for r in renames.present_names(spark.createDataFrame(changes, DEPARTMENT_CHANGES)).collect()}
+    assert {k: v for k, v in found.items() if "chain" not in k} == {
+        "a": "d", "b": "d", "c": "d", "e": "closed", "same": "same", "z": "x", "x": "x", "y": "x", "p": "p", "q": "p", "r": "p"}
+    assert [found[f"chain-{k}"] for k in range(37)] == ["chain-37"] * 37
+
+
+def test_posts_count_once_under_a_present_name(spark):
+    url = "https://www.example.org/organisations/{}"
+    blogs = [("a", ["old", "older"]), ("a", ["old"]), ("b", ["old", "new"]), ("c", ["other", None])]
+    catalog = spark.createDataFrame([(b, [d and url.format(d) for d in ds]) for b, ds in blogs], "blog_url string, blog_departments array<string>")
+    changes = spark.createDataFrame([("old", "new", START), ("older", "old", START)], DEPARTMENT_CHANGES)
+    posts = spark.createDataFrame([("a", START), ("a", START), ("b", START), ("c", START), ("a", None), ("d", START), (None, START)], "blog_url string, post_datetime timestamp")
+    got = rep.annual_current_departments(posts, catalog, changes).collect()
+    assert sorted(map(tuple, got)) == [(dt.datetime(2017, 1, 1), "new", 3, 2), (dt.datetime(2017, 1, 1), "other", 1, 0)]
+    unchanged = rep.annual_current_departments(posts, catalog, changes.limit(0)).agg(F.sum("n"), F.sum("n_former")).first()
+    assert tuple(unchanged) == (7, 0)

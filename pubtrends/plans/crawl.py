@@ -45,6 +45,8 @@ META_FIELDS = [
 LISTING_URL = r"/page/[0-9]+\z"
 #: Listing pages of one blog that one task lists.
 FRONTIER_PART = 1_000_000
+#: Places in the bitmap of wanted URLs, which so takes 128 MB at most.
+BITMAP_BITS = 1 << 30
 #: A link's scheme, authority, path, query and fragment, each with its marks.
 _LINK = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
@@ -67,16 +69,61 @@ def page_lookup(urls: DataFrame, pages: DataFrame, config: SiteConfig = DEFAULT,
                 url: str = "url") -> DataFrame:
     """Each wanted URL (repeats kept) with ``found``, ``status`` and ``html``.
 
-    The size-checked URL list is broadcast to the pages, so page bodies stay
-    where they are read.  URLs without a stored page are added by comparing
-    URLs alone.
+    A short URL list is broadcast to the pages, a long one is matched by
+    :func:`pages_wanted`; either way page bodies stay where they are read.
+    URLs without a stored page are added by comparing URLs alone.
     """
-    wanted = broadcast_if_small(urls.select(F.col(url).alias("url")), config.broadcast_rows)
+    wanted, rows = urls.select(F.col(url).alias("url")), pages.select("url", "status", "html")
+    if is_small(wanted, config.broadcast_rows):
+        hits, keys = rows.join(F.broadcast(wanted), "url"), F.broadcast(wanted)
+    else:
+        hits, keys = pages_wanted(wanted, rows, config), wanted
     found = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
-    hits = pages.select("url", "status", "html").join(wanted, "url").select("url", found.alias("found"), "status", "html")
-    stored = pages.select("url").join(wanted, "url", "left_semi").distinct()
-    missing = urls.select(F.col(url).alias("url")).join(stored, "url", "left_anti")
-    return hits.unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
+    stored = pages.select("url").join(keys, "url", "left_semi").distinct()
+    missing = wanted.join(stored, "url", "left_anti")
+    return hits.select("url", found.alias("found"), "status", "html").unionByName(
+        missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
+
+
+def pages_wanted(wanted: DataFrame, rows: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """``rows`` joined to more wanted URLs than can be broadcast, once for every time that a URL is wanted.
+
+    A bitmap of the wanted URLs, whose size is fixed, goes to the rows.  URLs
+    alone are then compared exactly, which finds those that the bitmap lets
+    through wrongly and those wanted several times; rows are put right by
+    that short list.  Only if it is too long as well are rows shuffled.
+    """
+    bits = cut_lineage(url_bitmap(wanted))
+    times = wanted.where("url is not null").groupBy("url").agg(F.count(F.lit(1)).alias("_n"))
+    passed = in_bitmap(rows.select("url"), bits).distinct().join(times, "url", "left")
+    uneven = cut_lineage(passed.select("url", F.coalesce("_n", F.lit(0)).alias("_n")).where("_n != 1"))
+    if not is_small(uneven, config.broadcast_rows):
+        return in_bitmap(rows, bits).join(wanted, "url")
+    put_right = in_bitmap(rows, bits).join(F.broadcast(uneven), "url", "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    return put_right.where("_n > 0").withColumn("_n", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int")))).drop("_n")
+
+
+def _bitmap_places(url: str = "url") -> list[F.Column]:
+    """The places of a URL in the bitmap; one that is not wanted passes only if all of its places are taken."""
+    return [F.pmod(F.xxhash64(F.lit(k), url), F.lit(BITMAP_BITS)) for k in range(2)]
+
+
+def url_bitmap(urls: DataFrame) -> DataFrame:
+    """A bitmap of hashed URLs, in pieces of 4 KB: bucket, bits."""
+    places = urls.where("url is not null").select(F.explode(F.array(*_bitmap_places())).alias("place"))
+    return places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+
+
+def in_bitmap(rows: DataFrame, bits: DataFrame) -> DataFrame:
+    """The rows whose ``url`` may be among those that ``bits`` was made of; no row of those is lost."""
+    out = rows
+    for place in _bitmap_places():
+        at = F.bitmap_bit_position(place)
+        byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        piece = F.broadcast(bits.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits")))
+        out = out.join(piece, F.bitmap_bucket_number(place) == F.col("_bucket")).where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0)
+        out = out.select(*rows.columns)
+    return out
 
 
 def crawl_blog_directory(pages: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -278,10 +325,10 @@ def crawl_reconcile(pages: DataFrame, entries: DataFrame, config: SiteConfig = D
     frontier = page_frontier(counts).select(
         site_slug("blog_url").alias("blog_key"), F.col("page_no").cast("int").alias("page_no"), "url"
     )
-    frontier = broadcast_if_small(frontier, config.broadcast_rows)
-    listings = ok_pages(pages).where(F.col("url").rlike(LISTING_URL)).select("url", "html").join(
-        frontier.select("url"), "url", "left_semi"
-    )
+    listings = ok_pages(pages).where(F.col("url").rlike(LISTING_URL)).select("url", "html")
+    if is_small(frontier, config.broadcast_rows):
+        frontier = F.broadcast(frontier)
+        listings = listings.join(frontier.select("url"), "url", "left_semi")
     items = page_fields(listings, [Field("_items", ".hentry", "class", many=True)]).select(
         F.col("url").alias("_stored"), F.size("_items").cast("long").alias("_n")
     )

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from pubtrends.config import SiteConfig
 from pubtrends.plans import crawl, queries
 from pubtrends.sources.tables import Tables
+from tests.compare import bag
 from tests.conftest import data_dir
 
 REPORTS = [
@@ -44,14 +46,34 @@ def test_posts_scan_reads_only_needed_columns(spark):
     assert "Scan parquet" in plan or "FileScan parquet" in plan
 
 
+def moved_operators(df) -> list[str]:
+    """One block for each exchange of the executed plan, with the columns that it is given."""
+    df.write.format("noop").mode("overwrite").save()
+    formatted = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [block for block in formatted.split("\n\n") if "Exchange" in block.strip().split("\n")[0]]
+
+
+def test_long_url_lists_leave_page_bodies_in_place(spark, monkeypatch):
+    monkeypatch.setattr(crawl, "BITMAP_BITS", 1 << 12)  # small, so that it lets some pages through wrongly
+    pages = Tables(spark, data_dir("sf0.01")).crawl_pages
+    some = pages.select("url").where("hash(url) % 3 = 0")
+    wanted = some.union(some.where("hash(url) % 5 = 0")).union(spark.createDataFrame([(None,), ("no such page",), ("no such page",)], "url string"))
+    default = bag(crawl.page_lookup(wanted, pages).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        short, none = (crawl.page_lookup(wanted, pages, SiteConfig(broadcast_rows=n)) for n in (wanted.count() - 1, 0))
+        assert bag(short.collect()) == default
+        assert not any("html#" in block for block in moved_operators(short))
+        assert bag(none.collect()) == default
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_page_bodies_are_neither_broadcast_nor_shuffled(spark):
     pages = Tables(spark, data_dir("sf0.01")).crawl_pages
     entries, _ = crawl.crawl_post_listings(pages)
     for df in (entries, crawl.page_lookup(pages.select("url"), pages)):
-        df.write.format("noop").mode("overwrite").save()
-        formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-        # One block describes one operator, with the columns that it is given.
-        moved = [block for block in formatted.split("\n\n") if "Exchange" in block.strip().split("\n")[0]]
+        moved = moved_operators(df)
         assert any("Broadcast" in block and "url#" in block for block in moved)
         assert not any("html#" in block for block in moved), moved
 

@@ -5,7 +5,7 @@ cleaned posts and post-department snapshots instead of recomputing the
 deduplication, and a lost executor recomputes from the snapshot rather than
 from the raw tables.  Layout under ``out``::
 
-    crawl/blogs_raw, crawl/discontinued_blogs, crawl/bad_pagers, crawl/shards/blog_key=*
+    crawl/blogs_raw, crawl/discontinued_blogs, crawl/bad_pagers, crawl/shards
     reconcile/unarchived_blogs, reconcile/discontinued_urls
     quarantine/rejected_entries
     snapshots/posts, snapshots/blogs, snapshots/post_departments

@@ -1,61 +1,84 @@
 """Per-blog shards of raw post entries.
 
-One folder per ``blog_key`` (``<root>/blog_key=<key>/``).  Writing a batch
-replaces exactly the shards of the blog keys in the batch (dynamic partition
-overwrite); other shards are untouched, and rerunning a batch replaces the
-same shards again.  Spark writes into a hidden staging folder and moves the
-finished shard folders into place when the job commits, so a stopped write
-leaves no partial shard visible, and the reader skips hidden and
-underscore-prefixed names.
+Every write adds a version: ``<root>/shards/version=<v>/blog_key=<key>/`` has
+one folder for each blog of the batch, and ``<root>/keys/version=<v>/`` has one
+small file that lists those blogs.  A blog's current shard is that of the
+latest version that lists it, so a batch replaces exactly its own blogs, and
+rerunning it replaces them again.  The list is written last and as a single
+file: until it is there, readers see all old shards and none of the new ones,
+wherever a write was stopped.
+
+Shards that were replaced stay on disk; :func:`replaced_shards` names them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import os
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
+from pubtrends.config import DEFAULT
+from pubtrends.operators.sizing import broadcast_if_small
 from pubtrends.schemas import POST_ENTRIES
 
 SHARD_KEY = "blog_key"
+_VERSION = T.StructField("version", T.LongType(), True)
+_KEYS = T.StructType([T.StructField(SHARD_KEY, T.StringType(), True), _VERSION])
+
+
+def _folder_key(key: str) -> Column:
+    """A blog key as its folder's name tells it: null and the empty text share one folder."""
+    return F.coalesce(F.col(key), F.lit(""))
+
+
+def _shards(spark: SparkSession, root: str, data_fields: list[T.StructField]) -> DataFrame:
+    """All versions of all shards; only Parquet files are read, so stray files are ignored."""
+    schema = T.StructType([*data_fields, _VERSION, T.StructField(SHARD_KEY, T.StringType(), True)])
+    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(os.path.join(root, "shards"))
 
 
 def write_shards(batch: DataFrame, root: str, crawled: DataFrame | None = None) -> None:
     """Replace the shards of the blog keys present in ``batch``.
 
-    ``crawled`` names (in ``blog_key``) all blogs that were crawled.  One that
-    has no entries any more gets a single row without a page number instead
-    of its old entries; :func:`shard_scan` leaves such rows out.
+    ``crawled`` names (in ``blog_key``) all blogs that were crawled, so that one
+    without entries any more loses its old ones.  Writes to one ``root`` must
+    follow one another.
 
     The rows are rebalanced by blog key before writing, so each shard is
     written by few tasks; adaptive execution splits a hot key's partition
     into several files instead of sending it all to one task.
     """
+    spark, version = batch.sparkSession, time.time_ns()
+    written = batch.withColumn("version", F.lit(version)).hint("rebalance", SHARD_KEY)
+    written.write.mode("append").partitionBy("version", SHARD_KEY).parquet(os.path.join(root, "shards"))
+    keys = _shards(spark, root, []).where(F.col("version") == version).select(SHARD_KEY)
     if crawled is not None:
-        emptied = crawled.select(SHARD_KEY).where(F.col(SHARD_KEY).isNotNull()).distinct().join(
-            batch.select(SHARD_KEY).distinct(), SHARD_KEY, "left_anti")
-        batch = batch.unionByName(emptied, allowMissingColumns=True)
-    (
-        batch.hint("rebalance", SHARD_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SHARD_KEY)
-        .parquet(root)
-    )
+        keys = keys.unionByName(crawled.select(SHARD_KEY).where(F.col(SHARD_KEY).isNotNull()))
+    listed = keys.distinct().repartition(1).withColumn("version", F.lit(version))
+    listed.write.mode("append").partitionBy("version").parquet(os.path.join(root, "keys"))
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every shard, beside the latest one of its blog: _key, _version, _latest."""
+    keys = spark.read.schema(_KEYS).parquet(os.path.join(root, "keys"))
+    latest = F.max("version").over(Window.partitionBy("_key"))
+    return keys.withColumn("_key", _folder_key(SHARD_KEY)).select("_key", F.col("version").alias("_version"), latest.alias("_latest"))
 
 
 def shard_scan(spark: SparkSession, root: str, schema: T.StructType = POST_ENTRIES) -> DataFrame:
-    """Read every shard under ``root`` as one table with the declared schema.
+    """Read the current shards under ``root`` as one table with the declared schema.
 
-    ``blog_key`` comes back from the folder names as a string; only Parquet
-    files are read, so stray files in the folder are ignored.
+    ``blog_key`` comes back from the folder names as a string.  The list of
+    current shards is joined on the folder names, so replaced shards are not read.
     """
-    data_fields = [f for f in schema.fields if f.name != SHARD_KEY]
-    read_schema = T.StructType(data_fields + [T.StructField(SHARD_KEY, T.StringType(), True)])
-    df = (
-        spark.read.schema(read_schema)
-        .option("basePath", root)
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(root)
-    )
-    if "page_no" in df.columns:
-        df = df.where(F.col("page_no").isNotNull())
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    current = broadcast_if_small(_versions(spark, root).where("_version = _latest").drop("_latest"), DEFAULT.broadcast_rows)
+    rows = _shards(spark, root, [f for f in schema.fields if f.name != SHARD_KEY])
+    rows = rows.join(current, (F.col("version") == F.col("_version")) & (_folder_key(SHARD_KEY) == F.col("_key")), "left_semi")
+    return rows.select(*[F.col(f.name) for f in schema.fields])
+
+
+def replaced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shards that later ones have replaced, oldest first: version, blog_key.  Nothing reads them any more."""
+    old = _versions(spark, root).where("_version < _latest")
+    return old.select(F.col("_version").alias("version"), F.nullif("_key", F.lit("")).alias(SHARD_KEY)).orderBy("version", SHARD_KEY)

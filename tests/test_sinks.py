@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from pubtrends.operators import clean
@@ -45,6 +46,40 @@ def test_shards_replace_only_their_blogs(spark, scratch):
     assert bag(got) == bag(want)
 
 
+@pytest.mark.parametrize("stopped", ["while rows are written", "before the blogs are listed", "while the blogs are listed"])
+def test_a_stopped_write_leaves_the_old_shards(spark, scratch, monkeypatch, stopped):
+    root = os.path.join(scratch, "shards")
+    old = spark.createDataFrame(entry_rows("alpha", 5) + entry_rows("beta", 4) + [(None, *entry_rows("x", 1)[0][1:])], POST_ENTRIES)
+    shards.write_shards(old, root)
+    new = spark.createDataFrame(entry_rows("alpha", 3, "new") + entry_rows("gamma", 30), POST_ENTRIES)
+    with monkeypatch.context() as patch:
+        if stopped == "while rows are written":
+            failing = new.withColumn("post_title", F.when(F.col("post_title") == "t29", F.raise_error("stopped")).otherwise(F.col("post_title")))
+            with pytest.raises(Exception, match="stopped"):
+                shards.write_shards(failing, root)
+        elif stopped == "before the blogs are listed":
+            patch.setattr(shards, "_shards", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                shards.write_shards(new, root)
+        else:
+            crawled = new.select(F.when(F.col("blog_key") == "gamma", F.raise_error("stopped")).otherwise(F.col("blog_key")).alias("blog_key"))
+            with pytest.raises(Exception, match="stopped"):
+                shards.write_shards(new, root, crawled)
+    assert bag(shards.shard_scan(spark, root).fillna("")) == bag(old.fillna(""))
+    shards.write_shards(new, root)
+    want = old.where("blog_key is null or blog_key = 'beta'").union(new)
+    assert bag(shards.shard_scan(spark, root).fillna("")) == bag(want.fillna(""))
+    assert [r["blog_key"] for r in shards.replaced_shards(spark, root).collect()] == ["alpha"]
+
+
+def test_replaced_shards_are_not_read(spark, scratch):
+    root = os.path.join(scratch, "shards")
+    for title in ("first", "second"):
+        shards.write_shards(spark.createDataFrame(entry_rows("alpha", 2, title), POST_ENTRIES), root)
+    plan = shards.shard_scan(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
+
+
 def test_snapshot_keeps_arrays_and_times(spark, scratch):
     rows = [("u1", "n", None, ["a", None, ""], [None]), ("u2", None, "t", [], []),
             ("u3", "n", "t", None, ["x"])]

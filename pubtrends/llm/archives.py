@@ -41,36 +41,40 @@ def _at(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local) if local.startswith("/") else fs.FileSystem.from_uri(path)
 
 
-def capture_key(url: str | None, capture: int) -> str:
-    """Sort key: ``com,example,www)/path`` and the capture's number; what is no address sorts as it is."""
+def capture_key(url: str | None, capture: int | None, digest: bytes) -> str:
+    """Sort key: ``com,example,www)/path``, the capture's number and its payload's digest; what is no address sorts as it is."""
     try:
         parts = urlsplit((url or "").strip())
         host = ",".join(reversed((parts.hostname or "").split(".")))
         place = f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}" if host else (url or "")
     except ValueError:
         place = url or ""
-    return f"{re.sub(r'[\x00-\x20]', '+', place)} {capture:020d}"
+    return f"{re.sub(r'[\x00-\x20]', '+', place)} {'' if capture is None else format(capture, '020d')} {digest[:8].hex()}"
 
 
-def _record_id(capture: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=capture)}>"
+def _record_id(capture: int | None, digest: bytes) -> str:
+    """An id from the capture's number in 64 bits, a bit for one without a number, and 63 bits of the payload's digest."""
+    number = ((capture or 0) % (1 << 64)) << 64 | (capture is None) << 63 | int.from_bytes(digest[:8]) >> 1
+    return f"<urn:uuid:{uuid.UUID(int=number)}>"
 
 
-def _capture_of(record_id: str) -> int:
-    return uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+def _capture_of(record_id: str) -> int | None:
+    number = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    capture = number >> 64
+    return None if number >> 63 & 1 else capture - (capture >> 63 << 64)
 
 
-def record(capture: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(capture: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit that leaves the payload to another record."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = hashlib.sha1(payload).digest()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(capture)}",
-            f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(capture, digest)}",
+            f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m.group()):02X}", url))
     if refers_to is not None:
-        head += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: {_record_id(refers_to)}"]
+        head += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: {_record_id(refers_to, digest)}"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -106,7 +110,7 @@ def write_archive(captures: DataFrame, folder: str) -> DataFrame:
     copied = sized.where(large).groupBy("digest").agg(F.max("capture").alias("holder"), F.count(F.lit(1)).alias("n"))
     copied = stored(copied.where("n > 1").select("digest", "holder"), "copied-payloads")
     marked = sized.join(copied, "digest", "left").select(
-        "capture", "url", "payload", F.when(large & (F.col("holder") != F.col("capture")), F.col("holder")).alias("refers_to"))
+        "capture", "url", "payload", F.when(large & ~F.col("holder").eqNullSafe(F.col("capture")), F.col("holder")).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +126,9 @@ def write_archive(captures: DataFrame, folder: str) -> DataFrame:
                             out.close()
                         name = f"{uuid.uuid4().hex}.warc.gz"
                         out = system.open_output_stream(f"{place}/{name}", compression=None)
-                    data = gzip.compress(record(row["capture"], row["url"], row["payload"].encode(), row["refers_to"], date), 3)
-                    rows.append({"key": capture_key(row["url"], row["capture"]), "file": name, "offset": out.tell(), "length": len(data)})
+                    payload = row["payload"].encode()
+                    data = gzip.compress(record(row["capture"], row["url"], payload, row["refers_to"], date), 3)
+                    rows.append({"key": capture_key(row["url"], row["capture"], hashlib.sha1(payload).digest()), "file": name, "offset": out.tell(), "length": len(data)})
                     out.write(data)
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
         finally:
@@ -233,7 +238,8 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, look each up in the index, and report what its record holds.
 
-    Rows that repeat a page_id are archived one by one and found once.
+    Rows that share a page_id are archived and found one by one; one without
+    a page_id has none in its record either.
     """
     pages = prepare(spark).read.parquet(f"{folder}/pages.parquet")
     archive = run_folder(spark, "archive")

@@ -69,3 +69,30 @@ def test_counts_of_every_document(spark, folder):
     assert got.where("base_failed and kept").isEmpty()
     counts = got.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert Counter(map(tuple, counts.collect())) == Counter(want)
+
+
+def test_pages_that_share_an_id_are_each_found(spark, scratch):
+    # Made-up pages.
+    made = [(1, "https://a.example.org/", "one"), (1, "https://a.example.org/", "two"), (None, "https://a.example.org/", "three"), (-4, None, "x" * 2000), (5, "", "x" * 2000)]
+    spark.createDataFrame(made, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = archives.archived_pages(spark, scratch).select("page_id", "payload_digest", "record_type", "refers_to").collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert Counter(map(tuple, got)) == Counter(
+        [(1, digest("one"), "response", None), (1, digest("two"), "response", None), (None, digest("three"), "response", None),
+         (-4, digest("x" * 2000), "revisit", 5), (5, digest("x" * 2000), "response", None)])
+
+
+def test_the_pipeline_packs_what_it_keeps(spark):
+    import corpus_pipeline
+
+    ids = {doc for doc, in rows("sf0.001", "documents", "doc_id")}
+    held, pieces = defaultdict(list), defaultdict(list)
+    for r in corpus_pipeline.run(spark, data_dir("sf0.001")).collect():
+        held[r["sequence_id"]].append((r["offset"], r["length"]))
+        pieces[r["doc_id"]].append((r["start"], r["length"]))
+    assert pieces and pieces.keys() <= ids
+    for parts, most in [(p, 2048) for p in held.values()] + [(p, None) for p in pieces.values()]:
+        parts.sort()
+        ends = [start + length for start, length in parts]
+        assert [start for start, _ in parts] == [0, *ends[:-1]]
+        assert most is None or ends[-1] <= most

@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def large(side: DataFrame) -> DataFrame:
+    """``side`` of a join, marked as one that grows with the documents, so that it is shuffled and never broadcast.
+
+    A broadcast table must fit in the driver's memory several times over, and
+    Spark judges its size by compressed files, which says little of that.
+    """
+    return side.hint("merge")
+
+
 #: Keys with more than one in so many of all rows are broadcast; there can be no more of them than this.
 HEAVY_KEYS = 10_000
 
@@ -43,7 +52,7 @@ def with_value(rows: DataFrame, table: DataFrame, keys: list[str], value: str, w
     light = table.where(F.col(weight) <= bar).select(*keys, F.col(value).alias("_small"))
     met = rows.join(F.broadcast(heavy), keys, "left")
     near = met.where("_large is not null").withColumnRenamed("_large", value)
-    return near.unionByName(met.where("_large is null").drop("_large").join(light, keys, "left").withColumnRenamed("_small", value))
+    return near.unionByName(met.where("_large is null").drop("_large").join(large(light), keys, "left").withColumnRenamed("_small", value))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

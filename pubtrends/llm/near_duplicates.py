@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pubtrends.llm.common import documents, stored, with_value
+from pubtrends.llm.common import documents, large, stored, with_value
 from pubtrends.llm.shingles import mixed, shingles
 from pubtrends.session import ship_package
 
@@ -92,10 +92,10 @@ def postings(sets: DataFrame) -> DataFrame:
     """
     pairs = sets.select("node", F.posexplode("signature").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("pair"))
     shared = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    own = pairs.join(shared, "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "pair"))).alias("pairs"))
+    own = pairs.join(large(shared), "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "pair"))).alias("pairs"))
     room = F.size("pairs") - (AGREE - 1)
     rare = own.where(room > 0).select("node", F.slice("pairs", 1, room).alias("pairs"))
-    known = rare.join(sets.select("node", "n_shingles", "front", "back"), "node")
+    known = rare.join(large(sets.select("node", "n_shingles", "front", "back")), "node")
     return known.withColumn("p", F.explode("pairs")).select("p.pair", "p.sets", "node", "n_shingles", "front", "back")
 
 
@@ -121,11 +121,11 @@ def parities_agree(a: str, b: str) -> Column:
 def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """Those pairs (a, b) of nodes whose full shingle sets are similar enough."""
     nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
-    wanted = stored(nodes.join(sets.select("node", "key"), "node"), "sets-to-compare")
+    wanted = stored(nodes.join(large(sets.select("node", "key")), "node"), "sets-to-compare")
     # One document stands for each set.
-    chosen = keyed.select("key", "doc_id").join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = keyed.select("key", "doc_id").join(large(wanted), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     chosen = stored(chosen.select("doc_id").distinct(), "documents-to-compare")
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(large(chosen), "doc_id", "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,11 +137,11 @@ def confirmed(candidates: DataFrame, docs: DataFrame, keyed: DataFrame, sets: Da
                     [pa.array(keys, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own).view(np.int64)))],
                     ["key", "members"])
 
-    whole = texts.mapInArrow(full, "key binary, members array<long>").join(wanted, "key").dropDuplicates(["node"])
+    whole = texts.mapInArrow(full, "key binary, members array<long>").join(large(wanted), "key").dropDuplicates(["node"])
     whole = stored(whole.select("node", "members"), "full-sets")
     left, right = (whole.select(F.col("node").alias(c), F.col("members").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return candidates.join(left, "a").join(right, "b").where(
+    return candidates.join(large(left), "a").join(large(right), "b").where(
         100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
@@ -156,9 +156,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = ways.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = ways.where("b > a").join(large(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        smaller = larger.join(large(low), "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = stored(smaller.select("e.*").where("a != b").distinct(), "links")
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -168,9 +168,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def _placed(posts: DataFrame, roots: DataFrame) -> DataFrame:
     """Posts with their component's root, under those pairs that more than one component has."""
-    placed = posts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = posts.join(large(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = placed.groupBy("pair").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return placed.join(several.select("pair"), "pair")
+    return placed.join(large(several.select("pair")), "pair")
 
 
 def between_neighbours(posts: DataFrame, roots: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
@@ -187,15 +187,15 @@ def between_neighbours(posts: DataFrame, roots: DataFrame, sets: DataFrame, turn
     beside = placed.select("x", F.lag("x").over(order).alias("y")).where((F.col("x.root") != F.col("y.root")) & signatures_agree("x", "y"))
     met = beside.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     maps = sets.select("node", "n_shingles", "parity")
-    both = met.join(maps.alias("x"), F.col("a") == F.col("x.node")).join(maps.alias("y"), F.col("b") == F.col("y.node"))
+    both = met.join(large(maps.alias("x")), F.col("a") == F.col("x.node")).join(large(maps.alias("y")), F.col("b") == F.col("y.node"))
     return both.where(parities_agree("x", "y")).select("a", "b")
 
 
 def between_components(posts: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of sets that may be linked but lie in different components so far."""
-    rest = stored(_placed(posts, roots).join(sets.select("node", "parity"), "node"), "postings-left")
+    rest = stored(_placed(posts, roots).join(large(sets.select("node", "parity")), "node"), "postings-left")
     apart = (F.col("x.pair") == F.col("y.pair")) & (F.col("x.root") < F.col("y.root"))
-    across = rest.alias("x").join(rest.alias("y"), apart & signatures_agree("x", "y") & parities_agree("x", "y"))
+    across = rest.alias("x").join(large(rest.alias("y")), apart & signatures_agree("x", "y") & parities_agree("x", "y"))
     return across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
@@ -224,8 +224,8 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
     # Copies are reduced to one row per set before sets are joined to their component.
     copies = keyed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("documents"))
-    rooted = sets.select("key", "node").join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"))
-    rooted = stored(rooted.join(copies, "key"), "sets-of-components")
+    rooted = sets.select("key", "node").join(large(roots), "node", "left").select("key", F.coalesce("root", "node").alias("root"))
+    rooted = stored(rooted.join(large(copies), "key"), "sets-of-components")
     ids = stored(rooted.groupBy("root").agg(F.min("least").alias("smallest"), F.count(F.lit(1)).alias("sets")), "components")
     named = stored(with_value(rooted, ids, ["root"], "smallest", "sets").select("key", "smallest", "documents"), "named-sets")
     named = with_value(keyed.select("doc_id", "n_shingles", "key"), named, ["key"], "smallest", "documents")
@@ -245,7 +245,7 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5) -> DataFrame:
     """
     kept = near_duplicates(docs, words).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
     kept = stored(kept, "kept-documents")
-    rows_of = lambda ids: docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    rows_of = lambda ids: docs.join(large(ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
     several = kept.where("rows > 1")
     if several.isEmpty():
         return rows_of(kept)

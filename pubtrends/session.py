@@ -25,6 +25,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Thousands of shard folders are listed by so many tasks, not by one task each.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "200")
     return spark
 
 

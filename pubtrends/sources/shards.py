@@ -32,10 +32,18 @@ def _folder_key(key: str) -> Column:
     return F.coalesce(F.col(key), F.lit(""))
 
 
-def _shards(spark: SparkSession, root: str, data_fields: list[T.StructField]) -> DataFrame:
-    """All versions of all shards; only Parquet files are read, so stray files are ignored."""
+def _version_folder(root: str, version: int) -> str:
+    return os.path.join(root, "shards", f"version={version}")
+
+
+def _shards(spark: SparkSession, root: str, versions: list[int], data_fields: list[T.StructField]) -> DataFrame:
+    """The shards of some versions; only Parquet files are read, so stray files are ignored.
+
+    Listing one folder for each blog takes long, so those of other versions are left alone.
+    """
     schema = T.StructType([*data_fields, _VERSION, T.StructField(SHARD_KEY, T.StringType(), True)])
-    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(os.path.join(root, "shards"))
+    reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").option("basePath", os.path.join(root, "shards"))
+    return reader.parquet(*[_version_folder(root, v) for v in versions])
 
 
 def write_shards(batch: DataFrame, root: str, crawled: DataFrame | None = None) -> None:
@@ -50,9 +58,8 @@ def write_shards(batch: DataFrame, root: str, crawled: DataFrame | None = None)
     into several files instead of sending it all to one task.
     """
     spark, version = batch.sparkSession, time.time_ns()
-    written = batch.withColumn("version", F.lit(version)).hint("rebalance", SHARD_KEY)
-    written.write.mode("append").partitionBy("version", SHARD_KEY).parquet(os.path.join(root, "shards"))
-    keys = _shards(spark, root, []).where(F.col("version") == version).select(SHARD_KEY)
+    batch.hint("rebalance", SHARD_KEY).write.partitionBy(SHARD_KEY).parquet(_version_folder(root, version))
+    keys = _shards(spark, root, [version], []).select(SHARD_KEY)
     if crawled is not None:
         keys = keys.unionByName(crawled.select(SHARD_KEY).where(F.col(SHARD_KEY).isNotNull()))
     listed = keys.distinct().repartition(1).withColumn("version", F.lit(version))
@@ -72,8 +79,11 @@ def shard_scan(spark: SparkSession, root: str, schema: T.StructType = POST_ENTRI
     ``blog_key`` comes back from the folder names as a string.  The list of
     current shards is joined on the folder names, so replaced shards are not read.
     """
-    current = broadcast_if_small(_versions(spark, root).where("_version = _latest").drop("_latest"), DEFAULT.broadcast_rows)
-    rows = _shards(spark, root, [f for f in schema.fields if f.name != SHARD_KEY])
+    current = _versions(spark, root).where("_version = _latest").drop("_latest")
+    versions = [r["_version"] for r in current.select("_version").distinct().collect()]  # one for each write at most
+    current = broadcast_if_small(current, DEFAULT.broadcast_rows)
+    fields = [f for f in schema.fields if f.name != SHARD_KEY]
+    rows = _shards(spark, root, versions, fields) if versions else spark.createDataFrame([], T.StructType([*fields, *_KEYS.fields]))
     rows = rows.join(current, (F.col("version") == F.col("_version")) & (_folder_key(SHARD_KEY) == F.col("_key")), "left_semi")
     return rows.select(*[F.col(f.name) for f in schema.fields])
 

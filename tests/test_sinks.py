@@ -80,6 +80,17 @@ def test_replaced_shards_are_not_read(spark, scratch):
     assert "dynamicpruning" in plan.lower()
 
 
+def test_only_versions_with_current_shards_are_listed(spark, scratch):
+    root = os.path.join(scratch, "shards")
+    for title in ("first", "second"):
+        shards.write_shards(spark.createDataFrame(entry_rows("alpha", 2, title), POST_ENTRIES), root)
+    listed = {f.split("version=")[1].split("/")[0] for f in shards.shard_scan(spark, root).inputFiles() if "/shards/version=" in f}
+    assert listed == {max(f.split("=")[1] for f in os.listdir(os.path.join(root, "shards")) if "=" in f)}
+    none = spark.createDataFrame([], POST_ENTRIES)
+    shards.write_shards(none, root, spark.createDataFrame([("alpha",)], "blog_key string"))
+    assert shards.shard_scan(spark, root).count() == 0
+
+
 def test_snapshot_keeps_arrays_and_times(spark, scratch):
     rows = [("u1", "n", None, ["a", None, ""], [None]), ("u2", None, "t", [], []),
             ("u3", "n", "t", None, ["x"])]

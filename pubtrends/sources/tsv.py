@@ -40,9 +40,13 @@ READ_OPTIONS = {
 }
 
 
+#: Rows of one part file at most.  Values may hold line breaks, so a reader cannot split a file between tasks.
+FILE_ROWS = 100_000
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of TSV part files, replacing an earlier export."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

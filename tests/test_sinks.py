@@ -103,6 +103,15 @@ def test_snapshot_keeps_arrays_and_times(spark, scratch):
     assert table_snapshot(times, os.path.join(scratch, "t")).collect()[0].t == T(2018, 1, 2, 3, 4, 5, 123456)
 
 
+def test_exported_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tsv, "FILE_ROWS", 10)
+    df = spark.range(35).select(F.concat(F.lit("line\n"), "id").alias("value")).coalesce(1)
+    tsv.write_tsv(df, scratch)
+    parts = [os.path.join(scratch, f) for f in os.listdir(scratch) if f.endswith(".csv")]
+    assert sorted(tsv.read_tsv(spark, p, df.schema).count() for p in parts) == [5, 10, 10, 10]
+    assert bag(tsv.read_tsv(spark, scratch, df.schema)) == bag(df)
+
+
 def test_tsv_round_trip(spark, scratch):
     # Made-up titles and blurbs with the characters the export must quote.
     rows = [
